@@ -140,3 +140,130 @@ def age_bands(clientes: DataFrame, as_of: dt.date) -> DataFrame:
     birth = parse_birth_date(F.col("nascimento"))
     return clientes.select("id", birth.alias("nascimento"),
                            age_band(age_years(birth, as_of)).alias("faixa_etaria"))
+
+
+_RECORD_ORDER_SQL = "atualizado, id, cpf, nome, nascimento, genero, email, telefone, cep"
+_RECORD_ORDER_REVERSED_SQL = ("atualizado DESC NULLS FIRST, id DESC NULLS FIRST, cpf DESC NULLS FIRST, "
+                              "nome DESC NULLS FIRST, nascimento DESC NULLS FIRST, "
+                              "genero DESC NULLS FIRST, email DESC NULLS FIRST, "
+                              "telefone DESC NULLS FIRST, cep DESC NULLS FIRST")
+
+
+def _fill_sql(col: str, key: str) -> str:
+    frame_after = (f"OVER (PARTITION BY {key} ORDER BY {_RECORD_ORDER_SQL} "
+                   "ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)")
+    frame_all = (f"OVER (PARTITION BY {key} ORDER BY {_RECORD_ORDER_SQL} "
+                 "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)")
+    return (f"CASE WHEN {key} IS NULL THEN {col} ELSE coalesce({col}, "
+            f"first_value({col} IGNORE NULLS) {frame_after}, "
+            f"last_value({col} IGNORE NULLS) {frame_all}) END")
+
+
+FILL_CPF_SQL = f"""
+WITH c AS (
+  SELECT *, CASE WHEN email IS NOT NULL AND nome IS NOT NULL THEN email || nome END AS m
+  FROM stg_clientes)
+SELECT id, {_fill_sql('cpf', 'm')} AS cpf, nome, nascimento, genero, email, telefone, cep, atualizado
+FROM c
+"""
+
+FILL_ATTRIBUTES_SQL = f"""
+SELECT id, cpf, {_fill_sql('nome', 'cpf')} AS nome, {_fill_sql('nascimento', 'cpf')} AS nascimento,
+       {_fill_sql('genero', 'cpf')} AS genero, {_fill_sql('email', 'cpf')} AS email,
+       {_fill_sql('telefone', 'cpf')} AS telefone, {_fill_sql('cep', 'cpf')} AS cep, atualizado
+FROM stg_clientes
+"""
+
+CANDIDATE_USER_ID_SQL = """
+SELECT id, coalesce(cpf, email || nome, id) AS identity_key,
+       substr(sha256(coalesce(cpf, email || nome, id)), 1, 20) AS userid
+FROM stg_clientes
+"""
+
+ASSIGN_USER_IDS_SQL = f"""
+WITH c AS (
+  SELECT *, CASE WHEN email IS NOT NULL AND nome IS NOT NULL THEN email || nome END AS m
+  FROM stg_clientes),
+f AS (
+  SELECT id, {_fill_sql('cpf', 'm')} AS cpf, nome, nascimento, genero, email, telefone, cep,
+         atualizado, m
+  FROM c),
+n AS (
+  SELECT id, coalesce(cpf, m, id) AS k,
+         row_number() OVER (PARTITION BY id ORDER BY (cpf IS NULL) DESC, {_RECORD_ORDER_REVERSED_SQL}) AS rn
+  FROM f
+  WHERE (email IS NOT NULL OR cpf IS NOT NULL) AND id NOT IN (SELECT id FROM d_userid))
+SELECT id, userid FROM d_userid
+UNION ALL
+SELECT id, substr(sha256(k), 1, 20) FROM n WHERE rn = 1
+"""
+
+ATTACH_USER_ID_SQL = """
+SELECT c.id, c.cpf, c.nome, c.nascimento, c.genero, c.email, c.telefone, c.cep, c.atualizado, r.userid
+FROM stg_clientes c LEFT JOIN d_userid r ON c.id = r.id
+"""
+
+FIND_UNREGISTERED_SQL = """
+SELECT id, count(*) AS records FROM stg_clientes
+WHERE id NOT IN (SELECT id FROM d_userid) GROUP BY id
+"""
+
+LATEST_CUSTOMER_RECORD_SQL = """
+SELECT userid, id, cpf, nome, nascimento, genero, email, telefone, cep, atualizado FROM (
+  SELECT r.userid, c.*, row_number() OVER (
+    PARTITION BY r.userid
+    ORDER BY c.atualizado DESC NULLS LAST, c.id DESC NULLS LAST, c.cpf, c.nome, c.nascimento,
+             c.genero, c.email, c.telefone, c.cep) AS rn
+  FROM stg_clientes c JOIN d_userid r ON c.id = r.id)
+WHERE rn = 1
+"""
+
+
+def _word_sql(names) -> str:
+    return r"(?i)(^|[^\pL\pN_])(" + "|".join(names) + r")($|[^\pL\pN_])"
+
+
+RESOLVE_GENDER_SQL = f"""
+SELECT c.id, c.nome, c.genero,
+  CASE WHEN regexp_matches(c.nome, '{_word_sql(presets.FEMALE_OVERRIDE_NAMES)}') THEN 'FEMININO'
+       WHEN regexp_matches(c.nome, '{_word_sql(presets.MALE_OVERRIDE_NAMES)}') THEN 'MASCULINO'
+       WHEN c.genero IN ('MASCULINO', 'FEMININO') THEN c.genero
+       WHEN c.genero IS NULL AND l.gender = 'male' THEN 'MASCULINO'
+       WHEN c.genero IS NULL AND l.gender = 'female' THEN 'FEMININO'
+       ELSE 'NÃO INFORMADO' END AS genero_final
+FROM stg_clientes c
+LEFT JOIN lexico_nomes l
+  ON l.first_name = upper(substr(split_part(c.nome, ' ', 1), 1, 1))
+                    || lower(substr(split_part(c.nome, ' ', 1), 2))
+"""
+
+
+def _email_sql(col: str) -> str:
+    out = f"regexp_replace({col}, '\\.com\\.com$', '.com')"
+    for wrong, right in presets.EMAIL_DOMAIN_RULES:
+        out = f"regexp_replace({out}, '{wrong}', '{right}', 'g')"
+    return out
+
+
+REPAIR_EMAIL_DOMAINS_SQL = f"""
+SELECT id, email, {_email_sql('email')} AS email_corrigido FROM stg_clientes
+"""
+
+AGE_BAND_SQL = """
+WITH p AS (
+  SELECT id, CASE WHEN regexp_matches(nascimento, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+                  THEN CAST(try_strptime(nascimento, '%Y-%m-%d') AS DATE) END AS d
+  FROM stg_clientes),
+q AS (
+  SELECT id, CASE WHEN d BETWEEN DATE '1677-09-22' AND DATE '2262-04-11' THEN d END AS d FROM p)
+SELECT id, d AS nascimento,
+  CASE WHEN d IS NULL THEN 'desconhecido'
+       WHEN floor(date_diff('day', d, DATE '2027-01-01') / 365) < 18 THEN '< 18'
+       WHEN floor(date_diff('day', d, DATE '2027-01-01') / 365) < 30 THEN '18 a 29'
+       WHEN floor(date_diff('day', d, DATE '2027-01-01') / 365) < 40 THEN '30 a 39'
+       WHEN floor(date_diff('day', d, DATE '2027-01-01') / 365) < 50 THEN '40 a 49'
+       WHEN floor(date_diff('day', d, DATE '2027-01-01') / 365) < 60 THEN '50 a 59'
+       WHEN floor(date_diff('day', d, DATE '2027-01-01') / 365) < 70 THEN '60 a 69'
+       ELSE '70+' END AS faixa_etaria
+FROM q
+"""
