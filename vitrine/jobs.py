@@ -138,3 +138,40 @@ def customer_dimension(spark: SparkSession, base_dir: str, as_of: dt.date | None
     clientes = s.read("stg_clientes")
     registry = customers.assign_user_ids(clientes, s.read("d_userid"))
     return customers.customer_dimension(clientes, registry, s.read("lexico_nomes"), as_of or AGE_AS_OF)
+
+
+def clean_brand_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import brands
+    return brands.clean_brand_names(_staging(spark, base_dir).read("stg_interesses"))
+
+
+def distinct_first_seen_brands(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import brands
+    return brands.distinct_first_seen_brands(_staging(spark, base_dir).read("stg_interesses"))
+
+
+def fuzzy_best_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import brands
+    return brands.fuzzy_best_match(_staging(spark, base_dir).read("stg_interesses"))
+
+
+def brand_merge_depth(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import brands
+    return brands.brand_merge_depth(_staging(spark, base_dir).read("stg_interesses"))
+
+
+def canonicalize_brands(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import brands
+    return brands.canonicalize_brands(_staging(spark, base_dir).read("stg_interesses")).select(
+        "id", "marca_original", "marca")
+
+
+def brand_interest_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import brands
+    s = _staging(spark, base_dir)
+    return brands.brand_interest_counts(s.read("stg_interesses"), s.read("d_userid"))
+
+
+def approx_top_brands(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import brands
+    return brands.top_brands(_staging(spark, base_dir).read("stg_interesses"))
