@@ -6,7 +6,7 @@ import pytest
 
 from tests.oracle import assert_same
 from vitrine import jobs
-from vitrine.plans import customers, facts
+from vitrine.plans import customers, facts, reports
 
 CASES = [
     (jobs.transaction_fact, facts.TRANSACTION_FACT_SQL),
@@ -36,3 +36,30 @@ CASES = [
 def test_job_matches_sql(spark, job, sql, scale):
     base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(job(spark, base), base, sql)
+
+
+REPORT_CASES = [
+    (jobs.spend_by_value_band, reports.SPEND_BY_VALUE_BAND_SQL),
+    (jobs.monthly_spend_by_chain, reports.MONTHLY_SPEND_BY_CHAIN_SQL),
+    (jobs.store_daily_sales, reports.STORE_DAILY_SALES_SQL),
+    (jobs.top_customers_by_spend, reports.TOP_CUSTOMERS_BY_SPEND_SQL),
+    (jobs.customer_rfm_scores, reports.CUSTOMER_RFM_SCORES_SQL),
+    (jobs.campaign_performance, reports.CAMPAIGN_PERFORMANCE_SQL),
+    (jobs.signup_to_first_purchase, reports.SIGNUP_TO_FIRST_PURCHASE_SQL),
+    (jobs.signup_cohort_retention, reports.SIGNUP_COHORT_RETENTION_SQL),
+    (jobs.cross_channel_customers, reports.CROSS_CHANNEL_CUSTOMERS_SQL),
+    (jobs.duplicate_identity_report, reports.DUPLICATE_IDENTITY_REPORT_SQL),
+    (jobs.records_per_user, reports.RECORDS_PER_USER_SQL),
+    (jobs.email_domain_summary, reports.EMAIL_DOMAIN_SUMMARY_SQL),
+    (jobs.contract_key_conflicts, reports.CONTRACT_KEY_CONFLICTS_SQL),
+    (jobs.wifi_visit_metrics, reports.WIFI_VISIT_METRICS_SQL),
+    (jobs.wifi_occupancy_15min, reports.WIFI_OCCUPANCY_15MIN_SQL),
+    (jobs.wifi_dwell_by_venue_hour, reports.WIFI_DWELL_BY_VENUE_HOUR_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", REPORT_CASES, ids=[c[0].__name__ for c in REPORT_CASES])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_report_matches_sql(spark, job, sql, scale):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same(job(spark, base), base, sql)

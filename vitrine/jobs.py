@@ -175,3 +175,107 @@ def brand_interest_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_top_brands(spark: SparkSession, base_dir: str) -> DataFrame:
     from vitrine.plans import brands
     return brands.top_brands(_staging(spark, base_dir).read("stg_interesses"))
+
+
+# Reference dates of the customer and Wi-Fi reports.
+RFM_AS_OF = dt.date(2026, 12, 2)
+WIFI_AS_OF = dt.datetime(2026, 12, 2, 0, 0, 0)
+
+
+def _fact(s: Staging) -> DataFrame:
+    return facts.transaction_fact(s.read("stg_transacoes"), s.read("d_contratos"), s.read("d_userid"))
+
+
+def spend_by_value_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import reports
+    return reports.spend_by_value_band(_fact(_staging(spark, base_dir)))
+
+
+def monthly_spend_by_chain(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import reports
+    return reports.monthly_spend_by_chain(_fact(_staging(spark, base_dir)))
+
+
+def store_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import reports
+    return reports.store_daily_sales(_fact(_staging(spark, base_dir)))
+
+
+def top_customers_by_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import reports
+    return reports.top_customers_by_spend(_fact(_staging(spark, base_dir)))
+
+
+def customer_rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import reports
+    return reports.customer_rfm_scores(_fact(_staging(spark, base_dir)), RFM_AS_OF)
+
+
+def campaign_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import reports
+    return reports.campaign_performance(_fact(_staging(spark, base_dir)))
+
+
+def signup_to_first_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import reports
+    s = _staging(spark, base_dir)
+    return reports.signup_to_first_purchase(facts.signup_fact(s.read("stg_cadastros"), s.read("d_userid")), _fact(s))
+
+
+def signup_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import reports
+    s = _staging(spark, base_dir)
+    return reports.signup_cohort_retention(facts.signup_fact(s.read("stg_cadastros"), s.read("d_userid")), _fact(s))
+
+
+def cross_channel_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import reports
+    s = _staging(spark, base_dir)
+    sessions = facts.wifi_session_fact(s.read("historico_acessos_individuais_wifi"), s.read("d_userid"))
+    return reports.cross_channel_customers(_fact(s), sessions)
+
+
+def duplicate_identity_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import reports
+    s = _staging(spark, base_dir)
+    return reports.duplicate_identity_report(s.read("stg_clientes"), s.read("d_userid"))
+
+
+def records_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import reports
+    return reports.records_per_user(_staging(spark, base_dir).read("d_userid"))
+
+
+def email_domain_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import reports
+    return reports.email_domain_summary(_staging(spark, base_dir).read("stg_clientes"))
+
+
+def contract_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import reports
+    return reports.contract_key_conflicts(_staging(spark, base_dir).read("d_contratos"))
+
+
+def wifi_visit_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import reports
+    return reports.wifi_visit_metrics(_staging(spark, base_dir).read("historico_acessos_individuais_wifi"), WIFI_AS_OF)
+
+
+def wifi_occupancy_15min(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import reports
+    return reports.wifi_occupancy_15min(_staging(spark, base_dir).read("historico_acessos_individuais_wifi"))
+
+
+def wifi_dwell_by_venue_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import reports
+    return reports.wifi_dwell_by_venue_hour(_staging(spark, base_dir).read("historico_acessos_individuais_wifi"))
+
+
+def approx_distinct_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import reports
+    return reports.approx_distinct_visitors(_staging(spark, base_dir).read("historico_acessos_individuais_wifi"))
+
+
+def approx_spend_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import reports
+    return reports.approx_spend_quantiles(_fact(_staging(spark, base_dir)))

@@ -30,3 +30,27 @@ def global_position(df: DataFrame, order, name: str = "position", partitions: in
     out = local.join(F.broadcast(offsets), "__pid")
     return out.withColumn(name, (F.col("__offset") + F.col("__local")).cast("long")).drop(
         "__pid", "__local", "__offset")
+
+
+def global_rank(df: DataFrame, order, name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """SQL ``rank()`` over the whole table: 1 + the number of rows strictly before.
+
+    Range partitioning sends equal sort keys to the same partition, so a
+    partition-local ``rank()`` plus the row count of the earlier partitions is
+    the global rank.  Also adds ``__total``, the table's row count.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, *sort_exprs(order))
+                .withColumn("__pid", F.spark_partition_id())
+                .checkpoint())
+    counts = ranged.groupBy("__pid").agg(F.count("*").alias("__n"))
+    offsets = counts.select(
+        "__pid",
+        F.coalesce(F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("__offset"),
+        F.sum("__n").over(Window.partitionBy()).alias("__total"))
+    local = ranged.withColumn("__local", F.rank().over(Window.partitionBy("__pid").orderBy(*sort_exprs(order))))
+    out = local.join(F.broadcast(offsets), "__pid")
+    return out.withColumn(name, (F.col("__offset") + F.col("__local")).cast("long")).drop(
+        "__pid", "__local", "__offset")
