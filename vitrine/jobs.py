@@ -279,3 +279,129 @@ def approx_distinct_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_spend_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     from vitrine.plans import reports
     return reports.approx_spend_quantiles(_fact(_staging(spark, base_dir)))
+
+
+ALL_INPUTS = ["stg_clientes", "stg_transacoes", "d_contratos", "stg_interesses", "stg_cadastros",
+              "historico_acessos_individuais_wifi", "stg_agregacoes_acessos_individuais_wifi",
+              "d_userid", "lexico_nomes"]
+# Transactions loaded from this instant on form the increment of an incremental merge.
+INCREMENT_FROM = dt.datetime(2026, 6, 1, 0, 0, 0)
+# Profiles updated before this instant form the already-published dimension of an upsert.
+PUBLISHED_BEFORE = dt.datetime(2025, 1, 1, 0, 0, 0)
+SAMPLE_SEED = 20_240_101
+
+
+def _inputs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    s = _staging(spark, base_dir)
+    return {name: s.read(name) for name in ALL_INPUTS}
+
+
+def _destination(spark: SparkSession, label: str, destination: str | None) -> str:
+    from vitrine.session import ensure_checkpoint_dir, run_folder
+    ensure_checkpoint_dir(spark)
+    return destination or run_folder(spark, label)
+
+
+def refresh_mart(spark: SparkSession, base_dir: str, destination: str | None = None) -> DataFrame:
+    """Full refresh into ``destination``; one row per published table."""
+    from vitrine.plans import mart
+    root = _destination(spark, "mart", destination)
+    names = mart.refresh(spark, _inputs(spark, base_dir), root, AGE_AS_OF)
+    return spark.createDataFrame([(n,) for n in names], "table_name string")
+
+
+class StopAfter:
+    """Stops a refresh (by raising) once a given number of tables were published."""
+
+    def __init__(self, writes: int):
+        self.writes = writes
+        self.seen: list[str] = []
+
+    def __call__(self, table: str) -> None:
+        self.seen.append(table)
+        if len(self.seen) >= self.writes:
+            raise InterruptedError(f"refresh stopped after publishing {self.seen}")
+
+
+def restart_refresh(spark: SparkSession, base_dir: str, destination: str | None = None,
+                    stop_after: int = 3) -> DataFrame:
+    """Stop a refresh after ``stop_after`` writes, resume it, and report the published row counts."""
+    from vitrine.plans import mart
+    root = _destination(spark, "mart", destination)
+    inputs = _inputs(spark, base_dir)
+    try:
+        mart.refresh(spark, inputs, root, AGE_AS_OF, on_published=StopAfter(stop_after))
+    except InterruptedError:
+        pass
+    mart.refresh(spark, inputs, root, AGE_AS_OF)
+    return mart.published_counts(spark, root)
+
+
+def reload_mart_table(spark: SparkSession, base_dir: str, destination: str | None = None) -> DataFrame:
+    """Publish sign-ups twice by full reload into one table and read it back."""
+    from vitrine.sources.store import TableStore
+    root = _destination(spark, "reload", destination)
+    store = TableStore(spark, root)
+    rows = _staging(spark, base_dir).read("stg_cadastros")
+    store.publish("f_cadastros_raw", rows)
+    store.publish("f_cadastros_raw", rows)
+    return store.read("f_cadastros_raw")
+
+
+def sampled_test_refresh(spark: SparkSession, base_dir: str, destination: str | None = None,
+                         n: int | None = None, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Refresh on random samples into a separate mart and registry; report sample sizes."""
+    from vitrine import presets
+    from vitrine.plans import mart
+    root = _destination(spark, "test-mart", destination)
+    samples, counts = mart.sampled_inputs(_inputs(spark, base_dir), n or presets.TEST_SAMPLE_ROWS, seed)
+    mart.refresh(spark, samples, root, AGE_AS_OF)
+    return spark.createDataFrame(counts, "table_name string, eligible bigint, sampled bigint")
+
+
+def quarantine_unmatched_facts(spark: SparkSession, base_dir: str, destination: str | None = None) -> DataFrame:
+    from vitrine.plans import mart
+    root = _destination(spark, "quarantine", destination)
+    inputs = _inputs(spark, base_dir)
+    return mart.quarantine(spark, inputs, inputs["d_userid"], root)
+
+
+def profile_staging_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import mart
+    return mart.profile_staging(_inputs(spark, base_dir))
+
+
+def incremental_transaction_merge(spark: SparkSession, base_dir: str, destination: str | None = None) -> DataFrame:
+    """Publish the fact of earlier loads, then upsert the later loads into it atomically."""
+    from pyspark.sql import functions as F
+    from vitrine.plans import mart
+    from vitrine.sources.store import TableStore
+    root = _destination(spark, "merge", destination)
+    store = TableStore(spark, root)
+    s = _staging(spark, base_dir)
+    raw, contratos, registry = s.read("stg_transacoes"), s.read("d_contratos"), s.read("d_userid")
+    before = raw.where(F.col("carregado_em") < F.lit(INCREMENT_FROM))
+    increment = raw.where(F.col("carregado_em") >= F.lit(INCREMENT_FROM))
+    store.publish("f_transacoes", facts.transaction_fact(before, contratos, registry))
+    merged = mart.incremental_merge(store.read("f_transacoes"), increment, contratos, registry)
+    store.publish("f_transacoes", merged)
+    return store.read("f_transacoes")
+
+
+def customer_dimension_upsert(spark: SparkSession, base_dir: str, destination: str | None = None) -> DataFrame:
+    """Publish the dimension of older records, then merge the full rebuild into it by userid."""
+    from pyspark.sql import functions as F
+    from vitrine.plans import mart
+    from vitrine.sources.store import TableStore
+    root = _destination(spark, "dimension", destination)
+    store = TableStore(spark, root)
+    s = _staging(spark, base_dir)
+    clientes, lexicon = s.read("stg_clientes"), s.read("lexico_nomes")
+    registry = customers.assign_user_ids(clientes, s.read("d_userid"))
+    store.publish("d_userid", registry, keep_definition=False)
+    registry = store.read("d_userid")
+    older = clientes.where(F.col("atualizado") < F.lit(PUBLISHED_BEFORE))
+    store.publish("d_clientes", customers.customer_dimension(older, registry, lexicon, AGE_AS_OF))
+    fresh = customers.customer_dimension(clientes, registry, lexicon, AGE_AS_OF)
+    store.publish("d_clientes", mart.upsert_dimension(store.read("d_clientes"), fresh))
+    return store.read("d_clientes")
