@@ -405,3 +405,61 @@ def customer_dimension_upsert(spark: SparkSession, base_dir: str, destination: s
     fresh = customers.customer_dimension(clientes, registry, lexicon, AGE_AS_OF)
     store.publish("d_clientes", mart.upsert_dimension(store.read("d_clientes"), fresh))
     return store.read("d_clientes")
+
+
+def _run_stream(writer, checkpoint: str) -> None:
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
+def stream_transaction_fact(spark: SparkSession, base_dir: str, destination: str | None = None) -> DataFrame:
+    """Append first arrivals of each transaction to a file-sink fact table, then read it."""
+    from vitrine.streaming.purchases import transaction_fact_stream
+    from vitrine.streaming.sinks import stream_source
+    root = _destination(spark, "stream-fact", destination)
+    s = _staging(spark, base_dir)
+    out = transaction_fact_stream(stream_source(spark, base_dir, "stg_transacoes"), s.read("d_contratos"),
+                                  s.read("d_userid"))
+    _run_stream(out.writeStream.format("parquet").option("path", f"{root}/f_transacoes").outputMode("append"),
+                f"{root}/_checkpoint")
+    return spark.read.parquet(f"{root}/f_transacoes")
+
+
+def stream_venue_sales_hourly(spark: SparkSession, base_dir: str, destination: str | None = None) -> DataFrame:
+    from vitrine.streaming.purchases import venue_sales_hourly_stream
+    from vitrine.streaming.sinks import UpsertSink, stream_source
+    root = _destination(spark, "stream-hourly", destination)
+    sink = UpsertSink(spark, root, "venue_sales_hourly", ["empreendimento", "window_start"])
+    out = venue_sales_hourly_stream(stream_source(spark, base_dir, "stg_transacoes"))
+    _run_stream(out.writeStream.outputMode("update").foreachBatch(sink), f"{root}/_checkpoint")
+    return sink.read()
+
+
+def stream_late_arrivals(spark: SparkSession, base_dir: str, destination: str | None = None) -> DataFrame:
+    from vitrine.streaming.purchases import late_arrivals_stream
+    from vitrine.streaming.sinks import UpsertSink, stream_source
+    root = _destination(spark, "stream-late", destination)
+    sink = UpsertSink(spark, root, "late_arrivals", ["load_day"])
+    out = late_arrivals_stream(stream_source(spark, base_dir, "stg_transacoes"))
+    _run_stream(out.writeStream.outputMode("update").foreachBatch(sink), f"{root}/_checkpoint")
+    return sink.read()
+
+
+def stream_wifi_visits(spark: SparkSession, base_dir: str, destination: str | None = None) -> DataFrame:
+    from vitrine.streaming.sinks import KeyReplaceSink, stream_source
+    from vitrine.streaming.wifi import wifi_visits_stream
+    root = _destination(spark, "stream-visits", destination)
+    sink = KeyReplaceSink(spark, root, "wifi_visits", ["id", "empreendimento"])
+    out = wifi_visits_stream(stream_source(spark, base_dir, "historico_acessos_individuais_wifi"))
+    _run_stream(out.writeStream.outputMode("update").foreachBatch(sink), f"{root}/_checkpoint")
+    return sink.read()
+
+
+def stream_new_user_registration(spark: SparkSession, base_dir: str, destination: str | None = None) -> DataFrame:
+    from vitrine.streaming.registration import RegistrationSink
+    from vitrine.streaming.sinks import stream_source
+    root = _destination(spark, "stream-registry", destination)
+    sink = RegistrationSink(spark, root, _staging(spark, base_dir).read("d_userid"))
+    out = stream_source(spark, base_dir, "stg_clientes")
+    _run_stream(out.writeStream.foreachBatch(sink), f"{root}/_checkpoint")
+    return sink.registry()

@@ -103,6 +103,8 @@ def best_matches(names: DataFrame, column: str = "name", cutoff: float = 0.88) -
 
     Ties go to the greater ``c``.  Returns ``(name, best_match, ratio)``.
     """
+    from vitrine.session import share_package_with_workers
+    share_package_with_workers(names.sparkSession)
     cand = ratio_candidates(names, column, cutoff)
     directed = cand.select(F.col("a").alias("c"), F.col("b").alias("w")).unionByName(
         cand.select(F.col("b").alias("c"), F.col("a").alias("w")))

@@ -63,3 +63,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder for one run's outputs under the shared root."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def share_package_with_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package when it is not installed on their machines.
+
+    Adds the folder holding the package to the PYTHONPATH that Spark passes to
+    its Python workers.  On a cluster the package is normally installed or
+    shipped with ``--py-files``; then this changes nothing.
+    """
+    import os
+
+    import vitrine
+    parent = os.path.dirname(os.path.dirname(os.path.abspath(vitrine.__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if parent not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([parent, *paths])
