@@ -463,3 +463,58 @@ def stream_new_user_registration(spark: SparkSession, base_dir: str, destination
     out = stream_source(spark, base_dir, "stg_clientes")
     _run_stream(out.writeStream.foreachBatch(sink), f"{root}/_checkpoint")
     return sink.registry()
+
+
+def identity_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import identity
+    return identity.identity_components(_staging(spark, base_dir).read("stg_clientes"))
+
+
+def similar_customer_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import identity
+    return identity.similar_names(_staging(spark, base_dir).read("stg_clientes"))
+
+
+CHURN_AS_OF = dt.datetime(2026, 6, 1, 0, 0, 0)
+
+
+def gender_from_name_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import models
+    predictions, _ = models.gender_from_name_model(_staging(spark, base_dir).read("stg_clientes"))
+    return predictions
+
+
+def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import models
+    return models.customer_segments(_fact(_staging(spark, base_dir)), RFM_AS_OF)
+
+
+def churn_propensity(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import models
+    scores, _ = models.churn_propensity(_fact(_staging(spark, base_dir)), CHURN_AS_OF)
+    return scores
+
+
+def brand_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five brands per user, trained without each user's latest declared brand."""
+    import logging
+    from vitrine.plans import brands, models
+    s = _staging(spark, base_dir)
+    pairs = models.brand_interactions(brands.canonicalize_brands(s.read("stg_interesses")), s.read("d_userid"))
+    train, held = models.split_last_interaction(pairs.checkpoint() if _ckpt(spark) else pairs)
+    recs = models.recommend_brands(train)
+    logging.getLogger(__name__).info(
+        "brand recommendations held-out hit rate %.4f, popularity baseline %.4f",
+        models.hit_rate(recs, held), models.hit_rate(models.popularity_recommendations(train), held))
+    return recs
+
+
+def _ckpt(spark: SparkSession) -> bool:
+    from vitrine.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
+    return True
+
+
+def venue_sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import models
+    return models.venue_sales_forecast(_fact(_staging(spark, base_dir)))
