@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.sources import fs
 from vitrine.sources.store import TableStore
 
 
@@ -45,11 +46,17 @@ class UpsertSink:
 
 
 def stream_source(spark: SparkSession, base_dir: str, table: str, max_files: int = 1) -> DataFrame:
-    """A staging table read as a stream of its Parquet files."""
+    """A staging table read as a stream of its Parquet files, oldest file first.
+
+    The table is ``<base_dir>/<table>.parquet``: either a folder that loads
+    keep adding files to, or a single file.
+    """
     path = f"{base_dir.rstrip('/')}/{table}.parquet"
     schema = spark.read.parquet(path).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .option("pathGlobFilter", f"{table}.parquet").parquet(base_dir))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    if fs.is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(base_dir)
 
 
 class KeyReplaceSink(UpsertSink):
