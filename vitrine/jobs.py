@@ -499,9 +499,10 @@ def brand_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five brands per user, trained without each user's latest declared brand."""
     import logging
     from vitrine.plans import brands, models
+    from vitrine.session import materialize
     s = _staging(spark, base_dir)
     pairs = models.brand_interactions(brands.canonicalize_brands(s.read("stg_interesses")), s.read("d_userid"))
-    train, held = models.split_last_interaction(pairs.checkpoint() if _ckpt(spark) else pairs)
+    train, held = models.split_last_interaction(materialize(pairs, "brand-pairs"))
     recs = models.recommend_brands(train)
     logging.getLogger(__name__).info(
         "brand recommendations held-out hit rate %.4f, popularity baseline %.4f",
@@ -509,12 +510,6 @@ def brand_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     return recs
 
 
-def _ckpt(spark: SparkSession) -> bool:
-    from vitrine.session import ensure_checkpoint_dir
-    ensure_checkpoint_dir(spark)
-    return True
-
-
 def venue_sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     from vitrine.plans import models
     return models.venue_sales_forecast(_fact(_staging(spark, base_dir)))

@@ -13,22 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.session import ensure_checkpoint_dir
+from vitrine.session import ensure_checkpoint_dir, materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``nodes(node)``, ``edges(node, key)`` -> ``(node, component)``, component = smallest node."""
     ensure_checkpoint_dir(nodes.sparkSession)
-    edges = edges.select("node", "key").distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    edges = materialize(edges.select("node", "key").distinct(), "component-edges")
+    labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")), "component-labels")
     for _ in range(max_rounds):
         key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("kl"))
         via_keys = edges.join(key_label, "key").groupBy("node").agg(F.min("kl").alias("cand"))
         proposed = labels.join(via_keys, "node", "left").select(
             "node", F.least("label", F.coalesce("cand", "label")).alias("label"))
         hop = proposed.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        shortcut = proposed.join(hop, "label", "left").select(
-            "node", F.least("label", F.coalesce("label2", "label")).alias("label")).checkpoint()
+        shortcut = materialize(proposed.join(hop, "label", "left").select(
+            "node", F.least("label", F.coalesce("label2", "label")).alias("label")), "component-labels")
         changed = shortcut.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")).limit(1).count()
         labels = shortcut

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.ordering import sort_exprs
-from vitrine.session import ensure_checkpoint_dir
+from vitrine.session import ensure_checkpoint_dir, materialize
 
 
 def global_position(df: DataFrame, order, name: str = "position", partitions: int | None = None) -> DataFrame:
@@ -14,14 +14,13 @@ def global_position(df: DataFrame, order, name: str = "position", partitions: in
 
     Rows are range-partitioned on the order and numbered inside each
     partition; a tiny table of per-partition counts gives each partition its
-    offset.  The range-partitioned rows are checkpointed so both uses see the
-    same partitions.
+    offset.  The range-partitioned rows are written once so both uses see the same
+    partitions.
     """
     ensure_checkpoint_dir(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *sort_exprs(order))
-                .withColumn("__pid", F.spark_partition_id())
-                .checkpoint())
+    ranged = materialize(df.repartitionByRange(n, *sort_exprs(order))
+                         .withColumn("__pid", F.spark_partition_id()), "ranked")
     counts = ranged.groupBy("__pid").agg(F.count("*").alias("__n"))
     offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(
         Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__offset"))
@@ -41,9 +40,8 @@ def global_rank(df: DataFrame, order, name: str = "rank", partitions: int | None
     """
     ensure_checkpoint_dir(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *sort_exprs(order))
-                .withColumn("__pid", F.spark_partition_id())
-                .checkpoint())
+    ranged = materialize(df.repartitionByRange(n, *sort_exprs(order))
+                         .withColumn("__pid", F.spark_partition_id()), "ranked")
     counts = ranged.groupBy("__pid").agg(F.count("*").alias("__n"))
     offsets = counts.select(
         "__pid",

@@ -28,6 +28,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 
+def _ratio_at_least(first: pd.Series, second: pd.Series, cutoff: pd.Series) -> pd.Series:
+    """``2M/T`` with ``first`` as the first sequence when it reaches ``cutoff``, else null.
+
+    ``quick_ratio`` is an upper bound of the ratio, so pairs it already puts
+    below the cutoff skip the full matching.
+    """
+    out = []
+    for a, b, c in zip(first, second, cutoff):
+        m = SequenceMatcher(None, a, b, autojunk=False)
+        if m.quick_ratio() < c:
+            out.append(None)
+            continue
+        r = m.ratio()
+        out.append(r if r >= c else None)
+    return pd.Series(out, dtype="float64")
+
+
+ratio_at_least = F.pandas_udf(_ratio_at_least, DoubleType())
+
+
 @F.pandas_udf(DoubleType())
 def ratcliff_ratio(first: pd.Series, second: pd.Series) -> pd.Series:
     """``2M/T`` with ``first`` as the first sequence, no junk heuristics."""
@@ -108,8 +128,12 @@ def best_matches(names: DataFrame, column: str = "name", cutoff: float = 0.88) -
     cand = ratio_candidates(names, column, cutoff)
     directed = cand.select(F.col("a").alias("c"), F.col("b").alias("w")).unionByName(
         cand.select(F.col("b").alias("c"), F.col("a").alias("w")))
-    scored = directed.withColumn("ratio", ratcliff_ratio(F.col("c"), F.col("w"))).where(
-        F.col("ratio") >= F.lit(cutoff))
+    # The exact ratio is CPU-bound Python: spread the candidates over all
+    # shuffle partitions instead of letting small inputs coalesce into one task.
+    partitions = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scored = (directed.repartition(partitions, "w")
+              .withColumn("ratio", ratio_at_least(F.col("c"), F.col("w"), F.lit(float(cutoff))))
+              .where(F.col("ratio").isNotNull()))
     from vitrine.operators.survivors import keep_first
     best = keep_first(scored, ["w"], [("ratio", False), ("c", False)])
     return best.select(F.col("w").alias("name"), F.col("c").alias("best_match"), "ratio")

@@ -22,6 +22,7 @@ from vitrine.operators.joins import broadcast_if_small
 from vitrine.operators.ranking import global_position
 from vitrine.operators.rekey import rekey
 from vitrine.operators.similarity import best_matches
+from vitrine.session import ensure_checkpoint_dir, materialize
 
 # Names per brand vocabulary above which the name map is shuffled, not broadcast.
 NAME_MAP_BROADCAST_ROWS = 1_000_000
@@ -47,21 +48,31 @@ def distinct_first_seen_brands(interesses: DataFrame) -> DataFrame:
     return ranked.select("marca_limpa", "first_seen", "rows", "position")
 
 
-def fuzzy_best_match(interesses: DataFrame, cutoff: float = presets.BRAND_MATCH_CUTOFF) -> DataFrame:
-    names = first_seen_names(interesses).select(F.col("marca_limpa").alias("name"))
+def fuzzy_best_match(interesses: DataFrame, cutoff: float = presets.BRAND_MATCH_CUTOFF,
+                     seen: DataFrame | None = None) -> DataFrame:
+    seen = first_seen_names(interesses) if seen is None else seen
+    names = seen.select(F.col("marca_limpa").alias("name"))
     return best_matches(names, "name", cutoff).select(
         F.col("name").alias("marca_limpa"), "best_match", "ratio")
 
 
 def brand_merge_depth(interesses: DataFrame, cutoff: float = presets.BRAND_MATCH_CUTOFF) -> DataFrame:
-    seen = first_seen_names(interesses).select("marca_limpa", "first_seen")
-    best = fuzzy_best_match(interesses, cutoff).select("marca_limpa", "best_match")
+    """Best match, merge depth and canonical spelling of every distinct cleaned name.
+
+    The name table and the link table are checkpointed once: every later step
+    (the pointer-jumping rounds, the final join) reads them instead of
+    recomputing the similarity search.
+    """
+    ensure_checkpoint_dir(interesses.sparkSession)
+    seen = materialize(first_seen_names(interesses).select("marca_limpa", "first_seen"), "brand-names")
+    best = fuzzy_best_match(interesses, cutoff, seen).select("marca_limpa", "best_match")
     target = seen.select(F.col("marca_limpa").alias("best_match"), F.col("first_seen").alias("__b_seen"))
     linked = seen.join(best, "marca_limpa", "left").join(target, "best_match", "left")
     earlier = ((F.col("__b_seen") < F.col("first_seen"))
                | ((F.col("__b_seen") == F.col("first_seen")) & (F.col("best_match") < F.col("marca_limpa"))))
-    links = linked.select("marca_limpa", "best_match",
-                          F.when(F.col("best_match").isNotNull() & earlier, F.col("best_match")).alias("parent"))
+    links = materialize(linked.select(
+        "marca_limpa", "best_match",
+        F.when(F.col("best_match").isNotNull() & earlier, F.col("best_match")).alias("parent")), "brand-links")
     depth = chain_depth(links, "marca_limpa", "parent")
     out = links.join(depth, "marca_limpa")
     remapped = F.col("best_match").isNotNull() & (F.col("depth") % 2 == 0)
@@ -71,8 +82,8 @@ def brand_merge_depth(interesses: DataFrame, cutoff: float = presets.BRAND_MATCH
 
 def canonicalize_brands(interesses: DataFrame, cutoff: float = presets.BRAND_MATCH_CUTOFF) -> DataFrame:
     """Every interest row with its original and canonical brand name."""
-    mapping = brand_merge_depth(interesses, cutoff).select(
-        F.col("marca_limpa").alias("__clean"), F.col("canonical").alias("__canonical"))
+    mapping = materialize(brand_merge_depth(interesses, cutoff).select(
+        F.col("marca_limpa").alias("__clean"), F.col("canonical").alias("__canonical")), "brand-map")
     mapping = broadcast_if_small(mapping, NAME_MAP_BROADCAST_ROWS)
     rows = interesses.withColumn("__clean", clean_brand(F.col("marca")))
     out = rows.join(mapping, "__clean", "left")

@@ -30,6 +30,7 @@ from vitrine.plans import customers, facts
 from vitrine.sources import fs
 from vitrine.sources.store import TableStore
 from vitrine.sources.tables import STAGING_TABLES
+from vitrine.session import materialize
 
 REGISTRY_TABLE = "d_userid"
 MART_TABLES = ["d_userid", "d_clientes", "f_transacoes", "d_interesses", "f_cadastros",
@@ -141,7 +142,7 @@ def sampled_inputs(inputs: dict[str, DataFrame], n: int, seed: int) -> tuple[dic
     out = dict(inputs)
     counts = []
     for name, df in eligible.items():
-        out[name] = sample_rows(df, n, seed).checkpoint()
+        out[name] = materialize(sample_rows(df, n, seed), "sample")
         counts.append((name, df.count(), out[name].count()))
     return out, counts
 

@@ -133,18 +133,17 @@ def customer_segments(fact: DataFrame, as_of: dt.date, k: int = 5, seed: int = 7
     """k-means on standardised RFM features, iterated until assignments stop changing."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
-    from vitrine.session import ensure_checkpoint_dir
-    ensure_checkpoint_dir(fact.sparkSession)
-    feats = rfm_features(fact, as_of).checkpoint()
+    from vitrine.session import materialize
+    feats = materialize(rfm_features(fact, as_of), "segment-features")
     vec = VectorAssembler(inputCols=FEATURES, outputCol="v").transform(feats)
     model = KMeans(k=k, seed=seed, featuresCol="v", maxIter=100, tol=0.0).fit(vec)
     centroids = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = feats.withColumn("segment", _nearest(centroids)).checkpoint()
+    assigned = materialize(feats.withColumn("segment", _nearest(centroids)), "segments")
     for _ in range(max_rounds):
         means = assigned.groupBy("segment").agg(*[F.avg(c).alias(c) for c in FEATURES]).collect()
         by_seg = {r.segment: [r[c] for c in FEATURES] for r in means}
         centroids = [by_seg.get(j, centroids[j]) for j in range(k)]
-        moved = assigned.withColumn("__new", _nearest(centroids)).checkpoint()
+        moved = materialize(assigned.withColumn("__new", _nearest(centroids)), "segments")
         changes = moved.where(F.col("__new") != F.col("segment")).limit(1).count()
         assigned = moved.drop("segment").withColumnRenamed("__new", "segment")
         if changes == 0:

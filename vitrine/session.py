@@ -80,3 +80,16 @@ def share_package_with_workers(spark: SparkSession) -> None:
     paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
     if parent not in paths:
         env["PYTHONPATH"] = os.pathsep.join([parent, *paths])
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint, in one job (a checkpoint of
+    an uncached plan computes it twice), and the read-back plan carries real
+    size statistics for join planning.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
