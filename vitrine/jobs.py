@@ -134,10 +134,13 @@ def age_band(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_dimension(spark: SparkSession, base_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """The cleaned customer dimension over the registry extended in this run."""
+    from vitrine.session import ensure_checkpoint_dir, materialize
+    ensure_checkpoint_dir(spark)
     s = _staging(spark, base_dir)
     clientes = s.read("stg_clientes")
-    registry = customers.assign_user_ids(clientes, s.read("d_userid"))
-    return customers.customer_dimension(clientes, registry, s.read("lexico_nomes"), as_of or AGE_AS_OF)
+    filled = materialize(customers.cpf_filled_records(clientes), "clientes-cpf")
+    registry = materialize(customers.assign_user_ids(clientes, s.read("d_userid"), filled), "registry")
+    return customers.customer_dimension(clientes, registry, s.read("lexico_nomes"), as_of or AGE_AS_OF, filled)
 
 
 def clean_brand_names(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ hold a large share of all rows) never lands in one task:
 1. Rows are partitioned by ``(key, chunk)``, where ``chunk`` are columns
    that never decrease along the order (for instance the day of a
    timestamp).  One descending running window per partition gives each row
-   the nearest later known value inside its chunk, and each chunk's earliest
-   and latest known values.
+   the nearest later known value inside its chunk.  Each chunk's earliest
+   and latest known values come from a grouped ``min_by``/``max_by``, which
+   Spark aggregates partially before the shuffle.
 2. The per-chunk summaries (one row per key and chunk, so bounded by the
    number of chunks, not of rows) are scanned per key to find the first
    known value of any later chunk and the key's latest known value.
@@ -33,6 +34,16 @@ from vitrine.operators.ordering import sort_exprs
 _SALT_BUCKETS = 4096
 
 
+def _order_struct(order):
+    """A struct that sorts like ``order`` (ascending, nulls last)."""
+    parts = []
+    for i, (name, ascending) in enumerate(order):
+        if not ascending:
+            raise ValueError("group_fill needs an ascending order")
+        parts += [F.col(name).isNull().alias(f"n{i}"), F.col(name).alias(f"v{i}")]
+    return F.struct(*parts)
+
+
 def group_fill(df: DataFrame, key: Column | str, columns: list[str], order,
                chunks: list[Column] | None = None) -> DataFrame:
     key_col = F.col(key) if isinstance(key, str) else key
@@ -46,29 +57,30 @@ def group_fill(df: DataFrame, key: Column | str, columns: list[str], order,
         *[c.alias(n) for c, n in zip(chunks, chunk_names)],
         F.coalesce(salt, F.lit(-1)).alias("__salt"),
     )
-    part = ["__key", *chunk_names, "__salt"]
-    w_desc = Window.partitionBy(*part).orderBy(*sort_exprs(order, reverse=True))
+    # Level 1: nearest later known value inside the row's chunk (one sort).
+    w_desc = Window.partitionBy("__key", *chunk_names, "__salt").orderBy(*sort_exprs(order, reverse=True))
     running = w_desc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = w_desc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    level1 = staged.select(
-        "*",
-        *[F.last(c, ignorenulls=True).over(running).alias(f"__next_{c}") for c in columns],
-        *[F.last(c, ignorenulls=True).over(whole).alias(f"__first_{c}") for c in columns],
-        *[F.first(c, ignorenulls=True).over(whole).alias(f"__last_{c}") for c in columns],
-    )
-    summary = (level1.where(F.col("__key").isNotNull())
-               .groupBy("__key", *chunk_names)
-               .agg(*[F.first(f"__first_{c}", ignorenulls=True).alias(f"__first_{c}") for c in columns],
-                    *[F.first(f"__last_{c}", ignorenulls=True).alias(f"__last_{c}") for c in columns]))
+    level1 = staged.select("*", *[F.last(c, ignorenulls=True).over(running).alias(f"__next_{c}") for c in columns])
+    # Chunk summaries: earliest and latest known value per key and chunk,
+    # aggregated partially before their shuffle.
+    position = _order_struct(order)
+    summary = (staged.where(F.col("__key").isNotNull())
+               .groupBy("__key", *chunk_names, "__salt")
+               .agg(*[F.min_by(c, F.when(F.col(c).isNotNull(), position)).alias(f"__first_{c}") for c in columns],
+                    *[F.max_by(c, F.when(F.col(c).isNotNull(), position)).alias(f"__last_{c}") for c in columns]))
+    # Level 2: per key, the first known value of any later chunk and the
+    # key's latest known value (one row per chunk, not per record).
     w_key = Window.partitionBy("__key").orderBy(*[F.col(n).desc() for n in chunk_names])
     before = w_key.rowsBetween(Window.unboundedPreceding, -1)
     every = w_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = summary.select(
-        "__key", *chunk_names,
+        "__key", *chunk_names, "__salt",
         *[F.last(f"__first_{c}", ignorenulls=True).over(before).alias(f"__later_{c}") for c in columns],
         *[F.first(f"__last_{c}", ignorenulls=True).over(every).alias(f"__latest_{c}") for c in columns],
     )
-    joined = level1.join(carried, on=["__key", *chunk_names], how="left")
+    # Joining on the salt too (constant for keyed rows) keeps the rows in the
+    # partitioning of their window: only the summaries move.
+    joined = level1.join(carried, on=["__key", *chunk_names, "__salt"], how="left")
     filled = {
         c: F.when(F.col("__key").isNull(), F.col(c)).otherwise(
             F.coalesce(F.col(c), F.col(f"__next_{c}"), F.col(f"__later_{c}"), F.col(f"__latest_{c}")))

@@ -84,14 +84,23 @@ def candidate_user_ids(clientes: DataFrame) -> DataFrame:
     return clientes.select("id", key.alias("identity_key"), hash_user_id(key).alias("userid"))
 
 
-def assign_user_ids(clientes: DataFrame, registry: DataFrame) -> DataFrame:
+def cpf_filled_records(clientes: DataFrame) -> DataFrame:
+    """Source records with their raw email+name key and the CPF filled through it.
+
+    Both the registry and the dimension start from these records; a caller
+    building both can materialise them once.
+    """
+    raw = customers_only(clientes).withColumn("match_key", match_key(F.col("email"), F.col("nome")))
+    return fill_cpf(raw)
+
+
+def assign_user_ids(clientes: DataFrame, registry: DataFrame, filled: DataFrame | None = None) -> DataFrame:
     """The registry extended with a userid for every new identifiable record.
 
     The email+name key is taken from the raw record, before any fill; the CPF
     after filling it among records that share that key.
     """
-    raw = customers_only(clientes).withColumn("match_key", match_key(F.col("email"), F.col("nome")))
-    filled = fill_cpf(raw)
+    filled = cpf_filled_records(clientes) if filled is None else filled
     records = with_identity_key(identifiable(filled))
     return extend_registry(registry, new_registry_pairs(records, registry, RECORD_ORDER))
 
@@ -121,10 +130,10 @@ def resolve_gender(df: DataFrame, lexicon: DataFrame, override_declared: bool =
 
 
 def customer_dimension(clientes: DataFrame, registry: DataFrame, lexicon: DataFrame,
-                       as_of: dt.date) -> DataFrame:
+                       as_of: dt.date, filled: DataFrame | None = None) -> DataFrame:
     """One cleaned profile per userid; ``registry`` must already cover every identifiable id."""
-    raw = customers_only(clientes).withColumn("match_key", match_key(F.col("email"), F.col("nome")))
-    records = identifiable(fill_attributes(fill_cpf(raw)).drop("match_key"))
+    filled = cpf_filled_records(clientes) if filled is None else filled
+    records = identifiable(fill_attributes(filled).drop("match_key"))
     latest = latest_per_user(attach_user_id(records, registry))
     cleaned = (resolve_gender(latest, lexicon)
                .withColumn("genero", F.col("genero_final"))

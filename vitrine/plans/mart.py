@@ -71,11 +71,12 @@ def previous_registry(store: TableStore, seed: DataFrame | None) -> DataFrame:
     return store.spark.createDataFrame([], "id string, userid string")
 
 
-def build_tables(inputs: dict[str, DataFrame], registry: DataFrame, as_of: dt.date) -> dict[str, Callable[[], DataFrame]]:
+def build_tables(inputs: dict[str, DataFrame], registry: DataFrame, as_of: dt.date,
+                 filled: Callable[[], DataFrame]) -> dict[str, Callable[[], DataFrame]]:
     """The six tables published after the registry, each built from the saved registry."""
     return {
         "d_clientes": lambda: customers.customer_dimension(inputs["stg_clientes"], registry,
-                                                           inputs["lexico_nomes"], as_of),
+                                                           inputs["lexico_nomes"], as_of, filled()),
         "f_transacoes": lambda: facts.transaction_fact(inputs["stg_transacoes"], inputs["d_contratos"], registry),
         "d_interesses": lambda: facts.interest_dimension(inputs["stg_interesses"], registry),
         "f_cadastros": lambda: facts.signup_fact(inputs["stg_cadastros"], registry),
@@ -96,15 +97,22 @@ def refresh(spark: SparkSession, inputs: dict[str, DataFrame], mart_root: str, a
     store = TableStore(spark, mart_root)
     log = RunLog(spark, mart_root)
     run = log.unfinished() or log.start()
+    cache: dict[str, DataFrame] = {}
+
+    def filled() -> DataFrame:
+        if "filled" not in cache:
+            cache["filled"] = materialize(customers.cpf_filled_records(inputs["stg_clientes"]), "clientes-cpf")
+        return cache["filled"]
+
     if run not in store.versions(REGISTRY_TABLE):
         before = previous_registry(store, inputs.get("d_userid"))
-        extended = customers.assign_user_ids(inputs["stg_clientes"], before)
+        extended = customers.assign_user_ids(inputs["stg_clientes"], before, filled())
         new_pairs = extended.join(before.select("id"), "id", "left_anti")
         store.publish(REGISTRY_TABLE, upsert(before, new_pairs, ["id"]), version=run, keep_definition=False)
         if on_published:
             on_published(REGISTRY_TABLE)
     registry = store.read(REGISTRY_TABLE, run)
-    for name, build in build_tables(inputs, registry, as_of).items():
+    for name, build in build_tables(inputs, registry, as_of, filled).items():
         if run in store.versions(name):
             continue
         store.publish(name, build(), version=run)
