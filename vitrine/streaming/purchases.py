@@ -23,13 +23,21 @@ _ARRIVAL_ORDER = ["carregado_em"] + [c for c, _ in facts.FACT_ORDER]
 
 
 def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the first-arriving row of a transaction id once; later arrivals are ignored."""
+    """Emit the first-arriving row of a transaction id once; later arrivals are ignored.
+
+    The group's rows arrive in Arrow batches; only the best row so far is
+    kept, so a very large group (all null ids, say) is never held at once.
+    """
     if state.exists:
         return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values(_ARRIVAL_ORDER, na_position="last", kind="mergesort").head(1)
+    best = None
+    for pdf in batches:
+        candidates = pdf if best is None else pd.concat([best, pdf], ignore_index=True)
+        best = candidates.sort_values(_ARRIVAL_ORDER, na_position="last", kind="mergesort").head(1)
+    if best is None:
+        return
     state.update((True,))
-    yield first[_ROW_COLUMNS]
+    yield best[_ROW_COLUMNS]
 
 
 def transaction_fact_stream(stream: DataFrame, contratos: DataFrame, registry: DataFrame) -> DataFrame:
