@@ -6,7 +6,7 @@ import pytest
 
 from tests.oracle import assert_same
 from vitrine import jobs
-from vitrine.plans import customers, facts, reports
+from vitrine.plans import customers, facts, mart, reports
 
 CASES = [
     (jobs.transaction_fact, facts.TRANSACTION_FACT_SQL),
@@ -63,3 +63,18 @@ REPORT_CASES = [
 def test_report_matches_sql(spark, job, sql, scale):
     base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(job(spark, base), base, sql)
+
+
+PUBLISH_CASES = [
+    (jobs.reload_mart_table, mart.RELOAD_MART_TABLE_SQL),
+    (jobs.quarantine_unmatched_facts, mart.QUARANTINE_UNMATCHED_FACTS_SQL),
+    (jobs.profile_staging_nulls, mart.PROFILE_STAGING_NULLS_SQL),
+    (jobs.incremental_transaction_merge, mart.INCREMENTAL_TRANSACTION_MERGE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", PUBLISH_CASES, ids=[c[0].__name__ for c in PUBLISH_CASES])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_publishing_job_matches_sql(spark, job, sql, scale):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same(job(spark, base), base, sql)

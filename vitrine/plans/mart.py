@@ -236,3 +236,84 @@ def upsert_dimension(published: DataFrame, fresh: DataFrame, key: str = "userid"
     from vitrine.operators.survivors import keep_first
     both = published.withColumn("__fresh", F.lit(0)).unionByName(fresh.withColumn("__fresh", F.lit(1)))
     return keep_first(both, [key], [(updated, False), ("__fresh", False)]).drop("__fresh")
+
+
+RELOAD_MART_TABLE_SQL = """
+SELECT id, cadastro, empreendimento, canal, aceite_termos FROM stg_cadastros
+"""
+
+QUARANTINE_UNMATCHED_FACTS_SQL = """
+WITH k AS (
+  SELECT 'stg_transacoes' AS table_name, id AS source_key FROM stg_transacoes
+  WHERE data >= TIMESTAMP '2017-01-01 00:00:00'
+  UNION ALL SELECT 'stg_interesses', id FROM stg_interesses
+  UNION ALL SELECT 'stg_cadastros', id FROM stg_cadastros
+  UNION ALL SELECT 'historico_acessos_individuais_wifi', 'WIFI-' || CAST(id AS VARCHAR)
+  FROM historico_acessos_individuais_wifi
+  UNION ALL SELECT 'stg_agregacoes_acessos_individuais_wifi', 'WIFI-' || CAST(id AS VARCHAR)
+  FROM stg_agregacoes_acessos_individuais_wifi)
+SELECT table_name, source_key, count(*) AS dropped_rows FROM k
+WHERE source_key IS NULL OR source_key NOT IN (SELECT id FROM d_userid)
+GROUP BY table_name, source_key
+"""
+
+# Columns of the staging tables, in table order, for the profile statement.
+PROFILED_COLUMNS = {
+    "stg_clientes": ["id", "cpf", "nome", "nascimento", "genero", "email", "telefone", "cep", "atualizado"],
+    "stg_transacoes": ["transacaoid", "id", "loja", "origem", "empreendimento", "contrato", "campanhaid", "data",
+                       "valor", "carregado_em"],
+    "d_contratos": ["ue", "contrato", "rede", "categoria", "ramo"],
+    "stg_interesses": ["id", "marca", "origem", "registrado_em"],
+    "stg_cadastros": ["id", "cadastro", "empreendimento", "canal", "aceite_termos"],
+    "historico_acessos_individuais_wifi": ["id", "empreendimento", "started", "closed"],
+    "stg_agregacoes_acessos_individuais_wifi": ["id", "empreendimento", "dia_favorito", "ultima_visita", "visitas",
+                                                "visitas_l30", "visitas_l365", "tempo_medio_conexao_minutos",
+                                                "cliente_lojista"],
+}
+
+PROFILE_STAGING_NULLS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) AS rows, "
+    f"count(*) - count({col}) AS nulls, count(DISTINCT {col}) AS distinct_values FROM {table}"
+    for table, cols in PROFILED_COLUMNS.items() for col in cols)
+
+
+def _incremental_merge_sql() -> str:
+    from vitrine.plans.facts import TRANSACTION_FACT_SQL
+    target = TRANSACTION_FACT_SQL.replace(
+        "FROM stg_transacoes t", "FROM (SELECT * FROM stg_transacoes WHERE carregado_em < TIMESTAMP '2026-06-01') t")
+    return f"""
+WITH target AS ({target}),
+inc AS (
+  SELECT t.transacaoid, r.userid, t.loja, t.data, t.origem, t.valor, t.empreendimento, t.contrato,
+         t.campanhaid, c.rede, c.categoria, c.ramo, t.carregado_em
+  FROM stg_transacoes t
+  JOIN d_userid r ON t.id = r.id
+  LEFT JOIN d_contratos c
+    ON t.empreendimento IS NOT DISTINCT FROM c.ue AND t.contrato IS NOT DISTINCT FROM c.contrato
+  WHERE t.data >= TIMESTAMP '2017-01-01 00:00:00' AND t.carregado_em >= TIMESTAMP '2026-06-01'),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY transacaoid
+      ORDER BY carregado_em DESC NULLS LAST, data, userid, loja, origem, valor, empreendimento, contrato,
+               campanhaid, rede, categoria, ramo) AS rn
+    FROM inc) WHERE rn = 1),
+banded AS (
+  SELECT transacaoid, userid, loja, data, origem, valor,
+         CASE WHEN valor IS NULL THEN 'desconhecido' WHEN valor < 100 THEN '< R$100'
+              WHEN valor <= 300 THEN 'R$101 a R$300' WHEN valor <= 500 THEN 'R$301 a R$500'
+              WHEN valor <= 750 THEN 'R$501 a R$750' WHEN valor <= 1000 THEN 'R$751 a R$1000'
+              ELSE 'R$1000+' END AS faixa_valor,
+         CAST(CASE WHEN valor IS NULL THEN 0 WHEN valor < 100 THEN 1 WHEN valor <= 300 THEN 2
+              WHEN valor <= 500 THEN 3 WHEN valor <= 750 THEN 4 WHEN valor <= 1000 THEN 5
+              ELSE 6 END AS INTEGER) AS ordem_faixa_valor,
+         empreendimento, contrato, campanhaid, rede, categoria, ramo
+  FROM latest)
+SELECT * FROM target
+WHERE NOT EXISTS (SELECT 1 FROM banded b WHERE b.transacaoid IS NOT DISTINCT FROM target.transacaoid)
+UNION ALL
+SELECT * FROM banded
+"""
+
+
+INCREMENTAL_TRANSACTION_MERGE_SQL = _incremental_merge_sql()
