@@ -111,3 +111,14 @@ def test_incremental_merge_is_idempotent(spark):
     assert sorted(map(tuple, twice.collect()), key=str) == sorted(map(tuple, merged.collect()), key=str)
     keys = merged.select(F.coalesce("transacaoid", F.lit("<null>")).alias("k"))
     assert merged.count() == keys.distinct().count()
+
+
+def test_registry_snapshot_rerun_adds_nothing(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    root = fresh_dir()
+    first = sorted(map(tuple, jobs.assign_user_ids(spark, base, destination=root).collect()))
+    second = sorted(map(tuple, jobs.assign_user_ids(spark, base, destination=root).collect()))
+    assert first == second
+    assert len(TableStore(spark, root).versions("d_userid")) == 2
+    prior = {r.id: r.userid for r in spark.read.parquet(os.path.join(base, "d_userid.parquet")).collect()}
+    assert all(dict(first)[k] == v for k, v in prior.items())

@@ -23,9 +23,21 @@ def _staging(spark: SparkSession, base_dir: str) -> Staging:
     return Staging(spark, base_dir)
 
 
-def transaction_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+def _publish(spark: SparkSession, table: str, df: DataFrame, destination: str | None) -> DataFrame:
+    """Publish ``df`` as ``table`` by full reload under ``destination`` and read it back."""
+    from vitrine.session import ensure_checkpoint_dir, run_folder
+    from vitrine.sources.store import TableStore
+    ensure_checkpoint_dir(spark)
+    store = TableStore(spark, destination or run_folder(spark, "mart"))
+    store.publish(table, df)
+    return store.read(table)
+
+
+def transaction_fact(spark: SparkSession, base_dir: str, destination: str | None = None) -> DataFrame:
+    """Publish f_transacoes (recent purchases, re-keyed, enriched, deduplicated, banded)."""
     s = _staging(spark, base_dir)
-    return facts.transaction_fact(s.read("stg_transacoes"), s.read("d_contratos"), s.read("d_userid"))
+    fact = facts.transaction_fact(s.read("stg_transacoes"), s.read("d_contratos"), s.read("d_userid"))
+    return _publish(spark, "f_transacoes", fact, destination)
 
 
 def dedupe_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,14 +55,18 @@ def enrich_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich(t, s.read("d_contratos"))
 
 
-def interest_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+def interest_dimension(spark: SparkSession, base_dir: str, destination: str | None = None) -> DataFrame:
+    """Publish d_interesses (brand interests re-keyed to userids)."""
     s = _staging(spark, base_dir)
-    return facts.interest_dimension(s.read("stg_interesses"), s.read("d_userid"))
+    return _publish(spark, "d_interesses", facts.interest_dimension(s.read("stg_interesses"), s.read("d_userid")),
+                    destination)
 
 
-def signup_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+def signup_fact(spark: SparkSession, base_dir: str, destination: str | None = None) -> DataFrame:
+    """Publish f_cadastros (sign-ups re-keyed, all other columns passed through)."""
     s = _staging(spark, base_dir)
-    return facts.signup_fact(s.read("stg_cadastros"), s.read("d_userid"))
+    return _publish(spark, "f_cadastros", facts.signup_fact(s.read("stg_cadastros"), s.read("d_userid")),
+                    destination)
 
 
 def first_signup_date(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,15 +74,18 @@ def first_signup_date(spark: SparkSession, base_dir: str) -> DataFrame:
     return facts.first_signup_date(s.read("stg_cadastros"), s.read("d_userid"))
 
 
-def wifi_session_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+def wifi_session_fact(spark: SparkSession, base_dir: str, destination: str | None = None) -> DataFrame:
+    """Publish f_historico_acessos_individuais_wifi (sessions re-keyed through WIFI-<id>)."""
     s = _staging(spark, base_dir)
-    return facts.wifi_session_fact(s.read("historico_acessos_individuais_wifi"), s.read("d_userid"))
+    out = facts.wifi_session_fact(s.read("historico_acessos_individuais_wifi"), s.read("d_userid"))
+    return _publish(spark, "f_historico_acessos_individuais_wifi", out, destination)
 
 
-def wifi_behavior_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+def wifi_behavior_dimension(spark: SparkSession, base_dir: str, destination: str | None = None) -> DataFrame:
+    """Publish d_comportamento_wifi (upstream visit metrics re-keyed, not re-aggregated)."""
     s = _staging(spark, base_dir)
-    return facts.wifi_behavior_dimension(s.read("stg_agregacoes_acessos_individuais_wifi"),
-                                         s.read("d_userid"))
+    out = facts.wifi_behavior_dimension(s.read("stg_agregacoes_acessos_individuais_wifi"), s.read("d_userid"))
+    return _publish(spark, "d_comportamento_wifi", out, destination)
 
 
 def fill_cpf(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,9 +100,23 @@ def candidate_user_id(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers.candidate_user_ids(_staging(spark, base_dir).read("stg_clientes"))
 
 
-def assign_user_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+def assign_user_ids(spark: SparkSession, base_dir: str, destination: str | None = None) -> DataFrame:
+    """Extend the registry and save it as a new snapshot (upsert of new ids); returns the snapshot.
+
+    The previous registry is the store's current snapshot when ``destination``
+    already holds one, else the ``d_userid`` table of ``base_dir``.
+    """
+    from vitrine.operators.registry import upsert
+    from vitrine.plans import mart
+    from vitrine.sources.store import TableStore
+    root = _destination(spark, "registry", destination)
+    store = TableStore(spark, root)
     s = _staging(spark, base_dir)
-    return customers.assign_user_ids(s.read("stg_clientes"), s.read("d_userid"))
+    before = mart.previous_registry(store, s.read("d_userid"))
+    extended = customers.assign_user_ids(s.read("stg_clientes"), before)
+    new_pairs = extended.join(before.select("id"), "id", "left_anti")
+    store.publish(mart.REGISTRY_TABLE, upsert(before, new_pairs, ["id"]), keep_definition=False)
+    return store.read(mart.REGISTRY_TABLE)
 
 
 def attach_user_id(spark: SparkSession, base_dir: str) -> DataFrame:
