@@ -123,11 +123,14 @@ def best_matches(names: DataFrame, column: str = "name", cutoff: float = 0.88) -
 
     Ties go to the greater ``c``.  Returns ``(name, best_match, ratio)``.
     """
-    from vitrine.session import share_package_with_workers
+    from vitrine.session import materialize, share_package_with_workers
     share_package_with_workers(names.sparkSession)
-    cand = ratio_candidates(names, column, cutoff)
-    directed = cand.select(F.col("a").alias("c"), F.col("b").alias("w")).unionByName(
-        cand.select(F.col("b").alias("c"), F.col("a").alias("w")))
+    distinct = materialize(names.select(F.col(column).alias("name")).distinct(), "names")
+    cand = ratio_candidates(distinct, "name", cutoff)
+    # Both directions of a pair from one branch, so candidates are generated once.
+    both = F.explode(F.array(F.struct(F.col("a").alias("c"), F.col("b").alias("w")),
+                             F.struct(F.col("b").alias("c"), F.col("a").alias("w"))))
+    directed = cand.select(both.alias("d")).select("d.c", "d.w")
     # The exact ratio is CPU-bound Python: spread the candidates over all
     # shuffle partitions instead of letting small inputs coalesce into one task.
     partitions = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
