@@ -284,7 +284,7 @@ def test_identity_components_match_union_find(spark, sf001):
     assert got == expected
 
 
-def test_similar_names_match_all_pairs(spark, sf001):
+def test_similar_names_against_all_pairs(spark, sf001):
     clientes = spark.read.parquet(os.path.join(sf001, "stg_clientes.parquet"))
     from vitrine.functions.text import normalise_person_name
     names = sorted({r.n for r in clientes.select(normalise_person_name(F.col("nome")).alias("n")).collect()
@@ -297,8 +297,14 @@ def test_similar_names_match_all_pairs(spark, sf001):
             union = len(grams[a] | grams[b])
             if 5 * inter >= 4 * union:
                 expected.add((a, b))
-    got = {(r.name_a, r.name_b) for r in identity.similar_names(clientes).collect()}
-    assert got == expected
+    out = identity.similar_names(clientes).collect()
+    got = {(r.name_a, r.name_b) for r in out}
+    # candidates come from MinHash bands: nothing false, at least 95% of true pairs, exact scores
+    assert got <= expected
+    assert len(got) >= 0.95 * len(expected)
+    for r in out:
+        ga, gb = grams[r.name_a], grams[r.name_b]
+        assert r.jaccard == len(ga & gb) / len(ga | gb)
 
 
 def test_rekey_splits_hot_ids_without_changing_rows(spark):
