@@ -449,16 +449,16 @@ def _run_stream(writer, checkpoint: str) -> None:
 
 
 def stream_transaction_fact(spark: SparkSession, base_dir: str, destination: str | None = None) -> DataFrame:
-    """Append first arrivals of each transaction to a file-sink fact table, then read it."""
-    from vitrine.streaming.purchases import transaction_fact_stream
+    """Append the first arrival of each transaction to the published fact, then read it."""
+    from vitrine.streaming.purchases import FirstArrivalSink, purchases_stream
     from vitrine.streaming.sinks import stream_source
     root = _destination(spark, "stream-fact", destination)
     s = _staging(spark, base_dir)
-    out = transaction_fact_stream(stream_source(spark, base_dir, "stg_transacoes"), s.read("d_contratos"),
-                                  s.read("d_userid"))
-    _run_stream(out.writeStream.format("parquet").option("path", f"{root}/f_transacoes").outputMode("append"),
-                f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/f_transacoes")
+    out = purchases_stream(stream_source(spark, base_dir, "stg_transacoes"), s.read("d_contratos"),
+                           s.read("d_userid"))
+    sink = FirstArrivalSink(spark, root)
+    _run_stream(out.writeStream.foreachBatch(sink), f"{root}/_checkpoint")
+    return sink.read()
 
 
 def stream_venue_sales_hourly(spark: SparkSession, base_dir: str, destination: str | None = None) -> DataFrame:

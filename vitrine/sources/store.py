@@ -49,6 +49,13 @@ class TableStore:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
         return self.spark.read.parquet(self.path_of(name, version))
 
+    def read_versions(self, name: str, before: str | None = None) -> DataFrame | None:
+        """All committed versions of an append-only table (optionally only those older than ``before``)."""
+        versions = [v for v in self.versions(name) if before is None or v < before]
+        if not versions:
+            return None
+        return self.spark.read.parquet(*[self.path_of(name, v) for v in versions])
+
     def next_version(self, name: str) -> str:
         versions = [v for v in self.versions(name) if v.isdigit()]
         return f"{(int(versions[-1]) + 1 if versions else 1):012d}"

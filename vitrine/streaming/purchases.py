@@ -2,55 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vitrine.operators.contracts import enrich_contracts
+from vitrine.operators.joins import broadcast_if_small
 from vitrine.operators.rekey import rekey
+from vitrine.operators.survivors import keep_first
 from vitrine.plans import facts, reports
+from vitrine.sources.store import TableStore
 
-_ROW_COLUMNS = ["transacaoid", "userid", "loja", "data", "origem", "valor", "empreendimento", "contrato",
-                "campanhaid", "rede", "categoria", "ramo", "carregado_em"]
-_ROW_SCHEMA = ("transacaoid string, userid string, loja string, data timestamp_ntz, origem string, "
-               "valor decimal(18,2), empreendimento string, contrato string, campanhaid string, rede string, "
-               "categoria string, ramo string, carregado_em timestamp_ntz")
-# First arrival: least load time, then the fact order.
-_ARRIVAL_ORDER = ["carregado_em"] + [c for c, _ in facts.FACT_ORDER]
-
+# Survivor of a transaction id: the first to arrive, i.e. least load time,
+# then the fact order.
+ARRIVAL_ORDER = [("carregado_em", True)] + facts.FACT_ORDER
 
-def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the first-arriving row of a transaction id once; later arrivals are ignored.
 
-    The group's rows arrive in Arrow batches; only the best row so far is
-    kept, so a very large group (all null ids, say) is never held at once.
-    """
-    if state.exists:
-        return
-    best = None
-    for pdf in batches:
-        candidates = pdf if best is None else pd.concat([best, pdf], ignore_index=True)
-        best = candidates.sort_values(_ARRIVAL_ORDER, na_position="last", kind="mergesort").head(1)
-    if best is None:
-        return
-    state.update((True,))
-    yield best[_ROW_COLUMNS]
-
-
-def transaction_fact_stream(stream: DataFrame, contratos: DataFrame, registry: DataFrame) -> DataFrame:
-    """Purchases re-keyed, enriched, deduplicated on first arrival and banded, as a stream."""
-    from vitrine.session import share_package_with_workers
-    share_package_with_workers(stream.sparkSession)
+def purchases_stream(stream: DataFrame, contratos: DataFrame, registry: DataFrame) -> DataFrame:
+    """Recent purchases re-keyed and contract-enriched, row by row (no state)."""
     cols = ["transacaoid", "id", "loja", "data", "origem", "valor", "empreendimento", "contrato",
             "campanhaid", "carregado_em"]
-    enriched = enrich_contracts(rekey(facts.purchases_since(stream).select(*cols), registry), contratos)
-    first = enriched.select(*_ROW_COLUMNS).groupBy("transacaoid").applyInPandasWithState(
-        _first_arrival, outputStructType=_ROW_SCHEMA, stateStructType="seen boolean",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    return facts.with_value_bands(first).select(*facts.FACT_COLUMNS)
+    return enrich_contracts(rekey(facts.purchases_since(stream).select(*cols), registry), contratos)
+
+
+class FirstArrivalSink:
+    """``foreachBatch`` sink that appends each transaction id's first arrival once.
+
+    A batch is reduced to one row per id (least load time first) and ids
+    already published by earlier batches are dropped; the published ids are
+    found by scanning only the key column of the published table against a
+    broadcast of the batch's keys, so history is read but never shuffled.  The
+    batch id names the version written, so a replayed batch rewrites its own
+    rows instead of appending them twice.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, table: str = "f_transacoes"):
+        self.store = TableStore(spark, root)
+        self.table = table
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        version = f"{batch_id:012d}"
+        first = keep_first(batch, ["transacaoid"], ARRIVAL_ORDER)
+        history = self.store.read_versions(self.table, before=version)
+        if history is not None:
+            keys = broadcast_if_small(first.select(F.col("transacaoid").alias("__k")))
+            seen = history.select("transacaoid").join(
+                keys, F.col("transacaoid").eqNullSafe(F.col("__k")), "left_semi")
+            first = first.join(seen.select(F.col("transacaoid").alias("__seen")),
+                               F.col("transacaoid").eqNullSafe(F.col("__seen")), "left_anti")
+        out = facts.with_value_bands(first).select(*facts.FACT_COLUMNS)
+        self.store.publish(self.table, out, version=version, keep_definition=False)
+
+    def read(self) -> DataFrame:
+        return self.store.read_versions(self.table)
 
 
 def venue_sales_hourly_stream(stream: DataFrame) -> DataFrame:
