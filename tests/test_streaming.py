@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same
 from vitrine import jobs
 from vitrine.plans import facts, reports
-from vitrine.streaming.wifi import merge_visits, wifi_visits_batch
+from vitrine.streaming.wifi import merge_segments, wifi_visits_batch
 
 
 def feed(spark, base, loads):
@@ -91,12 +91,18 @@ def test_stream_visits_equal_batch_islands(spark):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
 
 
-def test_visit_gap_is_strict():
+def test_visit_gap_is_strict(spark):
     t = dt.datetime(2024, 1, 1)
     m = dt.timedelta(minutes=1)
-    segs = [(t + 87 * m, t + 87 * m, 1), (t, t, 1), (t + 29 * m, t + 29 * m, 1), (t + 58 * m, t + 58 * m, 1)]
-    assert merge_visits(segs) == [(t, t + 87 * m, 4)]
-    assert merge_visits([(t, t, 1), (t + 30 * m, t + 30 * m, 1)]) == [(t, t, 1), (t + 30 * m, t + 30 * m, 1)]
+
+    def visits(starts):
+        rows = [(1, "M1", s, s, 1) for s in starts]
+        df = spark.createDataFrame(rows, "id bigint, empreendimento string, first timestamp_ntz, "
+                                         "last timestamp_ntz, sessions bigint")
+        return sorted((r.visit_start, r.visit_end, r.sessions) for r in merge_segments(df).collect())
+
+    assert visits([t + 87 * m, t, t + 29 * m, t + 58 * m]) == [(t, t + 117 * m, 4)]
+    assert visits([t, t + 30 * m]) == [(t, t + 30 * m, 1), (t + 30 * m, t + 60 * m, 1)]
 
 
 def test_stream_registration_is_sticky(spark):

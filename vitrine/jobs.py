@@ -482,12 +482,12 @@ def stream_late_arrivals(spark: SparkSession, base_dir: str, destination: str |
 
 
 def stream_wifi_visits(spark: SparkSession, base_dir: str, destination: str | None = None) -> DataFrame:
-    from vitrine.streaming.sinks import KeyReplaceSink, stream_source
-    from vitrine.streaming.wifi import wifi_visits_stream
+    from vitrine.streaming.sinks import stream_source
+    from vitrine.streaming.wifi import VisitSink, connections
     root = _destination(spark, "stream-visits", destination)
-    sink = KeyReplaceSink(spark, root, "wifi_visits", ["id", "empreendimento"])
-    out = wifi_visits_stream(stream_source(spark, base_dir, "historico_acessos_individuais_wifi"))
-    _run_stream(out.writeStream.outputMode("update").foreachBatch(sink), f"{root}/_checkpoint")
+    sink = VisitSink(spark, root)
+    out = connections(stream_source(spark, base_dir, "historico_acessos_individuais_wifi"))
+    _run_stream(out.writeStream.foreachBatch(sink), f"{root}/_checkpoint")
     return sink.read()
 
 

@@ -58,10 +58,3 @@ def stream_source(spark: SparkSession, base_dir: str, table: str, max_files: int
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(base_dir)
 
-
-class KeyReplaceSink(UpsertSink):
-    """Like ``UpsertSink``, but a key present in a batch has all its stored rows replaced.
-
-    For per-key results with several rows per key (a device's visits), where
-    the batch carries the key's complete new row set.
-    """

@@ -1,72 +1,89 @@
 """Wi-Fi visits from a stream of connections.
 
 A visit is a maximal run of a device's connections at one venue in which each
-connection starts less than 30 minutes after the previous one.  The state of
-a (device, venue) key is its list of visits; new connections are merged into
-it, which may join two earlier visits, and the key's full visit list is
-emitted so the sink can replace the key's rows.
+connection starts less than 30 minutes after the previous one.  The visits
+table is the state: new connections are merged with the stored visits of
+their device and venue, which may join two earlier visits, and that key's
+rows are replaced.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from vitrine.sources.store import TableStore
 
 VISIT_GAP = dt.timedelta(minutes=30)
-VISIT_SCHEMA = ("id bigint, empreendimento string, visit_start timestamp_ntz, visit_end timestamp_ntz, "
-                "sessions bigint")
-STATE_SCHEMA = "starts array<timestamp_ntz>, lasts array<timestamp_ntz>, counts array<bigint>"
-
-
-def merge_visits(segments: list[tuple], gap: dt.timedelta = VISIT_GAP) -> list[tuple]:
-    """Merge ``(first_start, last_start, sessions)`` runs whose gap is below ``gap``."""
-    out: list[list] = []
-    for first, last, n in sorted(segments):
-        if out and first < out[-1][1] + gap:
-            out[-1][1] = max(out[-1][1], last)
-            out[-1][2] += n
+
+
+def merge_segments(segments: DataFrame) -> DataFrame:
+    """Visits from ``(id, empreendimento, first, last, sessions)`` runs, by gaps and islands.
+
+    Runs are sorted by their first connection per key; a run starts a new
+    visit when its first connection is at least 30 minutes after the latest
+    connection of the runs before it.  Uses running frames only.
+    """
+    from pyspark.sql import Window
+    w = Window.partitionBy("id", "empreendimento").orderBy("first", "last")
+    latest_before = F.max("last").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    new_visit = (latest_before.isNull() | (F.col("first") >= latest_before + F.expr("INTERVAL 30 MINUTES"))).cast("int")
+    numbered = segments.withColumn("__new", new_visit).withColumn(
+        "__visit", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy("id", "empreendimento", "__visit").agg(
+        F.min("first").alias("visit_start"), (F.max("last") + F.expr("INTERVAL 30 MINUTES")).alias("visit_end"),
+        F.sum("sessions").cast("long").alias("sessions")).drop("__visit")
+
+
+def connections(df: DataFrame) -> DataFrame:
+    """Connections usable for visits: known device and start time."""
+    return df.where(F.col("id").isNotNull() & F.col("started").isNotNull()).select("id", "empreendimento", "started")
+
+
+class VisitSink:
+    """``foreachBatch`` sink keeping the visits table up to date.
+
+    The devices touched by a batch have their stored visits turned back into
+    runs and merged with the new connections; only those devices' rows are
+    replaced.  The batch id is the version written, so a replayed batch
+    rewrites its own version.
+    """
+
+    KEYS = ["id", "empreendimento"]
+
+    def __init__(self, spark: SparkSession, root: str, table: str = "wifi_visits"):
+        self.store = TableStore(spark, root)
+        self.table = table
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        version = f"{batch_id:012d}"
+        new = connections(batch).select(*self.KEYS, F.col("started").alias("first"), F.col("started").alias("last"),
+                                        F.lit(1).cast("long").alias("sessions"))
+        older = [v for v in self.store.versions(self.table) if v < version]
+        current = self.store.read(self.table, older[-1]) if older else None
+        touched = new.select(*self.KEYS).distinct()
+        if current is not None:
+            stored = current.join(touched, self.KEYS, "left_semi").select(
+                *self.KEYS, F.col("visit_start").alias("first"),
+                (F.col("visit_end") - F.expr("INTERVAL 30 MINUTES")).alias("last"), "sessions")
+            merged = merge_segments(new.unionByName(stored))
+            result = current.join(touched, self.KEYS, "left_anti").unionByName(merged)
         else:
-            out.append([first, last, n])
-    return [tuple(v) for v in out]
-
-
-def _to_py(ts) -> dt.datetime:
-    return pd.Timestamp(ts).to_pydatetime()
-
-
-def _update_visits(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    device, venue = key
-    segments = []
-    if state.exists:
-        starts, lasts, counts = state.get
-        segments = [(_to_py(a), _to_py(b), int(n)) for a, b, n in zip(starts, lasts, counts)]
-    for pdf in batches:
-        segments += [(_to_py(t), _to_py(t), 1) for t in pdf["started"]]
-    visits = merge_visits(segments)
-    state.update(([v[0] for v in visits], [v[1] for v in visits], [v[2] for v in visits]))
-    yield pd.DataFrame({
-        "id": [device] * len(visits), "empreendimento": [venue] * len(visits),
-        "visit_start": [v[0] for v in visits], "visit_end": [v[1] + VISIT_GAP for v in visits],
-        "sessions": [v[2] for v in visits]})
-
-
-def wifi_visits_stream(stream: DataFrame) -> DataFrame:
-    from vitrine.session import share_package_with_workers
-    share_package_with_workers(stream.sparkSession)
-    rows = stream.where(F.col("id").isNotNull() & F.col("started").isNotNull()).select(
-        "id", "empreendimento", "started")
-    return rows.groupBy("id", "empreendimento").applyInPandasWithState(
-        _update_visits, outputStructType=VISIT_SCHEMA, stateStructType=STATE_SCHEMA,
-        outputMode="update", timeoutConf=GroupStateTimeout.NoTimeout)
+            result = merge_segments(new)
+        self.store.publish(self.table, result, version=version, keep_definition=False)
+
+    def read(self) -> DataFrame:
+        return self.store.read(self.table)
 
 
 def wifi_visits_batch(sessions: DataFrame) -> DataFrame:
-    """The same visits computed over a whole table with window functions (gaps and islands)."""
+    """The same visits computed over a whole table with window functions (gaps and islands).
+
+    Written independently of ``merge_segments`` (lag instead of runs), as a
+    cross-check of the streaming result.
+    """
     from pyspark.sql import Window
     rows = sessions.where(F.col("id").isNotNull() & F.col("started").isNotNull()).select(
         "id", "empreendimento", "started")
