@@ -233,45 +233,81 @@ def _popular(train: DataFrame, n: int) -> list[str]:
     return [r.marca for r in top.collect()]
 
 
+# Largest brand catalogue scored in one matrix product per user batch.
+MAX_CATALOGUE = 200_000
+
+
+def _top_brands_batch(names, factors, priors, weight: float, k: int):
+    """A ``mapInPandas`` function: exact top-k unseen brands per user by factor score plus prior."""
+    import numpy as np
+    import pandas as pd
+
+    item_matrix = np.asarray(factors, dtype="float64")
+    bias = weight * np.asarray(priors, dtype="float64")
+    labels = np.asarray(names, dtype=object)
+    index = {name: i for i, name in enumerate(names)}
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            users = np.stack([np.asarray(v, dtype="float64") for v in pdf["uf"]])
+            scores = users @ item_matrix.T + bias
+            for row, held in enumerate(pdf["held"]):
+                for name in held:
+                    if name in index:
+                        scores[row, index[name]] = -np.inf
+            top = min(k, scores.shape[1])
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :top]
+            out_users, out_rank, out_names, out_scores = [], [], [], []
+            for row, userid in enumerate(pdf["userid"]):
+                for r, j in enumerate(best[row]):
+                    if np.isfinite(scores[row, j]):
+                        out_users.append(userid)
+                        out_rank.append(r + 1)
+                        out_names.append(labels[j])
+                        out_scores.append(float(scores[row, j]))
+            yield pd.DataFrame({"userid": out_users, "rank": pd.Series(out_rank, dtype="int32"),
+                                "marca": out_names, "score": out_scores})
+    return run
+
+
 def recommend_brands(train: DataFrame, k: int = 5, popularity_weight: float = 1.0, rank: int = 16,
                      seed: int = 11) -> DataFrame:
-    """Top-k brands per user not yet held: implicit ALS affinity plus a popularity prior.
+    """Top-k brands per user not yet held, by implicit-ALS affinity plus a popularity prior.
 
-    Candidates per user are ALS's own top ``k + m`` brands (``m`` = most
-    brands any user holds, so k unseen ones always remain) and the ``k + m``
-    most popular brands; each candidate is scored by joining the brand's
-    factors and prior on the brand, never by pairing every user with every
-    brand.
+    Every brand of the catalogue is scored for every user: user factors are
+    processed in Arrow batches and multiplied with the brand-factor matrix,
+    which is bounded by a size check (brands, not customers, so it does not
+    grow with the data).  The top-k is exact for the combined score.
     """
-    from pyspark.ml.functions import vector_to_array
     from pyspark.ml.recommendation import ALS
-    from vitrine.operators.joins import broadcast_if_small
+    from vitrine.session import share_package_with_workers
+    share_package_with_workers(train.sparkSession)
     users = train.select("userid").distinct().withColumn(
         "u", F.pmod(F.xxhash64("userid"), F.lit(2 ** 31 - 1)).cast("int"))
-    items = train.select("marca").distinct()
-    items = broadcast_if_small(items.withColumn(
-        "i", (F.dense_rank().over(Window.orderBy("marca")) - 1).cast("int")))
-    data = train.join(users, "userid").join(items, "marca").select("u", "i", F.lit(1.0).alias("r"), "userid")
+    items = train.select("marca").distinct().withColumn(
+        "i", (F.dense_rank().over(Window.orderBy("marca")) - 1).cast("int"))
+    n_items = items.limit(MAX_CATALOGUE + 1).count()
+    if n_items > MAX_CATALOGUE:
+        raise ValueError(f"brand catalogue larger than {MAX_CATALOGUE} brands")
+    data = train.join(users, "userid").join(F.broadcast(items), "marca").select("u", "i", F.lit(1.0).alias("r"))
     model = ALS(userCol="u", itemCol="i", ratingCol="r", implicitPrefs=True, rank=rank, alpha=10.0,
                 regParam=0.05, seed=seed, coldStartStrategy="drop").fit(data)
-    most_held = train.groupBy("userid").count().agg(F.max("count")).collect()[0][0] or 0
-    n_cand = k + int(most_held)
-    pop = train.groupBy("marca").agg(F.count("*").alias("n"))
     total = float(train.count())
-    item_info = broadcast_if_small(items.join(pop, "marca").join(
-        model.itemFactors.select(F.col("id").alias("i"), F.col("features").cast("array<double>").alias("if")), "i").select(
-        "marca", "if", F.log(F.col("n") / F.lit(total)).alias("prior")))
-    als_top = model.recommendForAllUsers(n_cand).select("u", F.explode("recommendations").alias("rec")).select(
-        "u", F.col("rec.i").alias("i")).join(items, "i").join(users, "u").select("userid", "marca")
-    popular = users.select("userid", F.explode(F.array(*[F.lit(b) for b in _popular(train, n_cand)])).alias("marca"))
-    cands = als_top.unionByName(popular).distinct().join(train, ["userid", "marca"], "left_anti")
-    user_f = users.join(model.userFactors.select(F.col("id").alias("u"), F.col("features").cast("array<double>").alias("uf")), "u")
-    dot = F.aggregate(F.zip_with("uf", "if", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
-    scored = cands.join(user_f.select("userid", "uf"), "userid").join(item_info, "marca").select(
-        "userid", "marca", (dot + F.lit(popularity_weight) * F.col("prior")).alias("score"))
-    w = Window.partitionBy("userid").orderBy(F.col("score").desc(), F.col("marca"))
-    return scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k).select(
-        "userid", "rank", "marca", "score")
+    pop = train.groupBy("marca").agg(F.log(F.count("*") / F.lit(total)).alias("prior"))
+    catalogue = (items.join(pop, "marca")
+                 .join(model.itemFactors.select(F.col("id").alias("i"), "features"), "i")
+                 .orderBy("i").collect())
+    names = [r.marca for r in catalogue]
+    factors = [list(r.features) for r in catalogue]
+    priors = [r.prior for r in catalogue]
+    held = train.groupBy("userid").agg(F.collect_set("marca").alias("held"))
+    user_f = (users.join(model.userFactors.select(F.col("id").alias("u"), F.col("features").cast("array<double>")
+                                                  .alias("uf")), "u")
+              .join(held, "userid").select("userid", "uf", "held"))
+    return user_f.mapInPandas(_top_brands_batch(names, factors, priors, popularity_weight, k),
+                              "userid string, rank int, marca string, score double")
 
 
 def popularity_recommendations(train: DataFrame, k: int = 5) -> DataFrame:
