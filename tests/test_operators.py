@@ -198,7 +198,7 @@ def test_sticky_ids_on_second_run(spark):
     assert rerun.count() == len(second)
 
 
-def test_fixture_transactions(spark):
+def test_transaction_rules_on_hand_built_rows(spark):
     registry = customers.assign_user_ids(golden_clients(spark), empty_registry(spark))
     contratos = spark.createDataFrame([("M1", "C1", "Alfa", None, None), ("M1", "C1", "Beta", None, None),
                                        ("M1", None, "Quiosque", None, None)],

@@ -90,7 +90,7 @@ def group_fill(df: DataFrame, key: Column | str, columns: list[str], order,
 
 
 def group_fill_single_window(df: DataFrame, key: Column | str, columns: list[str], order) -> DataFrame:
-    """The same fill with one window per group (reference form for small inputs)."""
+    """The same fill with one window per group (plain form, for small inputs and checks)."""
     key_col = F.col(key) if isinstance(key, str) else key
     staged = df.withColumn("__key", key_col)
     w = Window.partitionBy("__key").orderBy(*sort_exprs(order, reverse=True))
