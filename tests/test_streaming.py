@@ -54,8 +54,11 @@ def test_stream_fact_keeps_first_arrival(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     rows, loads = purchases_with_late_resends(spark, base)
     root = feed(spark, base, loads)
-    write_loads(root, "stg_transacoes", loads)
-    got = jobs.stream_transaction_fact(spark, root, destination=tempfile.mkdtemp())
+    dest = tempfile.mkdtemp()
+    write_loads(root, "stg_transacoes", loads[:2])
+    jobs.stream_transaction_fact(spark, root, destination=dest)
+    write_loads(root, "stg_transacoes", loads[2:])
+    got = jobs.stream_transaction_fact(spark, root, destination=dest)
     s = jobs._staging(spark, base)
     expected = first_arrival_batch(rows, s.read("d_contratos"), s.read("d_userid"))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
@@ -85,8 +88,11 @@ def test_stream_visits_equal_batch_islands(spark):
     sessions = spark.read.parquet(os.path.join(base, "historico_acessos_individuais_wifi.parquet"))
     parts = [sessions.where(F.pmod(F.hash("started", "closed"), F.lit(3)) == i) for i in range(3)]
     root = feed(spark, base, parts)
-    write_loads(root, "historico_acessos_individuais_wifi", parts)
-    got = jobs.stream_wifi_visits(spark, root, destination=tempfile.mkdtemp())
+    dest = tempfile.mkdtemp()
+    write_loads(root, "historico_acessos_individuais_wifi", parts[:1])
+    jobs.stream_wifi_visits(spark, root, destination=dest)
+    write_loads(root, "historico_acessos_individuais_wifi", parts[1:])
+    got = jobs.stream_wifi_visits(spark, root, destination=dest)
     expected = wifi_visits_batch(sessions)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
 
