@@ -350,13 +350,16 @@ class StopAfter:
     """Stops a refresh (by raising) once a given number of tables were published."""
 
     def __init__(self, writes: int):
+        import threading
         self.writes = writes
         self.seen: list[str] = []
+        self._lock = threading.Lock()
 
     def __call__(self, table: str) -> None:
-        self.seen.append(table)
-        if len(self.seen) >= self.writes:
-            raise InterruptedError(f"refresh stopped after publishing {self.seen}")
+        with self._lock:
+            self.seen.append(table)
+            if len(self.seen) >= self.writes:
+                raise InterruptedError(f"refresh stopped after publishing {self.seen}")
 
 
 def restart_refresh(spark: SparkSession, base_dir: str, destination: str | None = None,

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,11 +89,13 @@ def build_tables(inputs: dict[str, DataFrame], registry: DataFrame, as_of: dt.da
 
 
 def refresh(spark: SparkSession, inputs: dict[str, DataFrame], mart_root: str, as_of: dt.date,
-            on_published: Callable[[str], None] | None = None) -> list[str]:
+            on_published: Callable[[str], None] | None = None, parallel: int = 3) -> list[str]:
     """Run (or resume) a full refresh; returns the names of the tables published.
 
     ``inputs`` holds the seven staging tables, ``lexico_nomes`` and, for the
-    first run only, ``d_userid`` (the registry to import).
+    first run only, ``d_userid`` (the registry to import).  Once the registry
+    is saved the six other tables are independent; up to ``parallel`` of them
+    are built at the same time so their jobs share the cluster.
     """
     store = TableStore(spark, mart_root)
     log = RunLog(spark, mart_root)
@@ -112,12 +115,17 @@ def refresh(spark: SparkSession, inputs: dict[str, DataFrame], mart_root: str, a
         if on_published:
             on_published(REGISTRY_TABLE)
     registry = store.read(REGISTRY_TABLE, run)
-    for name, build in build_tables(inputs, registry, as_of, filled).items():
-        if run in store.versions(name):
-            continue
-        store.publish(name, build(), version=run)
+    pending = {name: build for name, build in build_tables(inputs, registry, as_of, filled).items()
+               if run not in store.versions(name)}
+
+    def publish(name: str) -> None:
+        store.publish(name, pending[name](), version=run)
         if on_published:
             on_published(name)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for future in [pool.submit(publish, name) for name in pending]:
+            future.result()
     log.finish(run)
     return MART_TABLES
 
