@@ -308,7 +308,8 @@ def test_similar_names_against_all_pairs(spark, sf001):
 
 
 def test_rekey_splits_hot_ids_without_changing_rows(spark):
-    from vitrine.operators.rekey import attach_user_id, hot_keys, rekey
+    from vitrine.operators.joins import hot_keys
+    from vitrine.operators.rekey import attach_user_id, rekey
     rows = [("CRM-0", i) for i in range(3000)] + [(f"APP-{i % 50}", i) for i in range(500)] + [(None, 1)]
     df = spark.createDataFrame(rows, "id string, n int")
     registry = spark.createDataFrame([("CRM-0", "u0")] + [(f"APP-{i}", f"u{i + 1}") for i in range(40)],

@@ -17,3 +17,42 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+# Share of rows sampled to find hot keys, the sampled hits that make a key hot
+# (about 100,000 rows at the default share) and the most hot keys kept.
+HOT_SAMPLE_FRACTION = 0.01
+HOT_MIN_SAMPLED_ROWS = 1_000
+HOT_MAX_KEYS = 256
+
+
+def hot_keys(df: DataFrame, key, fraction: float = HOT_SAMPLE_FRACTION,
+             min_sampled_rows: int = HOT_MIN_SAMPLED_ROWS, max_keys: int = HOT_MAX_KEYS, seed: int = 17) -> list:
+    """Keys holding very many rows, estimated from a sample; at most ``max_keys`` of them."""
+    col = F.col(key) if isinstance(key, str) else key
+    counts = (df.select(col.alias("__k")).where(F.col("__k").isNotNull())
+              .sample(fraction=fraction, seed=seed).groupBy("__k").count()
+              .where(F.col("count") >= min_sampled_rows))
+    return [r["__k"] for r in counts.orderBy(F.col("count").desc()).limit(max_keys).collect()]
+
+
+def lookup_join(df: DataFrame, lookup: DataFrame, left_key, right_key: str, how: str = "inner",
+                hot: list | None = None) -> DataFrame:
+    """Join rows to a lookup table holding one row per key, splitting off hot keys.
+
+    Rows of keys that hold very many rows (found from a sample unless given)
+    are joined against a broadcast of just those keys' lookup rows; all other
+    rows take the ordinary join.  Streams are joined directly.
+    """
+    key = F.col(left_key) if isinstance(left_key, str) else left_key
+    if df.isStreaming:
+        hot = []
+    elif hot is None:
+        hot = hot_keys(df, key)
+    if not hot:
+        return df.join(lookup, key == lookup[right_key], how)
+    is_hot = key.isin(hot)
+    hot_lookup = F.broadcast(lookup.where(F.col(right_key).isin(hot)))
+    hot_rows = df.where(is_hot).join(hot_lookup, key == hot_lookup[right_key], how)
+    cold_rows = df.where(~is_hot | key.isNull()).join(lookup, key == lookup[right_key], how)
+    return hot_rows.unionByName(cold_rows)

@@ -13,55 +13,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Share of rows sampled to find hot ids, the sampled hits that make an id hot
-# (about 100,000 rows at the default share) and the most hot ids kept.
-HOT_SAMPLE_FRACTION = 0.01
-HOT_MIN_SAMPLED_ROWS = 1_000
-HOT_MAX_KEYS = 256
-
-
-def _key(key: Column | str) -> Column:
-    return F.col(key) if isinstance(key, str) else key
-
-
-def hot_keys(df: DataFrame, key: Column | str, fraction: float = HOT_SAMPLE_FRACTION,
-             min_sampled_rows: int = HOT_MIN_SAMPLED_ROWS, max_keys: int = HOT_MAX_KEYS, seed: int = 17) -> list:
-    """Keys holding very many rows, estimated from a sample; at most ``max_keys`` of them."""
-    counts = (df.select(_key(key).alias("__k")).where(F.col("__k").isNotNull())
-              .sample(fraction=fraction, seed=seed).groupBy("__k").count()
-              .where(F.col("count") >= min_sampled_rows))
-    return [r["__k"] for r in counts.orderBy(F.col("count").desc()).limit(max_keys).collect()]
+from vitrine.operators.joins import lookup_join
 
 
 def _registry(registry: DataFrame) -> DataFrame:
     return registry.select(F.col("id").alias("__rid"), F.col("userid").alias("__userid"))
 
 
-def _split_join(df: DataFrame, registry: DataFrame, key: Column, how: str, hot: list | None) -> DataFrame:
-    reg = _registry(registry)
-    if df.isStreaming:
-        hot = []
-    elif hot is None:
-        hot = hot_keys(df, key)
-    if not hot:
-        return df.join(reg, key == reg["__rid"], how)
-    is_hot = key.isin(hot)
-    hot_reg = F.broadcast(reg.where(F.col("__rid").isin(hot)))
-    hot_rows = df.where(is_hot).join(hot_reg, key == hot_reg["__rid"], how)
-    cold_rows = df.where(~is_hot | key.isNull()).join(reg, key == reg["__rid"], how)
-    return hot_rows.unionByName(cold_rows)
+def _key(key: Column | str) -> Column:
+    return F.col(key) if isinstance(key, str) else key
 
 
 def attach_user_id(df: DataFrame, registry: DataFrame, key: Column | str = "id", hot: list | None = None) -> DataFrame:
     """Every row with its registry userid appended, null when unregistered."""
-    out = _split_join(df, registry, _key(key), "left", hot)
+    out = lookup_join(df, _registry(registry), _key(key), "__rid", "left", hot)
     return out.drop("__rid").withColumnRenamed("__userid", "userid")
 
 
 def rekey(df: DataFrame, registry: DataFrame, key: Column | str = "id",
           drop: tuple[str, ...] = ("id",), hot: list | None = None) -> DataFrame:
     """Replace the source id by its userid (last column); unmatched rows are dropped."""
-    out = _split_join(df, registry, _key(key), "inner", hot).drop("__rid", *drop)
+    out = lookup_join(df, _registry(registry), _key(key), "__rid", "inner", hot).drop("__rid", *drop)
     return out.withColumnRenamed("__userid", "userid")
 
 

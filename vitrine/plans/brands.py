@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vitrine import presets
 from vitrine.functions.text import clean_brand
 from vitrine.operators.chains import chain_depth
-from vitrine.operators.joins import broadcast_if_small
+from vitrine.operators.joins import lookup_join
 from vitrine.operators.ranking import global_position
 from vitrine.operators.rekey import rekey
 from vitrine.operators.similarity import best_matches
@@ -84,9 +84,13 @@ def canonicalize_brands(interesses: DataFrame, cutoff: float = presets.BRAND_MAT
     """Every interest row with its original and canonical brand name."""
     mapping = materialize(brand_merge_depth(interesses, cutoff).select(
         F.col("marca_limpa").alias("__clean"), F.col("canonical").alias("__canonical")), "brand-map")
-    mapping = broadcast_if_small(mapping, NAME_MAP_BROADCAST_ROWS)
     rows = interesses.withColumn("__clean", clean_brand(F.col("marca")))
-    out = rows.join(mapping, "__clean", "left")
+    if mapping.limit(NAME_MAP_BROADCAST_ROWS + 1).count() <= NAME_MAP_BROADCAST_ROWS:
+        out = rows.join(F.broadcast(mapping), "__clean", "left")
+    else:
+        # a very large vocabulary: shuffle join, with brands held by very many rows split off
+        lookup = mapping.withColumnRenamed("__clean", "__name")
+        out = lookup_join(rows, lookup, "__clean", "__name", "left").drop("__name")
     return out.select("id", F.col("marca").alias("marca_original"),
                       F.col("__canonical").alias("marca"), *[c for c in interesses.columns
                                                             if c not in ("id", "marca")])

@@ -46,10 +46,10 @@ _NO_DAY = dt.datetime(1900, 1, 1)
 
 
 def recency_chunks() -> list[Column]:
-    """Chunks that never decrease along RECORD_ORDER: update day, then id prefix."""
+    """Chunks that never decrease along RECORD_ORDER: update hour, then id prefix."""
     ts = F.col("atualizado")
     return [ts.isNull(),
-            F.coalesce(F.date_trunc("day", ts), F.lit(_NO_DAY).cast("timestamp")),
+            F.coalesce(F.date_trunc("hour", ts), F.lit(_NO_DAY).cast("timestamp")),
             F.when(ts.isNull(), F.substring("id", 1, 8)).otherwise(F.lit(""))]
 
 
