@@ -459,7 +459,7 @@ def stream_transaction_fact(spark: SparkSession, base_dir: str, destination: str
     s = _staging(spark, base_dir)
     out = purchases_stream(stream_source(spark, base_dir, "stg_transacoes"), s.read("d_contratos"),
                            s.read("d_userid"))
-    sink = FirstArrivalSink(spark, root)
+    sink = FirstArrivalSink(spark, root, state_root=f"{root}/_checkpoint/dedupe")
     _run_stream(out.writeStream.foreachBatch(sink), f"{root}/_checkpoint")
     return sink.read()
 

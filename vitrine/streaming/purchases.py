@@ -27,30 +27,35 @@ def purchases_stream(stream: DataFrame, contratos: DataFrame, registry: DataFram
 class FirstArrivalSink:
     """``foreachBatch`` sink that appends each transaction id's first arrival once.
 
-    A batch is reduced to one row per id (least load time first) and ids
-    already published by earlier batches are dropped; the published ids are
-    found by scanning only the key column of the published table against a
-    broadcast of the batch's keys, so history is read but never shuffled.  The
-    batch id names the version written, so a replayed batch rewrites its own
-    rows instead of appending them twice.
+    A batch is reduced to one row per id (least load time first); ids seen by
+    earlier batches are dropped.  The ids seen so far are the dedupe state, an
+    append-only key log kept in ``state_root`` inside the stream's checkpoint
+    folder: a batch scans only that key column against a broadcast of its own
+    keys, so history is read but never shuffled.  The batch id names the
+    version written to both the fact and the key log, so a replayed batch
+    rewrites its own rows instead of appending them twice.
     """
 
-    def __init__(self, spark: SparkSession, root: str, table: str = "f_transacoes"):
+    KEY_LOG = "seen_transaction_ids"
+
+    def __init__(self, spark: SparkSession, root: str, state_root: str, table: str = "f_transacoes"):
         self.store = TableStore(spark, root)
+        self.state = TableStore(spark, state_root)
         self.table = table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         version = f"{batch_id:012d}"
         first = keep_first(batch, ["transacaoid"], ARRIVAL_ORDER)
-        history = self.store.read_versions(self.table, before=version)
+        history = self.state.read_versions(self.KEY_LOG, before=version)
         if history is not None:
             keys = broadcast_if_small(first.select(F.col("transacaoid").alias("__k")))
-            seen = history.select("transacaoid").join(
-                keys, F.col("transacaoid").eqNullSafe(F.col("__k")), "left_semi")
+            seen = history.join(keys, F.col("transacaoid").eqNullSafe(F.col("__k")), "left_semi")
             first = first.join(seen.select(F.col("transacaoid").alias("__seen")),
                                F.col("transacaoid").eqNullSafe(F.col("__seen")), "left_anti")
         out = facts.with_value_bands(first).select(*facts.FACT_COLUMNS)
         self.store.publish(self.table, out, version=version, keep_definition=False)
+        written = self.store.read(self.table, version).select("transacaoid")
+        self.state.publish(self.KEY_LOG, written, version=version, keep_definition=False)
 
     def read(self) -> DataFrame:
         return self.store.read_versions(self.table)
