@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.functions.dates import timestamp_literal
 from vitrine.plans import customers, facts
 from vitrine.sources.tables import Staging
 
@@ -419,8 +420,8 @@ def incremental_transaction_merge(spark: SparkSession, base_dir: str, destinatio
     store = TableStore(spark, root)
     s = _staging(spark, base_dir)
     raw, contratos, registry = s.read("stg_transacoes"), s.read("d_contratos"), s.read("d_userid")
-    before = raw.where(F.col("carregado_em") < F.lit(INCREMENT_FROM))
-    increment = raw.where(F.col("carregado_em") >= F.lit(INCREMENT_FROM))
+    before = raw.where(F.col("carregado_em") < timestamp_literal(INCREMENT_FROM))
+    increment = raw.where(F.col("carregado_em") >= timestamp_literal(INCREMENT_FROM))
     store.publish("f_transacoes", facts.transaction_fact(before, contratos, registry))
     merged = mart.incremental_merge(store.read("f_transacoes"), increment, contratos, registry)
     store.publish("f_transacoes", merged)
@@ -439,7 +440,7 @@ def customer_dimension_upsert(spark: SparkSession, base_dir: str, destination: s
     registry = customers.assign_user_ids(clientes, s.read("d_userid"))
     store.publish("d_userid", registry, keep_definition=False)
     registry = store.read("d_userid")
-    older = clientes.where(F.col("atualizado") < F.lit(PUBLISHED_BEFORE))
+    older = clientes.where(F.col("atualizado") < timestamp_literal(PUBLISHED_BEFORE))
     store.publish("d_clientes", customers.customer_dimension(older, registry, lexicon, AGE_AS_OF))
     fresh = customers.customer_dimension(clientes, registry, lexicon, AGE_AS_OF)
     store.publish("d_clientes", mart.upsert_dimension(store.read("d_clientes"), fresh))

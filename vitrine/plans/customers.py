@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vitrine import presets
 from vitrine.functions.bands import age_band, age_years, parse_birth_date
+from vitrine.functions.dates import timestamp_literal
 from vitrine.functions.email import repair_email
 from vitrine.functions.gender import first_name, lexicon_gender, override_gender, restrict_gender
 from vitrine.functions.identity import hash_user_id, identity_key, match_key
@@ -139,7 +140,7 @@ def customer_dimension(clientes: DataFrame, registry: DataFrame, lexicon: DataFr
                .withColumn("genero", F.col("genero_final"))
                .withColumn("email", repair_email(F.col("email")))
                .withColumn("telefone", normalize_phone(F.col("telefone")))
-               .where(F.col("atualizado") > F.lit(presets.CUSTOMER_UPDATED_AFTER))
+               .where(F.col("atualizado") > timestamp_literal(presets.CUSTOMER_UPDATED_AFTER))
                .withColumn("nascimento", parse_birth_date(F.col("nascimento"))))
     banded = cleaned.withColumn("faixa_etaria", age_band(age_years(F.col("nascimento"), as_of)))
     return banded.select(*DIMENSION_COLUMNS)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine import presets
+from vitrine.functions.dates import timestamp_literal
 from vitrine.functions.bands import value_band, value_band_order
 from vitrine.functions.identity import namespace_id
 from vitrine.operators.contracts import enrich_contracts
@@ -36,7 +37,7 @@ WIFI_BEHAVIOR_COLUMNS = ["userid", "empreendimento", "dia_favorito", "ultima_vis
 
 def purchases_since(transacoes: DataFrame, since=presets.PURCHASES_SINCE) -> DataFrame:
     """Purchases at or after ``since``; a plain comparison the Parquet scan evaluates."""
-    return transacoes.where(F.col("data") >= F.lit(since))
+    return transacoes.where(F.col("data") >= timestamp_literal(since))
 
 
 def with_value_bands(df: DataFrame, value: str = "valor") -> DataFrame:

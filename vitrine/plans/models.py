@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine import presets
+from vitrine.functions.dates import timestamp_literal
 from vitrine.functions.text import fold_to_ascii
 from vitrine.plans import reports
 
@@ -160,7 +161,7 @@ CHURN_HORIZON = dt.timedelta(days=180)
 
 
 def _churn_features(fact: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    past = fact.where(F.col("data") < F.lit(cutoff))
+    past = fact.where(F.col("data") < timestamp_literal(cutoff))
     days = F.datediff(F.lit(cutoff.date()), F.to_date("data"))
     return past.groupBy("userid").agg(
         F.min(days).cast("double").alias("recency"),
@@ -173,7 +174,7 @@ def _churn_features(fact: DataFrame, cutoff: dt.datetime) -> DataFrame:
 
 
 def _churn_label(fact: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    future = fact.where((F.col("data") >= F.lit(cutoff)) & (F.col("data") < F.lit(cutoff + CHURN_HORIZON)))
+    future = fact.where((F.col("data") >= timestamp_literal(cutoff)) & (F.col("data") < timestamp_literal(cutoff + CHURN_HORIZON)))
     return future.select("userid").distinct().withColumn("__bought", F.lit(1))
 
 

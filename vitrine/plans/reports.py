@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine import presets
+from vitrine.functions.dates import timestamp_literal
 from vitrine.functions.email import email_domain, repair_email
 from vitrine.operators.ranking import global_rank
 from vitrine.operators.survivors import keep_first
@@ -157,8 +158,8 @@ def wifi_visit_metrics(sessions: DataFrame, as_of: dt.datetime) -> DataFrame:
     valid_close = F.col("closed").isNotNull() & (F.col("closed") >= F.col("started"))
     metrics = s.groupBy("id", "empreendimento").agg(
         F.count("*").alias("visitas"),
-        F.count(F.when(F.col("started") >= F.lit(as_of - dt.timedelta(days=30)), 1)).alias("visitas_l30"),
-        F.count(F.when(F.col("started") >= F.lit(as_of - dt.timedelta(days=365)), 1)).alias("visitas_l365"),
+        F.count(F.when(F.col("started") >= timestamp_literal(as_of - dt.timedelta(days=30)), 1)).alias("visitas_l30"),
+        F.count(F.when(F.col("started") >= timestamp_literal(as_of - dt.timedelta(days=365)), 1)).alias("visitas_l365"),
         F.max("started").alias("ultima_visita"),
         F.avg(F.when(valid_close, _minutes("started", "closed"))).alias("tempo_medio_conexao_minutos"))
     per_day = s.groupBy("id", "empreendimento", F.dayofweek("started").alias("dow")).agg(F.count("*").alias("n"))
