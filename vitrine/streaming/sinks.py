@@ -5,16 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.operators.joins import broadcast_if_small
 from vitrine.sources import fs
 from vitrine.sources.store import TableStore
 
 
-class UpsertSink:
-    """``foreachBatch`` target: rows of a batch replace the stored rows with the same keys.
+def _same_keys(left: DataFrame, right: DataFrame, keys: list[str], prefix: str):
+    cond = None
+    for k in keys:
+        eq = left[k].eqNullSafe(right[f"{prefix}{k}"])
+        cond = eq if cond is None else cond & eq
+    return cond
 
-    The batch id is the version written, so a batch replayed after a failure
-    rewrites the same version.  The stored rows it merges into are those of
-    the newest version older than the batch.
+
+class KeyedVersions:
+    """A table kept as one version per batch holding only the keys that batch touched.
+
+    Each version stores the complete current rows of its keys; a key's rows
+    are those of the newest version that holds the key (null keys match
+    null keys).  A batch therefore writes only what it changed, and reading
+    the keys it touches scans the versions without shuffling them.
     """
 
     def __init__(self, spark: SparkSession, root: str, table: str, keys: list[str]):
@@ -22,27 +32,38 @@ class UpsertSink:
         self.table = table
         self.keys = keys
 
-    @staticmethod
-    def version(batch_id: int) -> str:
-        return f"{batch_id:012d}"
+    def current(self, before: str | None = None, only: DataFrame | None = None) -> DataFrame | None:
+        rows = self.store.read_versions(self.table, before=before)
+        if rows is None:
+            return None
+        if only is not None:
+            wanted = broadcast_if_small(only.select(*[F.col(k).alias(f"__o_{k}") for k in self.keys]))
+            rows = rows.join(wanted, _same_keys(rows, wanted, self.keys, "__o_"), "left_semi")
+        newest = rows.groupBy(*[F.col(k).alias(f"__n_{k}") for k in self.keys]).agg(
+            F.max("__version").alias("__newest"))
+        cond = _same_keys(rows, newest, self.keys, "__n_") & (rows["__version"] == newest["__newest"])
+        return rows.join(newest, cond, "left_semi").drop("__version")
+
+    def write(self, rows: DataFrame, version: str) -> None:
+        self.store.publish(self.table, rows.withColumn("__version", F.lit(version)), version=version,
+                           keep_definition=False)
+
+
+class UpsertSink:
+    """``foreachBatch`` target: rows of a batch replace the stored rows with the same keys.
+
+    The batch id is the version written, so a batch replayed after a failure
+    rewrites the same version; only the batch's keys are written.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, table: str, keys: list[str]):
+        self.log = KeyedVersions(spark, root, table, keys)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        version = self.version(batch_id)
-        older = [v for v in self.store.versions(self.table) if v < version]
-        if older:
-            current = self.store.read(self.table, older[-1])
-            cond = None
-            for k in self.keys:
-                eq = current[k].eqNullSafe(batch[k])
-                cond = eq if cond is None else cond & eq
-            kept = current.join(batch.select(*self.keys), cond, "left_anti")
-            merged = kept.unionByName(batch.select(*current.columns))
-        else:
-            merged = batch
-        self.store.publish(self.table, merged, version=version, keep_definition=False)
+        self.log.write(batch, f"{batch_id:012d}")
 
     def read(self) -> DataFrame:
-        return self.store.read(self.table)
+        return self.log.current()
 
 
 def stream_source(spark: SparkSession, base_dir: str, table: str, max_files: int = 1) -> DataFrame:

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.sources.store import TableStore
+from vitrine.streaming.sinks import KeyedVersions
 
 VISIT_GAP = dt.timedelta(minutes=30)
 
@@ -46,36 +46,30 @@ class VisitSink:
     """``foreachBatch`` sink keeping the visits table up to date.
 
     The devices touched by a batch have their stored visits turned back into
-    runs and merged with the new connections; only those devices' rows are
-    replaced.  The batch id is the version written, so a replayed batch
-    rewrites its own version.
+    runs and merged with the new connections; only those devices' visits are
+    written, as a version named by the batch id (see ``KeyedVersions``), so a
+    replayed batch rewrites its own version.
     """
 
     KEYS = ["id", "empreendimento"]
 
     def __init__(self, spark: SparkSession, root: str, table: str = "wifi_visits"):
-        self.store = TableStore(spark, root)
-        self.table = table
+        self.log = KeyedVersions(spark, root, table, self.KEYS)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         version = f"{batch_id:012d}"
         new = connections(batch).select(*self.KEYS, F.col("started").alias("first"), F.col("started").alias("last"),
                                         F.lit(1).cast("long").alias("sessions"))
-        older = [v for v in self.store.versions(self.table) if v < version]
-        current = self.store.read(self.table, older[-1]) if older else None
         touched = new.select(*self.KEYS).distinct()
-        if current is not None:
-            stored = current.join(touched, self.KEYS, "left_semi").select(
-                *self.KEYS, F.col("visit_start").alias("first"),
-                (F.col("visit_end") - F.expr("INTERVAL 30 MINUTES")).alias("last"), "sessions")
-            merged = merge_segments(new.unionByName(stored))
-            result = current.join(touched, self.KEYS, "left_anti").unionByName(merged)
-        else:
-            result = merge_segments(new)
-        self.store.publish(self.table, result, version=version, keep_definition=False)
+        stored = self.log.current(before=version, only=touched)
+        if stored is not None:
+            runs = stored.select(*self.KEYS, F.col("visit_start").alias("first"),
+                                 (F.col("visit_end") - F.expr("INTERVAL 30 MINUTES")).alias("last"), "sessions")
+            new = new.unionByName(runs)
+        self.log.write(merge_segments(new), version)
 
     def read(self) -> DataFrame:
-        return self.store.read(self.table)
+        return self.log.current()
 
 
 def wifi_visits_batch(sessions: DataFrame) -> DataFrame:
