@@ -1,16 +1,18 @@
 """Registering customer records that arrive on a stream.
 
-Each micro-batch is added to the table of records seen so far, and the
-registry is extended from all records seen with the same rules as the batch
-job (fills, identifiability, deciding row).  Extension only hashes ids that
-are absent from the registry, so entries stay sticky across batches and
-restarts; the batch id versions both tables, so a replayed batch rewrites its
-own versions instead of adding entries twice.
+Each micro-batch is appended to the records seen so far, and the registry is
+extended with the same rules as the batch job (fills, identifiability,
+deciding row), applied to the batch and the earlier records that can affect
+it.  Extension only hashes ids that are absent from the registry, so entries
+stay sticky across batches and restarts; the batch id versions both tables,
+so a replayed batch rewrites its own versions instead of adding entries
+twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.plans import customers
 from vitrine.sources.store import TableStore
@@ -24,20 +26,37 @@ class RegistrationSink:
         self.store = TableStore(spark, root)
         self.initial = initial_registry.select("id", "userid")
 
-    def _before(self, table: str, version: str) -> DataFrame | None:
-        older = [v for v in self.store.versions(table) if v < version]
-        return self.store.read(table, older[-1]) if older else None
+    def _registry_before(self, version: str) -> DataFrame:
+        older = [v for v in self.store.versions(REGISTRY_TABLE) if v < version]
+        return self.store.read(REGISTRY_TABLE, older[-1]) if older else self.initial
+
+    def related_history(self, batch: DataFrame, version: str) -> DataFrame:
+        """Earlier records that can affect the batch's ids.
+
+        New ids can only be the batch's own (an earlier record without email
+        and CPF can never become identifiable); their CPF fill depends on the
+        records sharing their email+name key, and their deciding row on the
+        records of the same id.
+        """
+        seen = self.store.read_versions(SEEN_TABLE, before=version)
+        if seen is None:
+            return batch
+        ids = batch.select("id").distinct()
+        same_id = seen.join(ids, "id", "left_semi")
+        keys = (same_id.unionByName(batch).select(F.concat("email", "nome").alias("__m"))
+                .where(F.col("__m").isNotNull()).distinct())
+        same_key = seen.join(keys, F.concat(seen["email"], seen["nome"]) == keys["__m"], "left_semi")
+        return same_id.unionByName(same_key).distinct().unionByName(batch)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         version = f"{batch_id:012d}"
-        seen = self._before(SEEN_TABLE, version)
         rows = batch.select(*customers.CUSTOMER_COLUMNS)
-        all_seen = rows if seen is None else seen.unionByName(rows)
-        self.store.publish(SEEN_TABLE, all_seen, version=version, keep_definition=False)
-        registry = self._before(REGISTRY_TABLE, version)
-        registry = self.initial if registry is None else registry
-        extended = customers.assign_user_ids(self.store.read(SEEN_TABLE, version), registry)
-        self.store.publish(REGISTRY_TABLE, extended, version=version, keep_definition=False)
+        registry = self._registry_before(version)
+        extended = customers.assign_user_ids(self.related_history(rows, version), registry)
+        new_pairs = extended.join(registry.select("id"), "id", "left_anti")
+        self.store.publish(SEEN_TABLE, rows, version=version, keep_definition=False)
+        self.store.publish(REGISTRY_TABLE, registry.unionByName(new_pairs), version=version,
+                           keep_definition=False)
 
     def registry(self) -> DataFrame:
         return self.store.read(REGISTRY_TABLE) if self.store.exists(REGISTRY_TABLE) else self.initial
