@@ -123,3 +123,19 @@ def test_stream_registration_is_sticky(spark):
     assert all(got[k] == v for k, v in prior.items())
     batch = {r.id for r in jobs.assign_user_ids(spark, base).collect()}
     assert set(got) == batch
+
+
+def test_registration_from_related_history_equals_full_recompute(spark):
+    from vitrine.plans import customers
+    from vitrine.streaming.registration import RegistrationSink
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    clientes = spark.read.parquet(os.path.join(base, "stg_clientes.parquet")).select(*customers.CUSTOMER_COLUMNS)
+    initial = spark.read.parquet(os.path.join(base, "d_userid.parquet"))
+    first = clientes.where(F.pmod(F.xxhash64("id", "atualizado"), F.lit(2)) == 0)
+    second = clientes.subtract(first).unionByName(first.limit(5))
+    sink = RegistrationSink(spark, tempfile.mkdtemp(), initial)
+    sink(first, 0)
+    sink(second, 1)
+    after_first = customers.assign_user_ids(first, initial)
+    expected = customers.assign_user_ids(first.unionByName(second), after_first)
+    assert sorted(map(tuple, sink.registry().collect())) == sorted(map(tuple, expected.collect()))
