@@ -122,3 +122,16 @@ def test_registry_snapshot_rerun_adds_nothing(spark):
     assert len(TableStore(spark, root).versions("d_userid")) == 2
     prior = {r.id: r.userid for r in spark.read.parquet(os.path.join(base, "d_userid.parquet")).collect()}
     assert all(dict(first)[k] == v for k, v in prior.items())
+
+
+def test_uncommitted_version_stays_invisible(spark):
+    root = fresh_dir()
+    store = TableStore(spark, root)
+    first = spark.createDataFrame([(1, "a")], "k int, v string")
+    store.publish("t", first)
+    # a write that stopped before its commit marker: files exist, no marker
+    spark.createDataFrame([(2, "b")], "k int, v string").write.parquet(store.path_of("t", store.next_version("t")))
+    assert [tuple(r) for r in store.read("t").collect()] == [(1, "a")]
+    store.publish("t", spark.createDataFrame([(3, "c")], "k int, v string"))
+    assert [tuple(r) for r in store.read("t").collect()] == [(3, "c")]
+    assert len(store.versions("t")) == 2
