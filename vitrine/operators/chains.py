@@ -4,7 +4,7 @@ Each node points to at most one parent; following parents always ends.  The
 depth of a node is the number of steps to its root.  Every round replaces a
 node's pointer by its pointer's pointer and adds up the steps, so the number
 of rounds is logarithmic in the longest chain.  Each round is one join,
-checkpointed to keep the plan short.
+written as Parquet in the checkpoint folder to keep the plan short.
 """
 
 from __future__ import annotations

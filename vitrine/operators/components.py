@@ -5,7 +5,7 @@ as label; each round gives every key the smallest label of its records and
 every record the smallest label of its keys, then shortcuts labels through
 the label's own label.  Rounds repeat until no label changes.  All steps are
 grouped minimums (partially aggregated before their shuffle) and joins;
-each round is checkpointed.
+each round is written as Parquet in the checkpoint folder.
 """
 
 from __future__ import annotations

@@ -59,7 +59,7 @@ def fuzzy_best_match(interesses: DataFrame, cutoff: float = presets.BRAND_MATCH_
 def brand_merge_depth(interesses: DataFrame, cutoff: float = presets.BRAND_MATCH_CUTOFF) -> DataFrame:
     """Best match, merge depth and canonical spelling of every distinct cleaned name.
 
-    The name table and the link table are checkpointed once: every later step
+    The name table and the link table are written once (Parquet in the checkpoint folder): every later step
     (the pointer-jumping rounds, the final join) reads them instead of
     recomputing the similarity search.
     """
