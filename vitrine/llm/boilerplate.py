@@ -38,17 +38,17 @@ def is_blank(line: Column) -> Column:
 
 
 def frequent_lines(pages: DataFrame, site: str, text: str, max_ratio: float, min_pages: int = MIN_PAGES) -> DataFrame:
-    """``(line_site, frequent)``: per site the hashes of lines on more than ``max_ratio`` of its pages.
+    """``(__site, __frequent)``: per site the hashes of lines on more than ``max_ratio`` of its pages.
 
     The list is bounded by the site's average number of lines per page divided by ``max_ratio``.
     """
     totals = pages.groupBy(F.col(site).alias("t_site")).agg(F.count("*").alias("pages"))
     lines = F.array_distinct(F.transform(F.filter(F.split(text, "\n"), lambda x: ~is_blank(x)), line_hash))
-    counts = (pages.select(F.col(site).alias("line_site"), F.explode(lines).alias("line"))
-              .groupBy("line_site", "line").agg(F.count("*").alias("with_line")).where(F.col("with_line") >= min_pages))
-    return (counts.join(totals, F.col("line_site").eqNullSafe(F.col("t_site")))
+    counts = (pages.select(F.col(site).alias("__site"), F.explode(lines).alias("line"))
+              .groupBy("__site", "line").agg(F.count("*").alias("with_line")).where(F.col("with_line") >= min_pages))
+    return (counts.join(totals, F.col("__site").eqNullSafe(F.col("t_site")))
             .where(F.col("with_line") > F.lit(max_ratio) * F.col("pages"))
-            .groupBy("line_site").agg(F.collect_list("line").alias("frequent")))
+            .groupBy("__site").agg(F.collect_list("line").alias("__frequent")))
 
 
 def drop_boilerplate(pages: DataFrame, site: str, text: str, max_ratio: float,
@@ -60,10 +60,10 @@ def drop_boilerplate(pages: DataFrame, site: str, text: str, max_ratio: float,
     """
     found = frequent_lines(pages, site, text, max_ratio, min_pages)
     lines = F.split(text, "\n")
-    keep = F.filter(lines, lambda x: is_blank(x) | ~F.array_contains(F.col("frequent"), line_hash(x)))
-    joined = pages.join(found, F.col(site).eqNullSafe(F.col("line_site")), "left")
-    listed = F.col("frequent").isNotNull() & F.col(text).isNotNull()
+    keep = F.filter(lines, lambda x: is_blank(x) | ~F.array_contains(F.col("__frequent"), line_hash(x)))
+    joined = pages.join(found, F.col(site).eqNullSafe(F.col("__site")), "left")
+    listed = F.col("__frequent").isNotNull() & F.col(text).isNotNull()
     return (joined.withColumn("__kept", F.when(listed, keep))
             .withColumn("n_removed", F.when(listed, F.size(lines) - F.size("__kept")).otherwise(0))
             .withColumn(text, F.when(F.col("n_removed") > 0, F.array_join("__kept", "\n")).otherwise(F.col(text)))
-            .drop("__kept", "line_site", "frequent"))
+            .drop("__kept", "__site", "__frequent"))

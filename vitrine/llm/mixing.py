@@ -42,32 +42,59 @@ def source_targets(sizes: DataFrame, weights: list[float], max_repeats: int = MA
     return weighed.select("source", "source_size", F.least(F.col("weight") * F.lit(share), "most").alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: list[float], size: Column | None = None, id_column: str = "doc_id",
-                source_column: str = "source", max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """How often the mix takes each document.
+def mix_plan(rows: DataFrame, weights: list[float], max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """``rows(source, size, key)`` -> per source its size, target, whole copies and the key below which one is added.
 
-    Returns the id, ``size`` (words unless given), ``source_size``, ``target`` and ``copies`` (0 to
-    ``max_repeats``), one row per input row.  Documents without a source form a source of their own; empty
-    documents have size 0.  The outcome depends on ids, sizes and sources alone, so reruns agree; rows that
-    share an id are taken alike.  An empty table gives no rows.
+    The columns are ``__grp`` (see ``source_key``), ``source_size``, ``target``, ``__whole`` and ``__cut``.
     """
-    size = F.size(words(F.col("text"))) if size is None else size
-    rows = materialize(docs.select(
-        F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"), size.cast("long").alias("size"),
-        F.shiftrightunsigned(F.xxhash64(F.lit("mix"), F.col(id_column)), 64 - KEY_BITS).alias("key")), "mix-rows")
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    plan = materialize(targets.withColumn("whole", whole.cast("int")).withColumn(
-        "rest", F.col("target") - F.col("whole") * F.col("source_size")).withColumn(
-        "grp", source_key(F.col("source"))), "mix-plan")
-    cuts = weighted_cuts(rows.select(source_key(F.col("source")).alias("grp"), "key", "size"),
-                         plan.where("rest > 0").select(
-                             "grp", F.col("rest").alias("budget"), F.lit(0.0).alias("slack"), F.lit(0).alias("low"),
-                             F.lit(2 ** KEY_BITS - 1).alias("high")))
-    chosen = plan.drop("source").join(cuts, "grp", "left")
-    return rows.withColumn("grp", source_key(F.col("source"))).join(chosen, "grp").select(
-        "doc_id", "size", "source_size", "target",
-        (F.col("whole") + F.coalesce(F.col("key") < F.col("cut"), F.lit(False)).cast("int")).alias("copies"))
+    plan = materialize(targets.select(source_key(F.col("source")).alias("__grp"), "source_size", "target",
+                                      whole.cast("int").alias("__whole")), "mix-plan")
+    rest = plan.select(F.col("__grp").alias("grp"), (F.col("target") - F.col("__whole") * F.col("source_size")).alias("budget"),
+                       F.lit(0.0).alias("slack"), F.lit(0).alias("low"), F.lit(2 ** KEY_BITS - 1).alias("high"))
+    cuts = weighted_cuts(rows.select(source_key(F.col("source")).alias("grp"), "key", "size"), rest.where("budget > 0"))
+    return materialize(plan.join(cuts, F.col("__grp") == F.col("grp"), "left").drop("grp").withColumnRenamed("cut", "__cut"),
+                       "mix-cuts")
+
+
+def hash_key(id_column: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit("mix"), F.col(id_column)), 64 - KEY_BITS)
+
+
+def copies(key: Column) -> Column:
+    """How often a document with this hash key is taken, given its source's plan."""
+    return F.col("__whole") + F.coalesce(key < F.col("__cut"), F.lit(False)).cast("int")
+
+
+def sized_rows(docs: DataFrame, id_column: str, source_column: str, text_column: str) -> DataFrame:
+    return materialize(docs.select(
+        F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
+        F.size(words(F.col(text_column))).cast("long").alias("size"), hash_key(id_column).alias("key")), "mix-rows")
+
+
+def mix_sources(docs: DataFrame, weights: list[float], id_column: str = "doc_id", source_column: str = "source",
+                text_column: str = "text", max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """How often the mix takes each document.
+
+    Returns the id, ``size`` in words, ``source_size``, ``target`` and ``copies`` (0 to ``max_repeats``), one row per
+    input row.  Documents without a source form a source of their own; null and empty texts have size 0.  The
+    outcome depends on ids, texts and sources alone, so reruns agree; rows of a source that share an id are taken
+    alike.  An empty table gives no rows.
+    """
+    rows = sized_rows(docs, id_column, source_column, text_column)
+    plan = mix_plan(rows, weights, max_repeats)
+    return rows.join(plan, source_key(F.col("source")) == F.col("__grp")).select(
+        "doc_id", "size", "source_size", "target", copies(F.col("key")).alias("copies"))
+
+
+def repeat_documents(docs: DataFrame, weights: list[float], id_column: str = "doc_id", source_column: str = "source",
+                     text_column: str = "text", max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """The mixed table itself: each row of ``docs`` as often as the mix takes it, with the same columns."""
+    plan = mix_plan(sized_rows(docs, id_column, source_column, text_column), weights, max_repeats).select(
+        "__grp", "__whole", "__cut")
+    taken = docs.join(plan, source_key(F.col(source_column)) == F.col("__grp")).withColumn("__copies", copies(hash_key(id_column)))
+    return taken.where("__copies > 0").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(docs.columns)
 
 
 def source_key(source: Column) -> Column:

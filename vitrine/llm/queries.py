@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import boilerplate, mixing, packing, quality_model, quality_rules, sharding, simhash, vector_search
+from vitrine.llm import (boilerplate, factors, mixing, packing, quality_model, quality_rules, sharding, simhash,
+                         substrings, vector_search)
 from vitrine.session import share_package_with_workers
 
 SHARDS = 40
@@ -19,6 +20,7 @@ SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 SEQUENCE_TOKENS = 2048
 SITE_LINE_RATIO = 0.3
 NEIGHBOURS = 10
+REPEATED_BYTES, REPEATED_WORDS = 200, 35
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,6 +44,19 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that start anywhere else as well."""
+    left = substrings.remove_repeated_bytes(table(spark, folder, "documents"), REPEATED_BYTES)
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without sequences of 35 words that start anywhere else as well."""
+    left = factors.remove_repeated_words(table(spark, folder, "documents"), REPEATED_WORDS)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicate_groups(table(spark, folder, "documents"), NEAR_SHINGLE, NEAR_BITS)

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.common import number_within
-from vitrine.llm.cuts import weighted_cuts
 from vitrine.session import materialize
 
 ROW_BYTES = 16
@@ -22,6 +21,7 @@ ROW_BYTES = 16
 SLACK = 0.002
 # Bits of a cut key: the coordinate, then the text, then the document, so ties still divide.
 COORDINATE_BITS, TEXT_BITS, ID_BITS = 24, 24, 14
+HISTOGRAM_BITS = 10
 
 
 @dataclass
@@ -34,12 +34,11 @@ class Region:
     low: "Region | None" = None
     high: "Region | None" = None
 
-    def column(self, value) -> Column:
-        """``value(leaf)`` of the region that a row falls into."""
+    def sql(self, value) -> str:
+        """``value(leaf)``, an SQL expression, of the region that a row falls into."""
         if self.low is None:
-            return F.lit(value(self))
-        return F.when(F.col(f"key{self.axis}") < F.lit(self.cut), self.low.column(value)).otherwise(
-            self.high.column(value))
+            return value(self)
+        return f"if(key{self.axis} < {self.cut}L, {self.low.sql(value)}, {self.high.sql(value)})"
 
 
 def text_number(column: Column) -> Column:
@@ -79,32 +78,75 @@ def shard_documents(docs: DataFrame, shards: int, dimensions: list[Column], id_c
         split_level(keyed, root, level, len(names), spans["bytes"] / shards)
         level = [side for r in level for side in (r.low, r.high) if side]
     placed = materialize(keyed.select("doc_id", "size", "text_crc32",
-                                      root.column(lambda leaf: leaf.first).cast("int").alias("shard")), "shard-placed")
+                                      F.expr(root.sql(lambda leaf: str(leaf.first))).alias("shard")), "shard-placed")
     return number_within(placed, "shard", "doc_id", -(-spans["n"] // shards), "slot")
 
 
 def split_level(keyed: DataFrame, root: Region, level: list[Region], axes: int, shard_bytes: float) -> None:
     """Cut every region of one tree level along its widest dimension."""
-    region = root.column(lambda leaf: leaf.first)
+    region = F.expr(root.sql(lambda leaf: str(leaf.first)))
     found = keyed.groupBy(region.alias("grp")).agg(F.sum("size").alias("bytes"), *[
         f(f"key{i}").alias(f"{end}{i}") for i in range(axes) for end, f in (("low", F.min), ("high", F.max))])
     stats = {r["grp"]: r for r in found.collect()}  # one row per region, at most one per shard
-    budgets, axis = [], {}
+    searches = []
     for r in level:
-        if r.first in stats:
-            s = stats[r.first]
-            axis[r.first] = max(range(axes), key=lambda i: s[f"high{i}"] - s[f"low{i}"])
-            budgets.append((r.first, float(s["bytes"]) * (r.shards // 2) / r.shards, SLACK * shard_bytes,
-                            s[f"low{axis[r.first]}"], s[f"high{axis[r.first]}"]))
-    if not budgets:
-        return
-    along = F.coalesce(*[F.when(region.isin([g for g in axis if axis[g] == i]), F.col(f"key{i}"))
-                         for i in range(axes) if i in axis.values()])
-    rows = keyed.select(region.alias("grp"), along.alias("key"), "size").where(F.col("key").isNotNull())
-    wanted = keyed.sparkSession.createDataFrame(budgets, "grp int, budget double, slack double, low long, high long")
-    cuts = {r["grp"]: r["cut"] for r in weighted_cuts(rows, wanted).collect()}
-    for r in level:
-        if r.first in cuts:
-            half = r.shards // 2
-            r.axis, r.cut = axis[r.first], cuts[r.first]
-            r.low, r.high = Region(r.first, half), Region(r.first + half, r.shards - half)
+        if s := stats.get(r.first):
+            r.axis = max(range(axes), key=lambda i: s[f"high{i}"] - s[f"low{i}"])
+            searches.append(Search(r, s[f"low{r.axis}"], s[f"high{r.axis}"], float(s["bytes"]) * (r.shards // 2) / r.shards))
+    left = searches
+    while left:
+        sums = histogram(keyed, root, left)
+        left = [s for s in left if not s.narrow(sums[s.region.first], SLACK * shard_bytes)]
+    for s in searches:
+        half = s.region.shards // 2
+        s.region.low = Region(s.region.first, half)
+        s.region.high = Region(s.region.first + half, s.region.shards - half)
+
+
+@dataclass
+class Search:
+    """Where a region's weighted cut lies: between the keys ``low`` and ``high``."""
+    region: Region
+    low: int
+    high: int
+    budget: float  # bytes still to be found from ``low`` on
+
+    @property
+    def skip(self) -> int:
+        """Low bits of a key that one histogram does not tell apart."""
+        return max(0, (self.high - self.low).bit_length() - HISTOGRAM_BITS)
+
+    def narrow(self, buckets: list, slack: float) -> bool:
+        """Go on to the bucket where the budget ends; true, with the cut set, once that cannot be divided further."""
+        for b in sorted(buckets, key=lambda b: b["digit"]):
+            if b["bytes"] > self.budget or b["high"] == self.high:
+                self.low, self.high = b["low"], b["high"]
+                if b["bytes"] > slack and b["n"] > 1 and self.low < self.high:
+                    return False
+                self.region.cut = self.high + 1 if b["bytes"] - self.budget < self.budget else self.low
+                return True
+            self.budget -= b["bytes"]
+        raise ValueError("a region without rows cannot be cut")
+
+
+def histogram(keyed: DataFrame, root: Region, searches: list[Search]) -> dict[int, list]:
+    """Bytes by bucket of the key for every search; at most 2,048 buckets each, so few rows reach the driver."""
+    by_region = {s.region.first: s for s in searches}
+
+    def wanted(value) -> Column:
+        def inside(leaf: Region) -> str:
+            if leaf.first not in by_region:
+                return "null"
+            s = by_region[leaf.first]
+            return f"if(key{s.region.axis} between {s.low} and {s.high}, {value(s, f'key{s.region.axis}')}, null)"
+        return F.expr(root.sql(inside))
+
+    sums = (keyed.select(wanted(lambda s, at: str(s.region.first)).alias("grp"),
+                         wanted(lambda s, at: f"shiftright({at} - {s.low}, {s.skip})").alias("digit"),
+                         wanted(lambda s, at: at).alias("key"), "size")
+            .where("grp is not null").groupBy("grp", "digit").agg(
+                F.sum("size").alias("bytes"), F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")))
+    out: dict[int, list] = {}
+    for row in sums.collect():
+        out.setdefault(row["grp"], []).append(row)
+    return out

@@ -17,7 +17,7 @@ from vitrine.session import materialize
 PROJECTIONS = 48
 # Share of the windows a vector must lie in, and the share of a block that is verified before a query stops.
 THRESHOLD = 0.6
-VERIFIED = 0.2
+VERIFIED = 0.35
 BLOCK_VECTORS, BLOCK_QUERIES = 8192, 1024
 SEED = 11
 
