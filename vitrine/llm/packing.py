@@ -33,8 +33,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, id_column: str
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from vitrine.llm.tokens import WordTokens
-        vocabulary = WordTokens(shared.value)
+        from vitrine.llm.tokens import word_tokens
+        vocabulary = word_tokens(shared.value)
         for batch in batches:
             out: list[tuple] = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
