@@ -53,17 +53,19 @@ def frequent_lines(pages: DataFrame, site: str, text: str, max_ratio: float, min
 
 def drop_boilerplate(pages: DataFrame, site: str, text: str, max_ratio: float,
                      min_pages: int = MIN_PAGES) -> DataFrame:
-    """The same rows with frequent lines taken out of ``text``, and ``n_removed``, their number.
+    """The same rows with frequent lines taken out of ``text``, and ``n_removed``, their number (an input column of that name is replaced).
 
     Lines are compared without white space at their ends and blank lines always stay.  Pages without a site form
     one site.  A null text stays null; a text may end up empty, but no row is dropped.
     """
     found = frequent_lines(pages, site, text, max_ratio, min_pages)
-    lines = F.split(text, "\n")
+    lines = F.split("text", "\n")
     keep = F.filter(lines, lambda x: is_blank(x) | ~F.array_contains(F.col("__frequent"), line_hash(x)))
-    joined = pages.join(found, F.col(site).eqNullSafe(F.col("__site")), "left")
-    listed = F.col("__frequent").isNotNull() & F.col(text).isNotNull()
-    return (joined.withColumn("__kept", F.when(listed, keep))
-            .withColumn("n_removed", F.when(listed, F.size(lines) - F.size("__kept")).otherwise(0))
-            .withColumn(text, F.when(F.col("n_removed") > 0, F.array_join("__kept", "\n")).otherwise(F.col(text)))
-            .drop("__kept", "__site", "__frequent"))
+    listed = F.col("__frequent").isNotNull() & F.col("text").isNotNull()
+    rows = pages.select(F.struct("*").alias("page"), F.col(site).alias("site"), F.col(text).alias("text"))
+    cleaned = (rows.join(found, F.col("site").eqNullSafe(F.col("__site")), "left")
+               .withColumn("kept", F.when(listed, keep))
+               .withColumn("n_removed", F.when(listed, F.size(lines) - F.size("kept")).otherwise(0))
+               .withColumn("text", F.when(F.col("n_removed") > 0, F.array_join("kept", "\n")).otherwise(F.col("text"))))
+    columns = [F.col("text").alias(c) if c == text else F.col("page")[c].alias(c) for c in pages.columns if c != "n_removed"]
+    return cleaned.select(*columns, "n_removed")

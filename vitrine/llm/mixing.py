@@ -93,8 +93,9 @@ def repeat_documents(docs: DataFrame, weights: list[float], id_column: str = "do
     """The mixed table itself: each row of ``docs`` as often as the mix takes it, with the same columns."""
     plan = mix_plan(sized_rows(docs, id_column, source_column, text_column), weights, max_repeats).select(
         "__grp", "__whole", "__cut")
-    taken = docs.join(plan, source_key(F.col(source_column)) == F.col("__grp")).withColumn("__copies", copies(hash_key(id_column)))
-    return taken.where("__copies > 0").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"), source_key(F.col(source_column)).alias("grp"), hash_key(id_column).alias("key"))
+    taken = rows.join(plan, F.col("grp") == F.col("__grp")).withColumn("copies", copies(F.col("key"))).where("copies > 0")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def source_key(source: Column) -> Column:

@@ -107,8 +107,8 @@ def fit(docs: DataFrame, labels: DataFrame, label_column: str, documents: int =
     """
     chosen = (labels.where(F.col(label_column).isin(0, 1)).select(F.col(id_column).alias("__id"), F.col(label_column).alias("__y"))
               .orderBy(F.xxhash64("__id"), "__id").limit(documents))
-    rows = docs.join(F.broadcast(chosen), F.col(id_column) == F.col("__id")).select(
-        "__id", F.col(text_column).cast("binary").alias("t"), "__y").orderBy("__id", "t").limit(documents).toArrow()
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("t")).join(
+        F.broadcast(chosen), F.col("id") == F.col("__id")).select("__id", "t", "__y").orderBy("__id", "t").limit(documents).toArrow()
     return train(rows.column("t").to_pylist(), rows.column("__y").to_pylist())
 
 
