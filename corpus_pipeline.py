@@ -46,7 +46,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     ids = dropped.select(F.col("doc_id").alias("__dropped")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("__dropped")), "left_anti")
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["__dropped"]), "left_anti")
 
 
 STAGES = [
