@@ -307,17 +307,14 @@ def test_similar_names_against_all_pairs(spark, sf001):
         assert r.jaccard == len(ga & gb) / len(ga | gb)
 
 
-def test_rekey_splits_hot_ids_without_changing_rows(spark):
-    from vitrine.operators.joins import hot_keys
+def test_rekey_keeps_every_row_of_a_hot_id(spark):
     from vitrine.operators.rekey import attach_user_id, rekey
     rows = [("CRM-0", i) for i in range(3000)] + [(f"APP-{i % 50}", i) for i in range(500)] + [(None, 1)]
     df = spark.createDataFrame(rows, "id string, n int")
     registry = spark.createDataFrame([("CRM-0", "u0")] + [(f"APP-{i}", f"u{i + 1}") for i in range(40)],
                                      "id string, userid string")
-    assert hot_keys(df, "id", fraction=0.5, min_sampled_rows=500) == ["CRM-0"]
-    for hot in (["CRM-0"], []):
-        got = sorted(map(tuple, rekey(df, registry, hot=hot).collect()))
-        want = sorted((n, "u0" if i == "CRM-0" else f"u{int(i[4:]) + 1}") for i, n in rows
-                      if i is not None and (i == "CRM-0" or int(i[4:]) < 40))
-        assert got == want
-        assert attach_user_id(df, registry, hot=hot).count() == len(rows)
+    got = sorted(map(tuple, rekey(df, registry).collect()))
+    want = sorted((n, "u0" if i == "CRM-0" else f"u{int(i[4:]) + 1}") for i, n in rows
+                  if i is not None and (i == "CRM-0" or int(i[4:]) < 40))
+    assert got == want
+    assert attach_user_id(df, registry).count() == len(rows)

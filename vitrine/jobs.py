@@ -339,11 +339,12 @@ def _destination(spark: SparkSession, label: str, destination: str | None) -> st
     return destination or run_folder(spark, label)
 
 
-def refresh_mart(spark: SparkSession, base_dir: str, destination: str | None = None) -> DataFrame:
-    """Full refresh into ``destination``; one row per published table."""
+def refresh_mart(spark: SparkSession, base_dir: str, destination: str | None = None,
+                 as_of: dt.date = AGE_AS_OF) -> DataFrame:
+    """Full refresh into ``destination``, with ages at ``as_of``; one row per published table."""
     from vitrine.plans import mart
     root = _destination(spark, "mart", destination)
-    names = mart.refresh(spark, _inputs(spark, base_dir), root, AGE_AS_OF)
+    names = mart.refresh(spark, _inputs(spark, base_dir), root, as_of)
     return spark.createDataFrame([(n,) for n in names], "table_name string")
 
 
@@ -365,14 +366,19 @@ class StopAfter:
 
 def restart_refresh(spark: SparkSession, base_dir: str, destination: str | None = None,
                     stop_after: int = 3) -> DataFrame:
-    """Stop a refresh after ``stop_after`` writes, resume it, and report the published row counts."""
+    """Resume a stopped refresh in ``destination`` and report the published row counts.
+
+    Without a destination there is nothing to resume, so a refresh into a new mart is first stopped after
+    ``stop_after`` writes.
+    """
     from vitrine.plans import mart
     root = _destination(spark, "mart", destination)
     inputs = _inputs(spark, base_dir)
-    try:
-        mart.refresh(spark, inputs, root, AGE_AS_OF, on_published=StopAfter(stop_after))
-    except InterruptedError:
-        pass
+    if destination is None:
+        try:
+            mart.refresh(spark, inputs, root, AGE_AS_OF, on_published=StopAfter(stop_after))
+        except InterruptedError:
+            pass
     mart.refresh(spark, inputs, root, AGE_AS_OF)
     return mart.published_counts(spark, root)
 

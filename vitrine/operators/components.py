@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from vitrine.session import ensure_checkpoint_dir, materialize
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(node)``, ``edges(node, key)`` -> ``(node, component)``, component = smallest node."""
     ensure_checkpoint_dir(nodes.sparkSession)
     edges = materialize(edges.select("node", "key").distinct(), "component-edges")
     labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")), "component-labels")
-    for _ in range(max_rounds):
+    while True:
         key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("kl"))
         via_keys = edges.join(key_label, "key").groupBy("node").agg(F.min("kl").alias("cand"))
         proposed = labels.join(via_keys, "node", "left").select(
@@ -34,4 +34,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = shortcut
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError("connected components did not converge")

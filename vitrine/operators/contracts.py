@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.joins import broadcast_if_small
 
 CONTRACT_COLUMNS = ["rede", "categoria", "ramo"]
 
@@ -13,12 +12,10 @@ CONTRACT_COLUMNS = ["rede", "categoria", "ramo"]
 def enrich_contracts(facts: DataFrame, contracts: DataFrame) -> DataFrame:
     """Left join on venue and contract, where a null key matches a null key.
 
-    A purchase matching several contract rows appears once per match.  The
-    contract table is broadcast only after its size is checked.
+    A purchase matching several contract rows appears once per match.
     """
     c = contracts.select(F.col("ue").alias("__ue"), F.col("contrato").alias("__contrato"),
                          *CONTRACT_COLUMNS)
-    c = broadcast_if_small(c)
     cond = (F.col("empreendimento").eqNullSafe(F.col("__ue"))
             & F.col("contrato").eqNullSafe(F.col("__contrato")))
     return facts.join(c, cond, "left").drop("__ue", "__contrato")

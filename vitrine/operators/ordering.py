@@ -21,9 +21,3 @@ def sort_exprs(order, reverse: bool = False):
         else:
             out.append(col.desc_nulls_first() if ascending else col.asc_nulls_first())
     return out
-
-
-def with_tiebreak(order, columns):
-    """Append every column not yet named, ascending, so the order is total."""
-    named = {name for name, _ in order}
-    return list(order) + [(c, True) for c in columns if c not in named]

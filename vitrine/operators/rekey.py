@@ -1,11 +1,9 @@
 """Re-keying source records through the identity registry.
 
 The registry has one row per source id and grows with the data, so it is
-never force-broadcast as a whole.  A source id can still hold a large share
-of the fact rows (a counter customer, say); such ids are found from a sample
-and their rows are joined against a broadcast of just their registry entries,
-while all other rows take the ordinary shuffle join.  Adaptive execution
-additionally splits any shuffle partition that stays skewed.
+never broadcast by a hint.  A source id can hold a large share of the fact rows
+(a counter customer, say); adaptive execution splits the shuffle partition it
+falls into.
 """
 
 from __future__ import annotations
@@ -13,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.joins import lookup_join
-
 
 def _registry(registry: DataFrame) -> DataFrame:
     return registry.select(F.col("id").alias("__rid"), F.col("userid").alias("__userid"))
@@ -24,16 +20,16 @@ def _key(key: Column | str) -> Column:
     return F.col(key) if isinstance(key, str) else key
 
 
-def attach_user_id(df: DataFrame, registry: DataFrame, key: Column | str = "id", hot: list | None = None) -> DataFrame:
+def attach_user_id(df: DataFrame, registry: DataFrame, key: Column | str = "id") -> DataFrame:
     """Every row with its registry userid appended, null when unregistered."""
-    out = lookup_join(df, _registry(registry), _key(key), "__rid", "left", hot)
+    out = df.join(_registry(registry), _key(key) == F.col("__rid"), "left")
     return out.drop("__rid").withColumnRenamed("__userid", "userid")
 
 
 def rekey(df: DataFrame, registry: DataFrame, key: Column | str = "id",
-          drop: tuple[str, ...] = ("id",), hot: list | None = None) -> DataFrame:
+          drop: tuple[str, ...] = ("id",)) -> DataFrame:
     """Replace the source id by its userid (last column); unmatched rows are dropped."""
-    out = lookup_join(df, _registry(registry), _key(key), "__rid", "inner", hot).drop("__rid", *drop)
+    out = df.join(_registry(registry), _key(key) == F.col("__rid")).drop("__rid", *drop)
     return out.withColumnRenamed("__userid", "userid")
 
 

@@ -48,13 +48,6 @@ def _ratio_at_least(first: pd.Series, second: pd.Series, cutoff: pd.Series) -> p
 ratio_at_least = F.pandas_udf(_ratio_at_least, DoubleType())
 
 
-@F.pandas_udf(DoubleType())
-def ratcliff_ratio(first: pd.Series, second: pd.Series) -> pd.Series:
-    """``2M/T`` with ``first`` as the first sequence, no junk heuristics."""
-    return pd.Series([SequenceMatcher(None, a, b, autojunk=False).ratio()
-                      for a, b in zip(first, second)], dtype="float64")
-
-
 def _bounds(cutoff: float):
     """Integer forms of the length filter and the edit budget for a cutoff."""
     c = Fraction(cutoff).limit_denominator(10_000)
@@ -104,8 +97,10 @@ def ratio_candidates(names: DataFrame, column: str = "name", cutoff: float = 0.8
     probe = probe.select("r", "l", "i", F.col("r").substr(F.col("p") + 1, F.col("seg_len")).alias("key"))
 
     pairs = idx.join(probe, ["l", "i", "key"]).where(F.col("s") != F.col("r"))
+    # The edit distance never exceeds the insert/delete distance, so this drops no qualifying pair.
+    near = F.levenshtein("a", "b") <= _int_floor(F.length("a") + F.length("b"), budget)
     return (pairs.select(F.least("s", "r").alias("a"), F.greatest("s", "r").alias("b"))
-            .distinct())
+            .distinct().where(near))
 
 
 def _segments(df: DataFrame, length_col: str) -> DataFrame:

@@ -19,8 +19,3 @@ def keep_first(df: DataFrame, keys: list[str], order) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(*sort_exprs(order))
     return (df.withColumn("__rank", F.row_number().over(w))
               .where(F.col("__rank") == 1).drop("__rank"))
-
-
-def keep_first_whole_rows(df: DataFrame) -> DataFrame:
-    """Remove rows that are equal in every column."""
-    return df.distinct()

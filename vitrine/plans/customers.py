@@ -23,7 +23,6 @@ from vitrine.functions.gender import first_name, lexicon_gender, override_gender
 from vitrine.functions.identity import hash_user_id, identity_key, match_key
 from vitrine.functions.phone import normalize_phone
 from vitrine.operators.fill import group_fill
-from vitrine.operators.joins import broadcast_if_small
 from vitrine.operators.registry import extend_registry, new_registry_pairs
 from vitrine.operators.rekey import attach_user_id
 from vitrine.operators.survivors import keep_first
@@ -118,8 +117,7 @@ def resolve_gender(df: DataFrame, lexicon: DataFrame, override_declared: bool =
     ``override_declared=False`` a declared MASCULINO/FEMININO is kept even when
     the name is on a list.
     """
-    lex = broadcast_if_small(lexicon.select(F.col("first_name").alias("__first_name"),
-                                            lexicon_gender(F.col("gender")).alias("__lex_gender")))
+    lex = lexicon.select(F.col("first_name").alias("__first_name"), lexicon_gender(F.col("gender")).alias("__lex_gender"))
     joined = df.join(lex, first_name(F.col("nome")) == F.col("__first_name"), "left")
     declared_or_guess = F.when(F.col("genero").isNull(), F.col("__lex_gender")).otherwise(F.col("genero"))
     if override_declared:

@@ -14,7 +14,6 @@ from vitrine.functions.dates import timestamp_literal
 from vitrine.functions.bands import value_band, value_band_order
 from vitrine.functions.identity import namespace_id
 from vitrine.operators.contracts import enrich_contracts
-from vitrine.operators.joins import lookup_join
 from vitrine.operators.rekey import rekey
 from vitrine.operators.survivors import keep_first
 
@@ -99,12 +98,12 @@ def first_signup_date(cadastros: DataFrame, registry: DataFrame) -> DataFrame:
     """Sign-ups whose time is replaced by the user's earliest one, as fixed-format text.
 
     The earliest time is a grouped minimum (partially aggregated before the
-    shuffle) joined back with hot users split off, so a user with very many
-    sign-ups is never one task.
+    shuffle) joined back; adaptive execution splits the partition of a user with very
+    many sign-ups.
     """
     signups = signup_fact(cadastros, registry)
     first = signups.groupBy(F.col("userid").alias("__uid")).agg(F.min("cadastro").alias("__first"))
-    joined = lookup_join(signups, first, "userid", "__uid", "left").drop("__uid")
+    joined = signups.join(first, F.col("userid") == F.col("__uid"), "left").drop("__uid")
     text = F.date_format(F.col("__first"), "yyyy-MM-dd HH:mm:ss")
     cols = [text.alias("cadastro") if c == "cadastro" else F.col(c) for c in signups.columns]
     return joined.select(*cols)

@@ -1,22 +1,23 @@
 """Publishing the mart: full refresh, restart, test-mode sampling, merges and quality checks.
 
 A refresh is a numbered run.  It first extends the identity registry and
-saves it as version ``run`` of ``d_userid``; every fact is then re-keyed
+saves it as a new version of ``d_userid``; every fact is then re-keyed
 through that saved snapshot (read back, so the plan that reads the registry
 never overwrites it).  Each of the six other tables is replaced by a full
-reload committed as version ``run``.  Commits are atomic (see
+reload.  Commits are atomic (see
 ``vitrine.sources.store``), so a reader sees either the old or the new
 contents of a table, never a mix.
 
-A run that stopped part-way is resumed under the same number: tables already
-committed by it are kept, the registry it saved is reused (ids it assigned
-keep their userid), and the rest is rebuilt.  Rerunning on unchanged inputs
-publishes the same contents.
+Each run keeps a manifest of the version it wrote of every table.  A run that
+stopped part-way is resumed when it was the last one and its inputs are unchanged:
+tables in its manifest are kept and the rest is rebuilt.  With other inputs a new
+run starts from the registry saved last, so ids already assigned keep their userid.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -39,7 +40,7 @@ MART_TABLES = ["d_userid", "d_clientes", "f_transacoes", "d_interesses", "f_cada
 
 
 class RunLog:
-    """Run numbers with start and completion markers, kept beside the mart."""
+    """Run numbers with their inputs, manifests and completion markers, kept beside the mart."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -48,21 +49,39 @@ class RunLog:
     def _names(self, kind: str) -> list[str]:
         return fs.list_names(self.spark, f"{self.root}/{kind}")
 
-    def unfinished(self) -> str | None:
-        done = set(self._names("done"))
-        open_runs = [r for r in self._names("started") if r not in done]
-        return max(open_runs) if open_runs else None
-
-    def start(self) -> str:
-        existing = self._names("started")
-        run = f"{(int(max(existing)) + 1 if existing else 1):012d}"
-        fs.touch(self.spark, f"{self.root}/started/{run}")
+    def resume_or_start(self, inputs: str) -> str:
+        """The last run if it is unfinished and had the same inputs, else a new one."""
+        started = sorted(self._names("started"))
+        last, _, had = started[-1].partition("-") if started else ("0", "", "")
+        if had == inputs and last not in self._names("done"):
+            return last
+        run = f"{int(last) + 1:012d}"
+        fs.touch(self.spark, f"{self.root}/started/{run}-{inputs}")
         return run
 
+    def written(self, run: str) -> dict[str, str]:
+        """Table -> version, as far as the run has published."""
+        return dict(name.split("=") for name in self._names(f"written/{run}"))
+
+    def wrote(self, run: str, table: str, version: str) -> None:
+        fs.touch(self.spark, f"{self.root}/written/{run}/{table}={version}")
+
     def finish(self, run: str) -> None:
         fs.touch(self.spark, f"{self.root}/done/{run}")
 
 
+def inputs_state(inputs: dict[str, DataFrame], as_of: dt.date) -> str:
+    """A short name for the inputs' contents: how they are read and their files' state, or a sum of row hashes."""
+    parts = [str(as_of)]
+    for name, df in sorted(inputs.items()):
+        files = df.inputFiles()
+        parts += [name, str(df.semanticHash()), *(fs.file_state(df.sparkSession, f) for f in sorted(files))]
+        if not files:
+            row = F.xxhash64(*df.columns).cast("decimal(38,0)")
+            parts.append(str(df.agg(F.count("*"), F.sum(row)).first()))
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
+
+
 def previous_registry(store: TableStore, seed: DataFrame | None) -> DataFrame:
     """The current registry snapshot, else the imported seed; only a missing registry is empty."""
     if store.exists(REGISTRY_TABLE):
@@ -99,7 +118,8 @@ def refresh(spark: SparkSession, inputs: dict[str, DataFrame], mart_root: str, a
     """
     store = TableStore(spark, mart_root)
     log = RunLog(spark, mart_root)
-    run = log.unfinished() or log.start()
+    run = log.resume_or_start(inputs_state(inputs, as_of))
+    written = log.written(run)
     cache: dict[str, DataFrame] = {}
 
     def filled() -> DataFrame:
@@ -107,24 +127,22 @@ def refresh(spark: SparkSession, inputs: dict[str, DataFrame], mart_root: str, a
             cache["filled"] = materialize(customers.cpf_filled_records(inputs["stg_clientes"]), "clientes-cpf")
         return cache["filled"]
 
-    if run not in store.versions(REGISTRY_TABLE):
+    def publish(name: str, df: DataFrame, keep_definition: bool = True) -> None:
+        written[name] = store.publish(name, df, keep_definition=keep_definition)
+        log.wrote(run, name, written[name])
+        if on_published:
+            on_published(name)
+
+    if REGISTRY_TABLE not in written:
         before = previous_registry(store, inputs.get("d_userid"))
         extended = customers.assign_user_ids(inputs["stg_clientes"], before, filled())
         new_pairs = extended.join(before.select("id"), "id", "left_anti")
-        store.publish(REGISTRY_TABLE, upsert(before, new_pairs, ["id"]), version=run, keep_definition=False)
-        if on_published:
-            on_published(REGISTRY_TABLE)
-    registry = store.read(REGISTRY_TABLE, run)
+        publish(REGISTRY_TABLE, upsert(before, new_pairs, ["id"]), keep_definition=False)
+    registry = store.read(REGISTRY_TABLE, written[REGISTRY_TABLE])
     pending = {name: build for name, build in build_tables(inputs, registry, as_of, filled).items()
-               if run not in store.versions(name)}
-
-    def publish(name: str) -> None:
-        store.publish(name, pending[name](), version=run)
-        if on_published:
-            on_published(name)
-
+               if name not in written}
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        for future in [pool.submit(publish, name) for name in pending]:
+        for future in [pool.submit(lambda n: publish(n, pending[n]()), name) for name in pending]:
             future.result()
     log.finish(run)
     return MART_TABLES
@@ -139,12 +157,14 @@ def published_counts(spark: SparkSession, mart_root: str) -> DataFrame:
 def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
     """``min(n, rows)`` rows drawn uniformly without replacement, repeatable for a seed.
 
-    Each row gets a seeded hash of its content and position; the ``n``
-    smallest keys are kept with a top-k that never holds more than ``n``
-    rows per task.
+    Equal rows are counted and numbered, so a row's seeded hash depends on the
+    table's contents alone, however its files are split; the ``n`` smallest
+    hashes are kept with a top-k that never holds more than ``n`` rows per task.
     """
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns], F.monotonically_increasing_id())
-    return df.withColumn("__k", key).orderBy("__k").limit(n).drop("__k")
+    numbered = df.groupBy(*df.columns).agg(F.count("*").alias("__n")).withColumn(
+        "__i", F.explode(F.sequence(F.lit(1), F.col("__n"))))
+    key = F.xxhash64(F.lit(seed), *df.columns, "__i")
+    return numbered.withColumn("__k", key).orderBy("__k", *df.columns).limit(n).select(*df.columns)
 
 
 def sampled_inputs(inputs: dict[str, DataFrame], n: int, seed: int) -> tuple[dict[str, DataFrame], list[tuple]]:

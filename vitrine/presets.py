@@ -98,8 +98,37 @@ BR_AREA_CODES = [
 ]
 BR_MOBILE_PATTERN = r"9[0-9]{8}"
 BR_FIXED_PATTERN = r"[2-5][0-9]{7}"
-# North American Numbering Plan: country code 1, NXX area code, NXX exchange.
-NANP_PATTERN = r"1[2-9][0-9]{2}[2-9][0-9]{6}"
+
+# National numbers of other countries by country code: lengths and leading digits
+# of geographic and mobile numbers in the public numbering plans.
+PHONE_PLANS = {
+    "1": r"[2-9][0-9]{2}[2-9][0-9]{6}",
+    "27": r"[1-8][0-9]{8}",
+    "31": r"([1-57][0-9]{8}|6[1-58][0-9]{7})",
+    "32": r"([1-9][0-9]{7}|4[5-9][0-9]{7})",
+    "33": r"[1-79][0-9]{8}",
+    "34": r"[6-9][0-9]{8}",
+    "351": r"(2[1-9][0-9]{7}|9[1-36][0-9]{7})",
+    "353": r"([1-79][0-9]{6,8}|8[35-9][0-9]{7})",
+    "39": r"(0[0-9]{5,10}|3[0-9]{8,9})",
+    "41": r"([2-6][0-9]{8}|7[4-9][0-9]{7})",
+    "44": r"(1[0-9]{8,9}|2[0-9]{9}|7[1-57-9][0-9]{8})",
+    "49": r"([2-9][0-9]{5,10}|1[5-7][0-9]{8,9})",
+    "51": r"(1[0-9]{7}|[4-8][0-9]{7}|9[0-9]{8})",
+    "52": r"[2-9][0-9]{9}",
+    "54": r"([1-3][0-9]{9}|9[1-3][0-9]{9})",
+    "56": r"[2-9][0-9]{8}",
+    "57": r"(3[0-9]{9}|60[1-8][0-9]{7})",
+    "591": r"([2-4][0-9]{7}|[67][0-9]{7})",
+    "595": r"([2-8][0-9]{6,8}|9[6-9][0-9]{7})",
+    "598": r"([24][0-9]{7}|9[1-9][0-9]{6})",
+    "61": r"([2378][0-9]{8}|4[0-9]{8})",
+    "81": r"([1-9][0-9]{8}|[789]0[0-9]{8})",
+    "86": r"(1[3-9][0-9]{9}|[2-9][0-9]{8,10}|10[0-9]{8})",
+    "91": r"[2-9][0-9]{9}",
+    "244": r"[29][0-9]{8}",
+    "258": r"(2[0-9]{7}|8[2-7][0-9]{7})",
+}
 
 # Brand-name similarity threshold of the merge step (ratio 2M/T).
 BRAND_MATCH_CUTOFF = 0.88

@@ -38,8 +38,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory).  Only when neither is set, as in a local test run,
-    a fresh local folder is created and registered.
+    checkpoint directory).  When neither is set, a local session gets a
+    fresh local folder; on a cluster that is an error, since executors do not see
+    each other's disks.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -47,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="vitrine-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

@@ -44,17 +44,8 @@ def touch(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def file_state(spark: SparkSession, path: str) -> str:
+    """Path, length and modification time of a file, which together tell whether it changed."""
     fs, jpath = _path(spark, path)
-    stream = fs.open(jpath)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
+    status = fs.getFileStatus(jpath)
+    return f"{path} {status.getLen()} {status.getModificationTime()}"

@@ -1,8 +1,9 @@
 """Versioned tables with atomic publication.
 
 A table lives in ``<root>/<name>/``.  Every write goes to a new version folder
-``v=<version>`` and becomes visible only when a marker ``_committed/<version>``
-is created after Spark finished the write.  Readers always resolve the newest
+and becomes visible only when a marker that names the version and the folder is
+created in ``_committed`` after Spark finished the write.  Writing a version again
+uses another folder, so a failed rewrite leaves the committed one as it was.  Readers always resolve the newest
 committed version, so they never see a half-written table, and a failed or
 interrupted write leaves the previous contents in place.  Old versions are
 kept; the store never deletes anything.
@@ -10,13 +11,15 @@ kept; the store never deletes anything.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.sources import fs
 
-# Rows per output file, the write batch of a full reload.
-DEFAULT_BATCH_ROWS = 100_000
+# Parts of a marker's name: version, number of the commit, folder.
+SEPARATOR = "~"
 
 
 class TableStore:
@@ -31,6 +34,9 @@ class TableStore:
 
     def versions(self, name: str) -> list[str]:
         """Committed versions of a table, oldest first."""
+        return sorted({marker.split(SEPARATOR)[0] for marker in self._markers(name)})
+
+    def _markers(self, name: str) -> list[str]:
         return sorted(fs.list_names(self.spark, f"{self._table(name)}/_committed"))
 
     def current_version(self, name: str) -> str | None:
@@ -41,7 +47,9 @@ class TableStore:
         return self.current_version(name) is not None
 
     def path_of(self, name: str, version: str) -> str:
-        return f"{self._table(name)}/v={version}"
+        """The folder of a version's last commit, or the one it would have without any."""
+        commits = [m for m in self._markers(name) if m.split(SEPARATOR)[0] == version]
+        return f"{self._table(name)}/{commits[-1].split(SEPARATOR)[2] if commits else f'v={version}'}"
 
     def read(self, name: str, version: str | None = None) -> DataFrame:
         version = version or self.current_version(name)
@@ -61,20 +69,21 @@ class TableStore:
         return f"{(int(versions[-1]) + 1 if versions else 1):012d}"
 
     def publish(self, name: str, df: DataFrame, version: str | None = None,
-                keep_definition: bool = True, batch_rows: int = DEFAULT_BATCH_ROWS) -> str:
+                keep_definition: bool = True) -> str:
         """Replace the table's contents with ``df`` (truncate and append).
 
         With ``keep_definition`` the columns are cast to the names and types of
         the current version, so the table definition survives a reload.  A
-        given ``version`` makes the write idempotent: rerunning it rewrites the
-        same folder and commits the same version.
+        given ``version`` makes the write idempotent: rerunning it replaces that
+        version once the new attempt is complete.
         """
         if keep_definition and self.exists(name):
             df = conform_to(df, self.read(name).schema)
         version = version or self.next_version(name)
-        (df.write.mode("overwrite").option("maxRecordsPerFile", batch_rows)
-           .parquet(self.path_of(name, version)))
-        fs.touch(self.spark, f"{self._table(name)}/_committed/{version}")
+        commits = sum(m.split(SEPARATOR)[0] == version for m in self._markers(name))
+        folder = f"v={version}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(f"{self._table(name)}/{folder}")
+        fs.touch(self.spark, f"{self._table(name)}/_committed/{SEPARATOR.join([version, f'{commits:06d}', folder])}")
         return version
 
 

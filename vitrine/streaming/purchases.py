@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.contracts import enrich_contracts
-from vitrine.operators.joins import broadcast_if_small
 from vitrine.operators.rekey import rekey
 from vitrine.operators.survivors import keep_first
 from vitrine.plans import facts, reports
@@ -48,7 +47,7 @@ class FirstArrivalSink:
         first = keep_first(batch, ["transacaoid"], ARRIVAL_ORDER)
         history = self.state.read_versions(self.KEY_LOG, before=version)
         if history is not None:
-            keys = broadcast_if_small(first.select(F.col("transacaoid").alias("__k")))
+            keys = first.select(F.col("transacaoid").alias("__k"))
             seen = history.join(keys, F.col("transacaoid").eqNullSafe(F.col("__k")), "left_semi")
             first = first.join(seen.select(F.col("transacaoid").alias("__seen")),
                                F.col("transacaoid").eqNullSafe(F.col("__seen")), "left_anti")

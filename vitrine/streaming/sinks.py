@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators.joins import broadcast_if_small
 from vitrine.sources import fs
 from vitrine.sources.store import TableStore
 
@@ -37,7 +36,7 @@ class KeyedVersions:
         if rows is None:
             return None
         if only is not None:
-            wanted = broadcast_if_small(only.select(*[F.col(k).alias(f"__o_{k}") for k in self.keys]))
+            wanted = only.select(*[F.col(k).alias(f"__o_{k}") for k in self.keys])
             rows = rows.join(wanted, _same_keys(rows, wanted, self.keys, "__o_"), "left_semi")
         newest = rows.groupBy(*[F.col(k).alias(f"__n_{k}") for k in self.keys]).agg(
             F.max("__version").alias("__newest"))
