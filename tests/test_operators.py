@@ -88,7 +88,8 @@ def test_phone_examples(spark):
              ("(55) 99123-4567", "5555991234567"), ("123", None), ("", None), ("   ", None), (None, None),
              ("n/a", None), ("0000000000", None), ("99999-9999", None), ("(11) 3001 9311", "551130019311"),
              ("011900078823", "5511900078823"), ("5511901280036", "5511901280036"),
-             ("11900622551", "5511900622551"), ("+1 415 555 0002", "14155550002"), ("+44 20 7946 0000", None)]
+             ("11900622551", "5511900622551"), ("+1 415 555 0002", "14155550002"), ("+44 20 7946 0000", "442079460000"),
+             ("+44 0207 946", None)]
     df = spark.createDataFrame(cases, "raw string, want string")
     got = [(r.raw, r.out) for r in df.select("raw", normalize_phone(F.col("raw")).alias("out")).collect()]
     assert got == [(raw, want) for raw, want in cases]
