@@ -66,14 +66,15 @@ class QualityModel:
 
 def train(texts: list[bytes | None], labels: list[int], seed: int = 7) -> QualityModel:
     """Fit vectors and softmax layer; both classes weigh the same in total."""
-    known: dict[bytes, list[int]] = {}
+    known: dict[bytes, np.ndarray] = {}
+    again = np.array(features(AGAIN), np.int32)
     bags = []
     for text in texts:
         found = (text or b"").split()
         for w in set(found).difference(known):
-            known[w] = features(w)
-        buckets = [b for w in found for b in known[w]] + features(AGAIN) * sum(map(eq, found, found[1:]))
-        ids, counts = np.unique(np.array(buckets, np.int32), return_counts=True)
+            known[w] = np.array(features(w), np.int32)
+        buckets = np.concatenate([again[:0], *map(known.__getitem__, found), np.tile(again, sum(map(eq, found, found[1:])))])
+        ids, counts = np.unique(buckets, return_counts=True)
         bags.append((ids, (counts / max(1, len(buckets))).astype(np.float32)))
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32)
