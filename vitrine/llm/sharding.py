@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.common import number_within
@@ -21,14 +21,16 @@ ROW_BYTES = 16
 SLACK = 0.002
 # Bits of a cut key: the coordinate, then the text, then the document, so ties still divide.
 COORDINATE_BITS, TEXT_BITS, ID_BITS = 24, 24, 14
-HISTOGRAM_BITS = 10
+HISTOGRAM_BITS = 16
 
 
 @dataclass
 class Region:
-    """A node of the tree: the shards it holds and, once split, where."""
+    """A node of the tree: its shards, its bytes, the keys it spans per dimension and, once split, where."""
     first: int
     shards: int
+    size: int
+    box: list[tuple[int, int]]
     axis: int = -1
     cut: int = 0
     low: "Region | None" = None
@@ -71,36 +73,34 @@ def shard_documents(docs: DataFrame, shards: int, dimensions: list[Column], id_c
         place = F.floor((F.col(name) - F.lit(low)) / F.lit(width) * (2 ** COORDINATE_BITS - 1)).cast("long")
         return F.shiftleft(place, TEXT_BITS + ID_BITS) + tie
 
-    keyed = rows.select("doc_id", "size", "text_crc32", *[key(n).alias(f"key{i}") for i, n in enumerate(names)])
-    root = Region(0, shards)
-    level = [root] if spans["n"] else []
-    while level := [r for r in level if r.shards > 1]:
-        split_level(keyed, root, level, len(names), spans["bytes"] / shards)
-        level = [side for r in level for side in (r.low, r.high) if side]
+    def span(name: str) -> tuple[int, int]:
+        widest = 2 ** COORDINATE_BITS if spans[f"{name}lo"] != spans[f"{name}hi"] else 1
+        return 0, (widest << TEXT_BITS + ID_BITS) - 1
+
+    keyed = materialize(rows.select("doc_id", "size", "text_crc32", *[
+        key(n).alias(f"key{i}") for i, n in enumerate(names)]), "shard-keys")
+    root = Region(0, shards, spans["bytes"] or 0, [span(n) for n in names])
+    level = [root]
+    while level := [r for r in level if r.shards > 1 and r.size]:
+        split_level(keyed, root, level, SLACK * root.size / shards)
+        level = [side for r in level for side in (r.low, r.high)]
     placed = materialize(keyed.select("doc_id", "size", "text_crc32",
                                       F.expr(root.sql(lambda leaf: str(leaf.first))).alias("shard")), "shard-placed")
     return number_within(placed, "shard", "doc_id", -(-spans["n"] // shards), "slot")
 
 
-def split_level(keyed: DataFrame, root: Region, level: list[Region], axes: int, shard_bytes: float) -> None:
+def split_level(keyed: DataFrame, root: Region, level: list[Region], slack: float) -> None:
     """Cut every region of one tree level along its widest dimension."""
-    region = F.expr(root.sql(lambda leaf: str(leaf.first)))
-    found = keyed.groupBy(region.alias("grp")).agg(F.sum("size").alias("bytes"), *[
-        f(f"key{i}").alias(f"{end}{i}") for i in range(axes) for end, f in (("low", F.min), ("high", F.max))])
-    stats = {r["grp"]: r for r in found.collect()}  # one row per region, at most one per shard
     searches = []
     for r in level:
-        if s := stats.get(r.first):
-            r.axis = max(range(axes), key=lambda i: s[f"high{i}"] - s[f"low{i}"])
-            searches.append(Search(r, s[f"low{r.axis}"], s[f"high{r.axis}"], float(s["bytes"]) * (r.shards // 2) / r.shards))
+        r.axis = max(range(len(r.box)), key=lambda i: r.box[i][1] - r.box[i][0])
+        searches.append(Search(r, *r.box[r.axis], *r.box[r.axis], r.size * (r.shards // 2) // r.shards))
     left = searches
     while left:
-        sums = histogram(keyed, root, left)
-        left = [s for s in left if not s.narrow(sums[s.region.first], SLACK * shard_bytes)]
+        ends = budget_ends(keyed, root, left)
+        left = [s for s in left if not s.narrow(ends[s.region.first], slack)]
     for s in searches:
-        half = s.region.shards // 2
-        s.region.low = Region(s.region.first, half)
-        s.region.high = Region(s.region.first + half, s.region.shards - half)
+        s.split()
 
 
 @dataclass
@@ -109,44 +109,61 @@ class Search:
     region: Region
     low: int
     high: int
-    budget: float  # bytes still to be found from ``low`` on
+    before: int  # the nearest keys known outside ``low`` and ``high``
+    after: int
+    budget: int  # bytes still to be found from ``low`` on
+    below: int = 0  # bytes found before ``low``
+    takes_last: bool = False
 
     @property
     def skip(self) -> int:
         """Low bits of a key that one histogram does not tell apart."""
         return max(0, (self.high - self.low).bit_length() - HISTOGRAM_BITS)
 
-    def narrow(self, buckets: list, slack: float) -> bool:
-        """Go on to the bucket where the budget ends; true, with the cut set, once that cannot be divided further."""
-        for b in sorted(buckets, key=lambda b: b["digit"]):
-            if b["bytes"] > self.budget or b["high"] == self.high:
-                self.low, self.high = b["low"], b["high"]
-                if b["bytes"] > slack and b["n"] > 1 and self.low < self.high:
-                    return False
-                self.region.cut = self.high + 1 if b["bytes"] - self.budget < self.budget else self.low
-                return True
-            self.budget -= b["bytes"]
-        raise ValueError("a region without rows cannot be cut")
-
-
-def histogram(keyed: DataFrame, root: Region, searches: list[Search]) -> dict[int, list]:
-    """Bytes by bucket of the key for every search; at most 2,048 buckets each, so few rows reach the driver."""
+    def narrow(self, end, slack: float) -> bool:
+        """Go on inside the bucket where the budget ends; true once that cannot or need not be divided further."""
+        self.low, self.high = end["low"], end["high"]
+        self.before = self.before if end["before"] is None else end["before"]
+        self.after = self.after if end["after"] is None else end["after"]
+        self.below += end["upto"] - end["bytes"]
+        self.budget -= end["upto"] - end["bytes"]
+        if end["bytes"] > slack and end["n"] > 1 and self.low < self.high:
+            return False
+        self.takes_last = end["bytes"] - self.budget < self.budget
+        self.below += end["bytes"] if self.takes_last else 0
+        return True
+
+    def split(self) -> None:
+        """Cut the region on the nearer side of the last bucket."""
+        r, half = self.region, self.region.shards // 2
+        r.cut = self.high + 1 if self.takes_last else self.low
+        start, stop = r.box[r.axis]
+        low_box, high_box = list(r.box), list(r.box)
+        low_box[r.axis] = start, self.high if self.takes_last else self.before
+        high_box[r.axis] = self.after if self.takes_last else self.low, stop
+        r.low = Region(r.first, half, self.below, low_box)
+        r.high = Region(r.first + half, r.shards - half, r.size - self.below, high_box)
+
+
+def budget_ends(keyed: DataFrame, root: Region, searches: list[Search]) -> dict[int, Row]:
+    """For every search, the histogram bucket in which its budget ends; one row each reaches the driver."""
     by_region = {s.region.first: s for s in searches}
 
-    def wanted(value) -> Column:
-        def inside(leaf: Region) -> str:
-            if leaf.first not in by_region:
-                return "null"
-            s = by_region[leaf.first]
-            return f"if(key{s.region.axis} between {s.low} and {s.high}, {value(s, f'key{s.region.axis}')}, null)"
-        return F.expr(root.sql(inside))
-
-    sums = (keyed.select(wanted(lambda s, at: str(s.region.first)).alias("grp"),
-                         wanted(lambda s, at: f"shiftright({at} - {s.low}, {s.skip})").alias("digit"),
-                         wanted(lambda s, at: at).alias("key"), "size")
-            .where("grp is not null").groupBy("grp", "digit").agg(
-                F.sum("size").alias("bytes"), F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")))
-    out: dict[int, list] = {}
-    for row in sums.collect():
-        out.setdefault(row["grp"], []).append(row)
-    return out
+    def place(leaf: Region) -> str:
+        if leaf.first not in by_region:
+            return "null"
+        s, at = by_region[leaf.first], f"key{leaf.axis}"
+        return (f"if({at} between {s.low} and {s.high}, named_struct('grp', {leaf.first}, 'digit', "
+                f"shiftright({at} - {s.low}L, {s.skip}), 'key', {at}), null)")
+
+    budget = F.create_map(*[F.lit(x) for s in searches for x in (s.region.first, s.budget)])
+    in_order = Window.partitionBy("grp").orderBy("digit")
+    sums = (keyed.select(F.expr(root.sql(place)).alias("at"), "size")
+            .groupBy("at.grp", "at.digit").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"),
+                                               F.min("at.key").alias("low"), F.max("at.key").alias("high")))
+    # A region has at most 65,536 buckets, however many rows it holds.
+    ends = (sums.withColumns({"upto": F.sum("bytes").over(in_order), "before": F.lag("high").over(in_order),
+                              "after": F.lead("low").over(in_order)})
+            .where(F.col("upto") > budget[F.col("grp")])
+            .groupBy("grp").agg(F.min_by(F.struct("bytes", "n", "low", "high", "upto", "before", "after"), "digit").alias("end")))
+    return {r["grp"]: r["end"] for r in ends.collect()}
