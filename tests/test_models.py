@@ -88,3 +88,29 @@ def test_recommendations_exclude_held_brands(spark):
         assert ranks == list(range(1, len(ranks) + 1)) and len(ranks) <= 5
         scores = [r.score for r in sorted(user_rows, key=lambda r: r.rank)]
         assert scores == sorted(scores, reverse=True)
+
+
+def test_recommendations_of_all_blocks_equal_one_block(spark, monkeypatch):
+    # Made-up holdings: users like brands of their own parity; one customer holds nearly all.
+    pairs = [(f"u{u}", f"b{b:02d}") for u in range(30) for b in range(20) if (u + b) % 2 == 0 and (u * 7 + b) % 3]
+    pairs = sorted({*pairs, *(("u0", f"b{b:02d}") for b in range(18))})
+    train = spark.createDataFrame(pairs, "userid string, marca string")
+    whole = {(r.userid, r["rank"]): r.marca for r in models.recommend_brands(train).collect()}
+    monkeypatch.setattr(models, "BLOCK_USERS", 7)
+    monkeypatch.setattr(models, "BLOCK_BRANDS", 6)
+    assert {(r.userid, r["rank"]): r.marca for r in models.recommend_brands(train).collect()} == whole
+    assert not {(u, b) for (u, _), b in whole.items()} & set(pairs)
+    assert len(whole) == 29 * 5 + 2
+    count = {}
+    for _, b in pairs:
+        count[b] = count.get(b, 0) + 1
+    popular = sorted(count, key=lambda b: (-count[b], b))
+    got = {(r.userid, r["rank"]): r.marca for r in models.popularity_recommendations(train).collect()}
+    for u in {u for u, _ in pairs}:
+        want = [b for b in popular if (u, b) not in pairs][:5]
+        assert [got.get((u, i + 1)) for i in range(len(want))] == want
+
+
+def test_forecast_without_purchases_is_empty(spark):
+    fact = spark.createDataFrame([], "empreendimento string, data timestamp_ntz, valor decimal(18,2)")
+    assert models.venue_sales_forecast(fact).collect() == []

@@ -549,7 +549,7 @@ def brand_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     s = _staging(spark, base_dir)
     pairs = models.brand_interactions(brands.canonicalize_brands(s.read("stg_interesses")), s.read("d_userid"))
     train, held = models.split_last_interaction(materialize(pairs, "brand-pairs"))
-    recs = models.recommend_brands(train)
+    recs = materialize(models.recommend_brands(train), "brand-recommendations")
     logging.getLogger(__name__).info(
         "brand recommendations held-out hit rate %.4f, popularity baseline %.4f",
         models.hit_rate(recs, held), models.hit_rate(models.popularity_recommendations(train), held))

@@ -129,9 +129,11 @@ def _nearest(centroids: list[list[float]]):
     return best
 
 
-def customer_segments(fact: DataFrame, as_of: dt.date, k: int = 5, seed: int = 7,
-                      max_rounds: int = 200) -> DataFrame:
-    """k-means on standardised RFM features, iterated until assignments stop changing."""
+def customer_segments(fact: DataFrame, as_of: dt.date, k: int = 5, seed: int = 7) -> DataFrame:
+    """k-means on standardised RFM features, iterated until the centroids stand still.
+
+    A segment that loses all its members restarts at the buyer farthest from their own centroid.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
     from vitrine.session import materialize
@@ -139,20 +141,25 @@ def customer_segments(fact: DataFrame, as_of: dt.date, k: int = 5, seed: int = 7
     vec = VectorAssembler(inputCols=FEATURES, outputCol="v").transform(feats)
     model = KMeans(k=k, seed=seed, featuresCol="v", maxIter=100, tol=0.0).fit(vec)
     centroids = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = materialize(feats.withColumn("segment", _nearest(centroids)), "segments")
-    for _ in range(max_rounds):
-        means = assigned.groupBy("segment").agg(*[F.avg(c).alias(c) for c in FEATURES]).collect()
-        by_seg = {r.segment: [r[c] for c in FEATURES] for r in means}
-        centroids = [by_seg.get(j, centroids[j]) for j in range(k)]
-        moved = materialize(assigned.withColumn("__new", _nearest(centroids)), "segments")
-        changes = moved.where(F.col("__new") != F.col("segment")).limit(1).count()
-        assigned = moved.drop("segment").withColumnRenamed("__new", "segment")
-        if changes == 0:
-            break
-    cen = F.array(*[F.array(*[F.lit(v) for v in c]) for c in centroids])
-    return assigned.select("userid", F.col("segment").cast("int").alias("segment"),
-                           *[F.element_at(F.element_at(cen, F.col("segment") + 1), i + 1).alias(f"c{i + 1}")
-                             for i in range(3)])
+    while True:
+        cen = F.array(*[F.array(*[F.lit(v) for v in c]) for c in centroids])
+        centre = F.element_at(cen, F.col("segment") + 1)
+        assigned = feats.withColumn("segment", _nearest(centroids)).select(
+            "userid", "segment", *FEATURES, *[F.element_at(centre, i + 1).alias(f"c{i + 1}") for i in range(len(FEATURES))])
+        away = sum((F.col(c) - F.col(f"c{i + 1}")) ** 2 for i, c in enumerate(FEATURES))
+        means = {r["segment"]: r for r in assigned.groupBy("segment").agg(
+            *[F.avg(c).alias(c) for c in FEATURES], F.max(away).alias("away"),
+            F.max_by(F.array(*FEATURES), F.struct(away, F.col("userid"))).alias("farthest")).collect()}
+        spare = sorted((r for r in means.values() if r["away"] > 0), key=lambda r: r["away"])
+        moved = []
+        for j, old in enumerate(centroids):
+            if j in means:
+                moved.append([means[j][c] for c in FEATURES])
+            else:
+                moved.append(list(spare.pop()["farthest"]) if spare else old)
+        if all(abs(x - y) < 1e-11 for new, old in zip(moved, centroids) for x, y in zip(new, old)):
+            return assigned.select("userid", F.col("segment").cast("int").alias("segment"), "c1", "c2", "c3")
+        centroids = moved
 
 
 # ----------------------------------------------------------------- churn
@@ -228,98 +235,87 @@ def split_last_interaction(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return train, held
 
 
-def _popular(train: DataFrame, n: int) -> list[str]:
-    """The n most-held brands (a bounded list)."""
-    top = train.groupBy("marca").agg(F.count("*").alias("n")).orderBy(F.col("n").desc(), F.col("marca")).limit(n)
-    return [r.marca for r in top.collect()]
-
-
-# Largest brand catalogue scored in one matrix product per user batch.
-MAX_CATALOGUE = 200_000
+# Users and brands scored against each other by one task; more of either only make more tasks.
+BLOCK_USERS, BLOCK_BRANDS = 10_000, 20_000
 
 
-def _top_brands_batch(names, factors, priors, weight: float, k: int):
-    """A ``mapInPandas`` function: exact top-k unseen brands per user by factor score plus prior."""
+def _best_of_block(users, brands, k: int):
+    """The ``k`` best unseen brands of one brand block for every user of one user block."""
     import numpy as np
     import pandas as pd
 
-    item_matrix = np.asarray(factors, dtype="float64")
-    bias = weight * np.asarray(priors, dtype="float64")
-    labels = np.asarray(names, dtype=object)
-    index = {name: i for i, name in enumerate(names)}
-
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            users = np.stack([np.asarray(v, dtype="float64") for v in pdf["uf"]])
-            scores = users @ item_matrix.T + bias
-            for row, held in enumerate(pdf["held"]):
-                for name in held:
-                    if name in index:
-                        scores[row, index[name]] = -np.inf
-            top = min(k, scores.shape[1])
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :top]
-            out_users, out_rank, out_names, out_scores = [], [], [], []
-            for row, userid in enumerate(pdf["userid"]):
-                for r, j in enumerate(best[row]):
-                    if np.isfinite(scores[row, j]):
-                        out_users.append(userid)
-                        out_rank.append(r + 1)
-                        out_names.append(labels[j])
-                        out_scores.append(float(scores[row, j]))
-            yield pd.DataFrame({"userid": out_users, "rank": pd.Series(out_rank, dtype="int32"),
-                                "marca": out_names, "score": out_scores})
-    return run
+    found = {"u": [], "i": [], "score": []}
+    if len(users) and len(brands):
+        brands = brands.sort_values("i")
+        ids, priors = brands["i"].to_numpy(), brands["prior"].to_numpy()
+        factors = np.stack(brands["features"].to_numpy()).astype("float64")
+        for start in range(0, len(users), 256):
+            part = users.iloc[start:start + 256]
+            scores = np.stack(part["features"].to_numpy()).astype("float64") @ factors.T + priors
+            for row, held in enumerate(part["held"]):
+                if held is not None:
+                    scores[row, np.searchsorted(ids, held)] = -np.inf
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+            values = np.take_along_axis(scores, best, axis=1)
+            rows, places = np.nonzero(np.isfinite(values))
+            found["u"].append(part["u"].to_numpy()[rows])
+            found["i"].append(ids[best[rows, places]])
+            found["score"].append(values[rows, places])
+    return pd.DataFrame({c: np.concatenate(v) if v else [] for c, v in found.items()}).astype(
+        {"u": "int32", "i": "int32", "score": "float64"})
 
 
 def recommend_brands(train: DataFrame, k: int = 5, popularity_weight: float = 1.0, rank: int = 16,
                      seed: int = 11) -> DataFrame:
     """Top-k brands per user not yet held, by implicit-ALS affinity plus a popularity prior.
 
-    Every brand of the catalogue is scored for every user: user factors are
-    processed in Arrow batches and multiplied with the brand-factor matrix,
-    which is bounded by a size check (brands, not customers, so it does not
-    grow with the data).  The top-k is exact for the combined score.
+    Every brand is scored for every user, one block of users against one block of brands at a time; the best of
+    all blocks are then ranked, so the top-k is exact for the combined score.  Users and brands have unique numbers.
     """
     from pyspark.ml.recommendation import ALS
-    from vitrine.session import share_package_with_workers
+    from vitrine.operators.ranking import global_position
+    from vitrine.session import materialize, share_package_with_workers
     share_package_with_workers(train.sparkSession)
-    users = train.select("userid").distinct().withColumn(
-        "u", F.pmod(F.xxhash64("userid"), F.lit(2 ** 31 - 1)).cast("int"))
-    items = train.select("marca").distinct().withColumn(
-        "i", (F.dense_rank().over(Window.orderBy("marca")) - 1).cast("int"))
-    n_items = items.limit(MAX_CATALOGUE + 1).count()
-    if n_items > MAX_CATALOGUE:
-        raise ValueError(f"brand catalogue larger than {MAX_CATALOGUE} brands")
-    data = train.join(users, "userid").join(F.broadcast(items), "marca").select("u", "i", F.lit(1.0).alias("r"))
+    users = global_position(train.select("userid").distinct(), [("userid", True)]).select(
+        "userid", F.col("position").cast("int").alias("u"))
+    items = global_position(train.groupBy("marca").agg(F.count("*").alias("n")), [("marca", True)]).select(
+        "marca", "n", F.col("position").cast("int").alias("i"))
+    data = materialize(train.join(users, "userid").join(items, "marca").select("u", "i", F.lit(1.0).alias("r")), "brand-ratings")
+    n_users, n_items, total = data.agg(F.max("u"), F.max("i"), F.count("*")).first()
+    if not total:
+        return train.sparkSession.createDataFrame([], "userid string, rank int, marca string, score double")
     model = ALS(userCol="u", itemCol="i", ratingCol="r", implicitPrefs=True, rank=rank, alpha=10.0,
                 regParam=0.05, seed=seed, coldStartStrategy="drop").fit(data)
-    total = float(train.count())
-    pop = train.groupBy("marca").agg(F.log(F.count("*") / F.lit(total)).alias("prior"))
-    catalogue = (items.join(pop, "marca")
-                 .join(model.itemFactors.select(F.col("id").alias("i"), "features"), "i")
-                 .orderBy("i").collect())
-    names = [r.marca for r in catalogue]
-    factors = [list(r.features) for r in catalogue]
-    priors = [r.prior for r in catalogue]
-    held = train.groupBy("userid").agg(F.collect_set("marca").alias("held"))
-    user_f = (users.join(model.userFactors.select(F.col("id").alias("u"), F.col("features").cast("array<double>")
-                                                  .alias("uf")), "u")
-              .join(held, "userid").select("userid", "uf", "held"))
-    return user_f.mapInPandas(_top_brands_batch(names, factors, priors, popularity_weight, k),
-                              "userid string, rank int, marca string, score double")
+
+    user_block, brand_block = F.floor(F.col("u") / BLOCK_USERS), F.floor(F.col("i") / BLOCK_BRANDS)
+    every = lambda last: F.explode(F.sequence(F.lit(0), F.lit(last)).cast("array<bigint>"))
+    held = data.groupBy("u", brand_block.alias("bb")).agg(F.collect_list("i").alias("held"))
+    left = (model.userFactors.select(F.col("id").alias("u"), "features", every(n_items // BLOCK_BRANDS).alias("bb"))
+            .join(held, ["u", "bb"], "left").withColumn("ub", user_block))
+    prior = F.lit(popularity_weight) * F.log(F.col("n") / F.lit(float(total)))
+    right = (model.itemFactors.withColumnRenamed("id", "i").join(items, "i")
+             .select("i", "features", prior.alias("prior"), brand_block.alias("bb"), every(n_users // BLOCK_USERS).alias("ub")))
+    best = left.groupBy("ub", "bb").cogroup(right.groupBy("ub", "bb")).applyInPandas(
+        lambda a, b: _best_of_block(a, b, k), "u int, i int, score double")
+    place = F.row_number().over(Window.partitionBy("u").orderBy(F.col("score").desc(), "i"))
+    return (best.withColumn("rank", place).where(F.col("rank") <= k).join(users, "u").join(items, "i")
+            .select("userid", "rank", "marca", "score"))
 
 
 def popularity_recommendations(train: DataFrame, k: int = 5) -> DataFrame:
-    """The most popular brands each user does not hold yet (the baseline)."""
-    most_held = train.groupBy("userid").count().agg(F.max("count")).collect()[0][0] or 0
-    top = _popular(train, k + int(most_held))
-    order = F.array(*[F.lit(b) for b in top])
-    users = train.select("userid").distinct()
-    cand = users.select("userid", F.posexplode(order).alias("pos", "marca")).join(train, ["userid", "marca"], "left_anti")
-    w = Window.partitionBy("userid").orderBy("pos")
-    return cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select("userid", "rank", "marca")
+    """The most popular brands each user does not hold yet (the baseline).
+
+    A user who holds n brands finds k others among the k + n most popular, so only those are looked at.
+    """
+    from vitrine.operators.ranking import global_position
+    popular = global_position(train.groupBy("marca").agg(F.count("*").alias("n")), [("n", False), ("marca", True)]).select(
+        "marca", "position")
+    held = train.join(popular, "marca").select("userid", "position")
+    wanted = train.groupBy("userid").agg(F.count("*").alias("n")).select(
+        "userid", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n") + k)).alias("position"))
+    place = F.row_number().over(Window.partitionBy("userid").orderBy("position"))
+    return (wanted.join(held, ["userid", "position"], "left_anti").join(popular, "position")
+            .withColumn("rank", place).where(F.col("rank") <= k).select("userid", "rank", "marca"))
 
 
 def hit_rate(recs: DataFrame, held: DataFrame) -> float:
@@ -334,12 +330,14 @@ def venue_sales_forecast(fact: DataFrame, horizon_days: int = 90, weeks: int = 8
     """Daily spend per venue for the next ``horizon_days``: mean of the same weekday over the last weeks.
 
     Days without sales count as zero.  The forecast starts the day after the
-    latest purchase of the history.
+    latest purchase of the history; without purchases there is none.
     """
     daily = (fact.where(F.col("empreendimento").isNotNull())
              .groupBy("empreendimento", F.to_date("data").alias("day"))
              .agg(F.coalesce(F.sum("valor"), F.lit(0)).cast("double").alias("spend")))
     last = daily.agg(F.max("day")).collect()[0][0]
+    if last is None:
+        return daily.select("empreendimento", "day", F.col("spend").alias("forecast_spend"))
     start = last - dt.timedelta(days=7 * weeks - 1)
     recent = daily.where(F.col("day") >= F.lit(start))
     venues = daily.select("empreendimento").distinct()
