@@ -69,21 +69,23 @@ def test_suffix_array_equals_sorted_suffixes(seed):
     assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_repeated_bytes(docs, rows, empty):
+@pytest.mark.parametrize("crowd", [1000, 1])
+def test_repeated_bytes(docs, rows, empty, crowd):
     texts = [(r[1] or "").encode() for r in rows]
     want = collections.Counter()
     for (i, *_), t, c in zip(rows, texts, repeated(texts, 200)):
         want[i, len(t), len(re.findall(b"\1+", bytes(c))), bytes(x for x, y in zip(t, c) if not y)] += 1
-    got = substrings.remove_repeated_bytes(docs, 200).collect()
+    got = substrings.remove_repeated_bytes(docs, 200, crowd=crowd).collect()
     assert collections.Counter((r.doc_id, r.n_bytes, len(r.removed), bytes(r.kept)) for r in got) == want
     assert substrings.remove_repeated_bytes(empty, 200).count() == 0
 
 
-def test_repeated_words(docs, rows, empty):
+@pytest.mark.parametrize("crowd", [1000, 1])
+def test_repeated_words(docs, rows, empty, crowd):
     texts = [WORD.findall(r[1] or "") for r in rows]
     want = collections.Counter((i, len(t), sum(c), " ".join(x for x, y in zip(t, c) if not y))
                                for (i, *_), t, c in zip(rows, texts, repeated(texts, 35)))
-    got = factors.remove_repeated_words(docs, 35).collect()
+    got = factors.remove_repeated_words(docs, 35, crowd=crowd).collect()
     assert collections.Counter(map(tuple, got)) == want
     assert factors.remove_repeated_words(empty, 35).count() == 0
 

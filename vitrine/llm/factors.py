@@ -9,7 +9,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from vitrine.llm.repeats import Span, merged, numbered_texts, repeated_spans, rest_of, word_places
+from vitrine.llm.repeats import CROWD, Span, merged, numbered_texts, repeated_spans, rest_of, word_places, word_windows
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -54,7 +54,8 @@ def settle_words(texts: list[bytes], again: list[bool], window: int) -> list[lis
     return out
 
 
-def remove_repeated_words(docs: DataFrame, window: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeated_words(docs: DataFrame, window: int, id_column: str = "doc_id", text_column: str = "text",
+                          crowd: int = CROWD) -> DataFrame:
     """Remove every word covered by a sequence of ``window`` words that also starts anywhere else in the table.
 
     Words are runs of characters other than ASCII white space.  Sequences never cross documents, may overlap their
@@ -63,7 +64,7 @@ def remove_repeated_words(docs: DataFrame, window: int, id_column: str = "doc_id
     """
     texts = numbered_texts(docs, id_column, text_column)
     spans = repeated_spans(texts.select("row", "text"), partial(word_places, window=window),
-                           partial(settle_words, window=window))
+                           partial(settle_words, window=window), partial(word_windows, window=window), crowd)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

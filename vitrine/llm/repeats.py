@@ -8,6 +8,8 @@ the range of text whose windows share one anchor occurrence.
 2. Places whose whole text occurs again are repeated as they are; no text is moved for them.
 3. What is left are places that agree only in part, at the ends of repeated passages.  One copy of each such text
    goes to the task of its anchor, where a ``settle`` function finds the repeated spans.
+4. An anchor with more than ``CROWD`` such texts, as at the ends of a notice that stands in countless documents, would
+   grow one task without end.  Its windows are compared by their hashes instead, spread over all tasks.
 
 Documents are recognised by a hash of id and text, so rows that share an id do not disturb each other.
 """
@@ -27,12 +29,16 @@ from vitrine.session import materialize
 MIX = np.uint64(0x9E3779B97F4A7C15)
 FACTORS = [np.uint64(x) for x in (0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 TOP = np.iinfo(np.uint64).max
+# Different texts around one anchor that one task settles together.
+CROWD = 1000
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 # (starts, stops, anchors, contents, folded): byte ranges of a text's places, hashes of their anchor and of all their
 # text, and whether the anchor may occur several times in the place, so that its windows may repeat each other.
 Places = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 Span = tuple[int, int]
+# (starts, stops, hashes) of every window of a text.
+Windows = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -95,12 +101,28 @@ def word_places(text: bytes, window: int) -> Places | None:
     return begin[first], end[last + window - 1], anchor, np.array(content, np.uint64), folded
 
 
+def byte_windows(text: bytes, window: int) -> Windows:
+    view, starts = memoryview(text), np.arange(len(text) - window + 1)
+    hashes = [xxhash.xxh64_intdigest(view[i:i + window]) for i in starts.tolist()]
+    return starts, starts + window, np.array(hashes, np.uint64)
+
+
+def word_windows(text: bytes, window: int) -> Windows:
+    inside = np.concatenate([[False], ~SPACE[np.frombuffer(text, np.uint8)], [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    names = np.array([xxhash.xxh64_intdigest(w) for w in text.split()], np.uint64)
+    hashes = [xxhash.xxh64_intdigest(names[i:i + window]) for i in range(len(names) - window + 1)]
+    return edges[::2][:len(hashes)], edges[1::2][window - 1:], np.array(hashes, np.uint64)
+
+
 def repeated_spans(texts: DataFrame, find: Callable[[bytes], Places | None],
-                   settle: Callable[[list[bytes], list[bool]], list[list[Span]]]) -> DataFrame:
+                   settle: Callable[[list[bytes], list[bool]], list[list[Span]]],
+                   windows: Callable[[bytes], Windows], crowd: int = CROWD) -> DataFrame:
     """``texts(row, text)`` -> ``(row, spans)``: byte ranges that repeated windows cover, unordered, may overlap.
 
     ``settle`` gets the different texts found around one anchor, and whether each occurs more than once, and
-    returns the spans of each text that are covered by windows found more than once.
+    returns the spans of each text that are covered by windows found more than once.  ``windows`` lists the windows of
+    one text, for anchors with more than ``crowd`` texts.
     """
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,7 +138,10 @@ def repeated_spans(texts: DataFrame, find: Callable[[bytes], Places | None],
                                              names=["row", "start", "stop", "anchor", "content", "folded"])
 
     def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by anchor; an anchor's texts are settled when the next anchor begins."""
+        """Rows come sorted by anchor; an anchor's texts are settled when the next anchor begins.
+
+        Texts of crowded anchors give all their windows, with the hash as ``window``.
+        """
         anchor, group = None, []
         found: list[tuple[int, int, int]] = []
 
@@ -126,21 +151,29 @@ def repeated_spans(texts: DataFrame, find: Callable[[bytes], Places | None],
                     if not again:
                         found.extend((row, start + a, start + b) for a, b in spans)
 
-        def batch_of(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
-            table = np.array(rows, np.int64).reshape(-1, 3)
-            return pa.RecordBatch.from_arrays([pa.array(table[:, 0]), pa.array(table[:, 1].astype(np.int32)),
-                                               pa.array(table[:, 2].astype(np.int32))], names=["row", "start", "stop"])
+        def batch_of(row, start, stop, window) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(row, pa.int64()), pa.array(start, pa.int32()), pa.array(stop, pa.int32()),
+                 pa.array(window, pa.int64())], names=["row", "start", "stop", "window"])
+
+        def settled_so_far() -> pa.RecordBatch:
+            table = np.array(found, np.int64).reshape(-1, 3)
+            found.clear()
+            return batch_of(*table.T, [None] * len(table))
 
         for batch in batches:
-            for key, *rest in zip(*(batch.column(i).to_pylist() for i in range(5))):
+            for key, row, start, text, again, crowded in zip(*(batch.column(i).to_pylist() for i in range(6))):
+                if crowded:
+                    starts, stops, hashes = windows(text)
+                    yield batch_of(np.full(len(starts), row), start + starts, start + stops, hashes.view(np.int64))
+                    continue
                 if key != anchor:
                     close()
                     anchor, group = key, []
-                group.append(rest)
-            yield batch_of(found)
-            found.clear()
+                group.append((row, start, text, again))
+            yield settled_so_far()
         close()
-        yield batch_of(found)
+        yield settled_so_far()
 
     places = materialize(texts.mapInArrow(listed, "row long, start int, stop int, anchor long, content long, folded boolean"), "places")
     anchors = (places.groupBy(F.col("anchor").alias("a")).agg(
@@ -154,11 +187,21 @@ def repeated_spans(texts: DataFrame, find: Callable[[bytes], Places | None],
     whole = again.where("alike").select("row", "start", "stop").unionByName(
         differ.join(several, (F.col("anchor") == F.col("a")) & (F.col("content") == F.col("c")), "left_semi")
         .select("row", "start", "stop"))
-    wanted = kinds.select(F.col("one.row").alias("r"), "anchor", "one.start", "one.stop", (F.col("n") > 1).alias("again"))
-    partly = (texts.join(wanted, F.col("row") == F.col("r"))
-              .select("anchor", "row", "start", F.expr("substring(text, start + 1, stop - start)").alias("text"), "again")
-              .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(settled, "row long, start int, stop int"))
-    return whole.unionByName(partly).groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    crowds = kinds.groupBy(F.col("anchor").alias("crowd")).agg(F.count("*").alias("texts")).where(F.col("texts") > crowd)
+    wanted = kinds.join(crowds, F.col("anchor") == F.col("crowd"), "left").select(
+        F.col("one.row").alias("r"), "anchor", "one.start", "one.stop", (F.col("n") > 1).alias("again"),
+        F.col("crowd").isNotNull().alias("crowded"), F.when(F.col("crowd").isNotNull(), F.col("content")).alias("part"))
+    partly = materialize(
+        texts.join(wanted, F.col("row") == F.col("r"))
+        .select("anchor", "row", "start", F.expr("substring(text, start + 1, stop - start)").alias("text"), "again",
+                "crowded", "part")
+        .repartition("anchor", "part").sortWithinPartitions("anchor").drop("part")
+        .mapInArrow(settled, "row long, start int, stop int, window long"), "repeated-parts")
+    twice = (partly.where("window is not null").groupBy(F.col("window").alias("w")).agg(F.count("*").alias("n"))
+             .where("n > 1"))
+    crowded = partly.join(twice, F.col("window") == F.col("w"), "left_semi")
+    return (whole.unionByName(partly.where("window is null").drop("window")).unionByName(crowded.drop("window"))
+            .groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
 
 
 def merged(spans: Iterable[Span]) -> list[Span]:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from vitrine.llm.repeats import MIX, Span, byte_places, merged, mixed, numbered_texts, repeated_spans, rest_of
+from vitrine.llm.repeats import CROWD, MIX, Span, byte_places, byte_windows, merged, mixed, numbered_texts, repeated_spans, rest_of
 from vitrine.llm.suffix_array import repeated_starts
 
 INVERSE = np.uint64(pow(int(MIX), -1, 2 ** 64))
@@ -57,7 +57,8 @@ def settle_bytes(texts: list[bytes], again: list[bool], window: int) -> list[lis
     return [merged(x) for x in spans]
 
 
-def remove_repeated_bytes(docs: DataFrame, window: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, window: int, id_column: str = "doc_id", text_column: str = "text",
+                          crowd: int = CROWD) -> DataFrame:
     """Remove every byte covered by a ``window``-byte string that also starts anywhere else in the table.
 
     Strings never cross documents, may overlap their own repeats, and are judged on the input.  Returns the id,
@@ -66,7 +67,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int, id_column: str = "doc_id
     """
     texts = numbered_texts(docs, id_column, text_column)
     spans = repeated_spans(texts.select("row", "text"), partial(byte_places, window=window),
-                           partial(settle_bytes, window=window))
+                           partial(settle_bytes, window=window), partial(byte_windows, window=window), crowd)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
