@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm import (boilerplate, factors, mixing, packing, quality_model, quality_rules, sharding, simhash,
                          substrings, vector_search)
-from vitrine.session import share_package_with_workers
+from vitrine.session import materialize, share_package_with_workers
 
 SHARDS = 40
 NEAR_SHINGLE, NEAR_BITS = 3, 3
@@ -71,8 +71,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every page without the lines that many pages of its host share."""
-    pages = table(spark, folder, "pages").select(
-        "page_id", boilerplate.host_of(F.col("url")).alias("host"), boilerplate.visible_text(F.col("html")).alias("text"))
+    pages = materialize(table(spark, folder, "pages").select(
+        "page_id", boilerplate.host_of(F.col("url")).alias("host"), boilerplate.visible_text(F.col("html")).alias("text")),
+        "visible-text")
     return boilerplate.drop_boilerplate(pages, "host", "text", SITE_LINE_RATIO)
 
 
