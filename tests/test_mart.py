@@ -135,3 +135,23 @@ def test_uncommitted_version_stays_invisible(spark):
     store.publish("t", spark.createDataFrame([(3, "c")], "k int, v string"))
     assert [tuple(r) for r in store.read("t").collect()] == [(3, "c")]
     assert len(store.versions("t")) == 2
+
+
+def test_newer_profiles_replace_older_ones_whole(spark):
+    """Made-up customers: one updated with less detail, one untouched, one new."""
+    row = lambda id, cpf, phone, year: (id, cpf, "Ana Lima", "1990-01-01", None, f"{id}@x.com", phone, None,
+                                        dt.datetime(year, 3, 1))
+    schema = ("id string, cpf string, nome string, nascimento string, genero string, email string, telefone string, "
+              "cep string, atualizado timestamp_ntz")
+    older = spark.createDataFrame([row("a", "1", "11987654321", 2024), row("b", "2", "11987654322", 2024)], schema)
+    newer = spark.createDataFrame([row("a", "9", None, 2026), row("c", "3", None, 2026)], schema)
+    seed = spark.createDataFrame([("a", "kept")], "id string, userid string")
+    lexicon = spark.createDataFrame([("ana", "female")], "first_name string, gender string")
+    store = TableStore(spark, fresh_dir())
+    published = jobs._publish_profiles(store, older, seed, lexicon, jobs.AGE_AS_OF).collect()
+    merge = lambda: {r.cpf: r for r in jobs._publish_profiles(store, newer, seed, lexicon, jobs.AGE_AS_OF, merge=True).collect()}
+    merged = merge()
+    assert len(published) == 2 and set(merged) == {"9", "2", "3"}
+    assert merged["9"].userid == "kept" and merged["9"].telefone is None
+    assert merged["2"] == next(r for r in published if r.cpf == "2")
+    assert merge() == merged

@@ -114,3 +114,12 @@ def test_recommendations_of_all_blocks_equal_one_block(spark, monkeypatch):
 def test_forecast_without_purchases_is_empty(spark):
     fact = spark.createDataFrame([], "empreendimento string, data timestamp_ntz, valor decimal(18,2)")
     assert models.venue_sales_forecast(fact).collect() == []
+
+
+def test_forecast_keeps_up_with_a_plain_mean_on_held_out_days(spark, sf001):
+    fact = jobs._fact(jobs._staging(spark, sf001))
+    scored, errors = models.forecast_accuracy(fact, jobs.FORECAST_FROM)
+    found = errors.first()
+    assert found["forecast_error"] <= 1.03 * found["baseline_error"]
+    venues = fact.where("empreendimento IS NOT NULL AND data < DATE '2026-09-02'").select("empreendimento").distinct()
+    assert scored.count() == 90 * venues.count()

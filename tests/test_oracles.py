@@ -28,6 +28,7 @@ CASES = [
     (jobs.resolve_gender, customers.RESOLVE_GENDER_SQL),
     (jobs.repair_email_domains, customers.REPAIR_EMAIL_DOMAINS_SQL),
     (jobs.age_band, customers.AGE_BAND_SQL),
+    (jobs.profile_history, customers.PROFILE_HISTORY_SQL),
 ]
 
 
@@ -47,6 +48,7 @@ REPORT_CASES = [
     (jobs.campaign_performance, reports.CAMPAIGN_PERFORMANCE_SQL),
     (jobs.signup_to_first_purchase, reports.SIGNUP_TO_FIRST_PURCHASE_SQL),
     (jobs.signup_cohort_retention, reports.SIGNUP_COHORT_RETENTION_SQL),
+    (jobs.wifi_visit_to_purchase, reports.WIFI_VISIT_TO_PURCHASE_SQL),
     (jobs.cross_channel_customers, reports.CROSS_CHANNEL_CUSTOMERS_SQL),
     (jobs.duplicate_identity_report, reports.DUPLICATE_IDENTITY_REPORT_SQL),
     (jobs.records_per_user, reports.RECORDS_PER_USER_SQL),

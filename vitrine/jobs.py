@@ -18,6 +18,8 @@ from vitrine.sources.tables import Staging
 
 # Reference date of age bands in reports whose output must be repeatable.
 AGE_AS_OF = dt.date(2027, 1, 1)
+# Customer records updated from this instant on are merged into the profiles of the older ones.
+UPDATES_SINCE = dt.datetime(2026, 1, 1)
 
 
 def _staging(spark: SparkSession, base_dir: str) -> Staging:
@@ -177,6 +179,47 @@ def customer_dimension(spark: SparkSession, base_dir: str, as_of: dt.date | None
     return customers.customer_dimension(clientes, registry, s.read("lexico_nomes"), as_of or AGE_AS_OF, filled)
 
 
+def publish_customers(spark: SparkSession, base_dir: str, destination: str | None = None,
+                      as_of: dt.date = AGE_AS_OF) -> DataFrame:
+    """Save the extended registry, then publish d_clientes by full reload from it."""
+    from vitrine.sources.store import TableStore
+    store = TableStore(spark, _destination(spark, "customers", destination))
+    s = _staging(spark, base_dir)
+    return _publish_profiles(store, s.read("stg_clientes"), s.read("d_userid"), s.read("lexico_nomes"), as_of)
+
+
+def _publish_profiles(store, clientes: DataFrame, seed: DataFrame, lexicon: DataFrame, as_of: dt.date,
+                      merge: bool = False) -> DataFrame:
+    """Extend the store's registry (at first ``seed``) by ``clientes`` and reload or merge their profiles."""
+    from vitrine.plans import mart
+    from vitrine.session import materialize
+    filled = materialize(customers.cpf_filled_records(clientes), "clientes-cpf")
+    extended = customers.assign_user_ids(clientes, mart.previous_registry(store, seed), filled)
+    store.publish(mart.REGISTRY_TABLE, extended, keep_definition=False)
+    profiles = customers.customer_dimension(clientes, store.read(mart.REGISTRY_TABLE), lexicon, as_of, filled)
+    store.publish("d_clientes", mart.upsert_dimension(store.read("d_clientes"), profiles) if merge else profiles)
+    return store.read("d_clientes")
+
+
+def merge_customer_updates(spark: SparkSession, base_dir: str, destination: str | None = None,
+                           since: dt.datetime = UPDATES_SINCE, as_of: dt.date = AGE_AS_OF) -> DataFrame:
+    """Publish profiles of the records before ``since``, then merge those built from newer records alone."""
+    from pyspark.sql import functions as F
+    from vitrine.sources.store import TableStore
+    store = TableStore(spark, _destination(spark, "customers", destination))
+    s = _staging(spark, base_dir)
+    clientes, seed, lexicon = s.read("stg_clientes"), s.read("d_userid"), s.read("lexico_nomes")
+    newer = F.coalesce(F.col("atualizado") >= timestamp_literal(since), F.lit(False))
+    _publish_profiles(store, clientes.where(~newer), seed, lexicon, as_of)
+    return _publish_profiles(store, clientes.where(newer), seed, lexicon, as_of, merge=True)
+
+
+def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Versions of every customer's details over time."""
+    s = _staging(spark, base_dir)
+    return customers.profile_history(s.read("stg_clientes"), s.read("d_userid"))
+
+
 def clean_brand_names(spark: SparkSession, base_dir: str) -> DataFrame:
     from vitrine.plans import brands
     return brands.clean_brand_names(_staging(spark, base_dir).read("stg_interesses"))
@@ -272,6 +315,13 @@ def cross_channel_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.cross_channel_customers(_fact(s), sessions)
 
 
+def wifi_visit_to_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import reports
+    s = _staging(spark, base_dir)
+    sessions = facts.wifi_session_fact(s.read("historico_acessos_individuais_wifi"), s.read("d_userid"))
+    return reports.wifi_visit_to_purchase(_fact(s), sessions)
+
+
 def duplicate_identity_report(spark: SparkSession, base_dir: str) -> DataFrame:
     from vitrine.plans import reports
     s = _staging(spark, base_dir)
@@ -559,3 +609,17 @@ def brand_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
 def venue_sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     from vitrine.plans import models
     return models.venue_sales_forecast(_fact(_staging(spark, base_dir)))
+
+
+# First of the days held out to score the forecast.
+FORECAST_FROM = dt.date(2026, 9, 2)
+
+
+def venue_sales_forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast against actual spend on held-out days; logs the error beside that of a plain mean."""
+    import logging
+    from vitrine.plans import models
+    from vitrine.session import materialize
+    scored, errors = models.forecast_accuracy(materialize(_fact(_staging(spark, base_dir)), "sales"), FORECAST_FROM)
+    logging.getLogger(__name__).info("venue forecast: %s", errors.first())
+    return scored

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine import presets
@@ -144,6 +144,22 @@ def customer_dimension(clientes: DataFrame, registry: DataFrame, lexicon: DataFr
     return banded.select(*DIMENSION_COLUMNS)
 
 
+def profile_history(clientes: DataFrame, registry: DataFrame) -> DataFrame:
+    """Every version of a customer's details with its period of validity.
+
+    Of several records of a userid at one update time only the survivor counts.  A record whose details equal those
+    before it continues their version; the last version of a userid is open-ended.
+    """
+    details = ["cpf", *ATTRIBUTE_COLUMNS]
+    known = attach_user_id(customers_only(clientes).where(F.col("atualizado").isNotNull()), registry)
+    rows = keep_first(known.where(F.col("userid").isNotNull()), ["userid", "atualizado"], LATEST_ORDER)
+    by_time = Window.partitionBy("userid").orderBy("atualizado")
+    now = F.struct(*details)
+    changed = rows.withColumn("__before", F.lag(now).over(by_time)).where(~F.col("__before").eqNullSafe(now))
+    return changed.select("userid", F.row_number().over(by_time).alias("version"), *details,
+                          F.col("atualizado").alias("valid_from"), F.lead("atualizado").over(by_time).alias("valid_to"))
+
+
 def age_bands(clientes: DataFrame, as_of: dt.date) -> DataFrame:
     birth = parse_birth_date(F.col("nascimento"))
     return clientes.select("id", birth.alias("nascimento"),
@@ -275,3 +291,22 @@ SELECT id, d AS nascimento,
        ELSE '70+' END AS faixa_etaria
 FROM q
 """
+
+PROFILE_HISTORY_SQL = """
+WITH known AS (
+  SELECT r.userid, c.*, row_number() OVER (
+    PARTITION BY r.userid, c.atualizado
+    ORDER BY c.id DESC, c.cpf, c.nome, c.nascimento, c.genero, c.email, c.telefone, c.cep) AS place
+  FROM stg_clientes c JOIN d_userid r ON c.id = r.id WHERE c.atualizado IS NOT NULL
+), details AS (
+  SELECT userid, cpf, nome, nascimento, genero, email, telefone, cep, atualizado,
+         row(cpf, nome, nascimento, genero, email, telefone, cep)::VARCHAR AS now
+  FROM known WHERE place = 1
+), marked AS (
+  SELECT *, lag(now) OVER (PARTITION BY userid ORDER BY atualizado) AS before FROM details
+)
+SELECT userid, CAST(row_number() OVER w AS INTEGER) AS version, cpf, nome, nascimento, genero, email, telefone, cep,
+       atualizado AS valid_from, lead(atualizado) OVER w AS valid_to
+FROM marked WHERE now IS DISTINCT FROM before
+WINDOW w AS (PARTITION BY userid ORDER BY atualizado)
+"""

@@ -326,16 +326,17 @@ def hit_rate(recs: DataFrame, held: DataFrame) -> float:
 
 # --------------------------------------------------------------- forecast
 
-def venue_sales_forecast(fact: DataFrame, horizon_days: int = 90, weeks: int = 8) -> DataFrame:
+def venue_sales_forecast(fact: DataFrame, horizon_days: int = 90, weeks: int = 8,
+                         last: dt.date | None = None) -> DataFrame:
     """Daily spend per venue for the next ``horizon_days``: mean of the same weekday over the last weeks.
 
     Days without sales count as zero.  The forecast starts the day after the
-    latest purchase of the history; without purchases there is none.
+    latest purchase of the history, or after ``last``; without purchases there is none.
     """
     daily = (fact.where(F.col("empreendimento").isNotNull())
              .groupBy("empreendimento", F.to_date("data").alias("day"))
              .agg(F.coalesce(F.sum("valor"), F.lit(0)).cast("double").alias("spend")))
-    last = daily.agg(F.max("day")).collect()[0][0]
+    last = last or daily.agg(F.max("day")).first()[0]
     if last is None:
         return daily.select("empreendimento", "day", F.col("spend").alias("forecast_spend"))
     start = last - dt.timedelta(days=7 * weeks - 1)
@@ -347,3 +348,26 @@ def venue_sales_forecast(fact: DataFrame, horizon_days: int = 90, weeks: int = 8
         F.lit(last + dt.timedelta(days=1)), F.lit(last + dt.timedelta(days=horizon_days)))).alias("day"))
     out = days.withColumn("dow", F.dayofweek("day")).join(per_dow, ["empreendimento", "dow"], "left")
     return out.select("empreendimento", "day", F.coalesce("forecast_spend", F.lit(0.0)).alias("forecast_spend"))
+
+
+def forecast_accuracy(fact: DataFrame, first_day: dt.date, days: int = 90, weeks: int = 52) -> tuple[DataFrame, DataFrame]:
+    """Actual and forecast spend per venue on the ``days`` from ``first_day`` on, forecast from earlier purchases only.
+
+    Also returns one row with the root mean square error of the forecast (``forecast_error``) and of the venue's
+    mean daily spend over the year before (``baseline_error``).
+    """
+    sales = fact.where(F.col("empreendimento").isNotNull()).withColumn("day", F.to_date("data"))
+    history = sales.where(F.col("day") < F.lit(first_day))
+    forecast = venue_sales_forecast(history, days, weeks, first_day - dt.timedelta(days=1))
+    actual = (sales.where(F.col("day").between(F.lit(first_day), F.lit(first_day + dt.timedelta(days=days - 1))))
+              .groupBy("empreendimento", "day").agg(F.sum("valor").alias("actual")))
+    scored = forecast.join(actual, ["empreendimento", "day"], "left").select(
+        "empreendimento", "day", F.coalesce("actual", F.lit(0)).cast("decimal(28,2)").alias("actual"),
+        F.col("forecast_spend").alias("forecast"))
+    usual = (history.where(F.col("day") >= F.lit(first_day - dt.timedelta(days=365)))
+             .groupBy("empreendimento").agg((F.sum("valor").cast("double") / 365).alias("usual")))
+    error = lambda guess: F.sqrt(F.avg(F.pow(guess - F.col("actual").cast("double"), F.lit(2))))
+    errors = scored.join(usual, "empreendimento", "left").agg(
+        error(F.col("forecast")).alias("forecast_error"),
+        error(F.coalesce("usual", F.lit(0.0))).alias("baseline_error"))
+    return scored, errors

@@ -107,6 +107,23 @@ def signup_cohort_retention(signups: DataFrame, fact: DataFrame) -> DataFrame:
     return active.join(sizes, "cohort").select("cohort", "months_since", "cohort_size", "active_users")
 
 
+def wifi_visit_to_purchase(fact: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per venue, how many visits (one per user and day) were followed by a purchase there after how many days.
+
+    Visits and purchases are read backwards in time, one row per day, so none is paired with all others.
+    """
+    keys = ["userid", "empreendimento"]
+    visits = sessions.where(F.col("started").isNotNull()).select(
+        *keys, F.to_date("started").alias("day"), F.lit(None).cast("date").alias("bought")).distinct()
+    purchases = fact.where(F.col("empreendimento").isNotNull()).select(
+        *keys, F.to_date("data").alias("day"), F.to_date("data").alias("bought")).distinct()
+    backwards = Window.partitionBy(*keys).orderBy(F.col("day").desc(), F.col("bought").desc_nulls_last())
+    following = F.last("bought", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (visits.unionByName(purchases).withColumn("following", following).where(F.col("bought").isNull())
+            .groupBy("empreendimento", F.date_diff("following", "day").alias("days_to_purchase"))
+            .agg(F.count("*").alias("visits")))
+
+
 def cross_channel_customers(fact: DataFrame, sessions: DataFrame) -> DataFrame:
     buyers = (fact.where(F.col("empreendimento").isNotNull()).select("empreendimento", "userid")
               .distinct().withColumn("__buys", F.lit(True)))
@@ -300,6 +317,18 @@ FROM a JOIN sz ON a.cohort = sz.cohort WHERE months_since >= 0
 GROUP BY a.cohort, months_since, cohort_size
 """)
 
+WIFI_VISIT_TO_PURCHASE_SQL = _with_fact("""
+, visits AS (SELECT DISTINCT r.userid, h.empreendimento, CAST(h.started AS DATE) AS day
+             FROM historico_acessos_individuais_wifi h JOIN d_userid r ON 'WIFI-' || CAST(h.id AS VARCHAR) = r.id
+             WHERE h.started IS NOT NULL),
+answered AS (SELECT v.userid, v.empreendimento, v.day, min(CAST(f.data AS DATE)) AS bought
+             FROM visits v LEFT JOIN fact f ON v.userid = f.userid AND v.empreendimento = f.empreendimento
+                                           AND CAST(f.data AS DATE) >= v.day
+             GROUP BY ALL)
+SELECT empreendimento, CAST(bought - day AS INTEGER) AS days_to_purchase, count(*) AS visits
+FROM answered GROUP BY ALL
+""")
+
 CROSS_CHANNEL_CUSTOMERS_SQL = _with_fact("""
 , b AS (SELECT DISTINCT empreendimento, userid FROM fact WHERE empreendimento IS NOT NULL),
 w AS (SELECT DISTINCT h.empreendimento, r.userid FROM historico_acessos_individuais_wifi h
