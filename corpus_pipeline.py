@@ -15,6 +15,8 @@ from vitrine.session import materialize
 
 # Share of a source's documents that hold a line, above which the line is boilerplate.
 SOURCE_LINE_RATIO = 0.02
+# In a small source, two documents that share a line are above that share by chance.
+SOURCE_LINE_DOCUMENTS = 3
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,8 +25,12 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take lines out of texts that many documents of the same source share; no document goes."""
-    cleaned = boilerplate.drop_boilerplate(docs, "source", "text", SOURCE_LINE_RATIO)
+    """Take lines out of texts that many documents of the same source share; no document goes.
+
+    Near duplicates count as one document, so a text does not lose its lines to its own copies.
+    """
+    cleaned = boilerplate.drop_boilerplate(docs, "source", "text", SOURCE_LINE_RATIO, SOURCE_LINE_DOCUMENTS,
+                                           counted=one_of_each_group(docs))
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
@@ -44,6 +50,25 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing.pack(packing.token_pieces(docs, tokenizer_definition(), SEQUENCE_TOKENS), SEQUENCE_TOKENS)
 
 
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The row with the smallest id of every near-duplicate group; rows without an id come last.
+
+    Rows that share the id are ordered by a hash of all columns, and of wholly equal rows one stays.  Only ids and
+    hashes are grouped; texts move for equal rows alone.
+    """
+    whole = F.xxhash64(*[x for c in docs.columns for x in (F.col(c), F.col(c).isNull())])
+    marked = docs.withColumn("__row", whole)
+    groups = simhash.near_duplicate_groups(marked, NEAR_SHINGLE, NEAR_BITS, "__row").groupBy(
+        F.col("doc_id").alias("__row"), F.col("component_id").alias("group")).agg(F.count("*").alias("n"))
+    rows = materialize(groups.join(marked.select("__row", "doc_id").distinct(), "__row"), "group-rows")
+    first = rows.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first"))
+    chosen = first.select("first.__row")
+    equal = rows.where("n > 1").join(chosen, "__row", "left_semi").select("__row")
+    others = rows.join(chosen, "__row", "left_anti").select("__row")
+    single = marked.join(others.union(equal), "__row", "left_anti")
+    return single.unionByName(marked.join(equal, "__row", "left_semi").dropDuplicates(["__row"])).select(docs.columns)
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     ids = dropped.select(F.col("doc_id").alias("__dropped")).distinct()
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["__dropped"]), "left_anti")

@@ -1,7 +1,7 @@
 """Drop lines that many pages of one site share: menus, footers, licence notes.
 
-A line's frequency is the share of its site's pages that contain it.  Only hashes of lines are grouped; the texts
-stay where they are and are filtered against their site's short list of frequent lines.
+A line's frequency is the share of its site's different pages that contain it; copies count once.  Only hashes of
+lines are grouped; the texts stay where they are and are filtered against their site's short list of frequent lines.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.common import WHITE_SPACE_CHARS
 
-# A line on fewer pages than this is never boilerplate, however small its site.
+# A line on fewer different pages than this is never boilerplate, however small its site.
 MIN_PAGES = 3
 
 BLOCK_TAGS = "address|article|aside|body|br|div|dd|dl|dt|footer|form|h[1-6]|head|header|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul"
@@ -38,13 +38,16 @@ def is_blank(line: Column) -> Column:
 
 
 def frequent_lines(pages: DataFrame, site: str, text: str, max_ratio: float, min_pages: int = MIN_PAGES) -> DataFrame:
-    """``(__site, __frequent)``: per site the hashes of lines on more than ``max_ratio`` of its pages.
+    """``(__site, __frequent)``: per site the hashes of lines on more than ``max_ratio`` of its different pages.
 
     The list is bounded by the site's average number of lines per page divided by ``max_ratio``.
     """
-    totals = pages.groupBy(F.col(site).alias("t_site")).agg(F.count("*").alias("pages"))
     lines = F.array_distinct(F.transform(F.filter(F.split(text, "\n"), lambda x: ~is_blank(x)), line_hash))
-    counts = (pages.select(F.col(site).alias("__site"), F.explode(lines).alias("line"))
+    different = (pages.select(F.col(site).alias("__site"), F.xxhash64(text).alias("page"), lines.alias("lines"))
+                 .dropDuplicates(["__site", "page"]))
+    totals = (pages.select(F.col(site).alias("t_site"), F.xxhash64(text).alias("page")).distinct()
+              .groupBy("t_site").agg(F.count("*").alias("pages")))
+    counts = (different.select("__site", F.explode("lines").alias("line"))
               .groupBy("__site", "line").agg(F.count("*").alias("with_line")).where(F.col("with_line") >= min_pages))
     return (counts.join(totals, F.col("__site").eqNullSafe(F.col("t_site")))
             .where(F.col("with_line") > F.lit(max_ratio) * F.col("pages"))
@@ -52,13 +55,14 @@ def frequent_lines(pages: DataFrame, site: str, text: str, max_ratio: float, min
 
 
 def drop_boilerplate(pages: DataFrame, site: str, text: str, max_ratio: float,
-                     min_pages: int = MIN_PAGES) -> DataFrame:
+                     min_pages: int = MIN_PAGES, counted: DataFrame | None = None) -> DataFrame:
     """The same rows with frequent lines taken out of ``text``, and ``n_removed``, their number (an input column of that name is replaced).
 
     Lines are compared without white space at their ends and blank lines always stay.  Pages without a site form
-    one site.  A null text stays null; a text may end up empty, but no row is dropped.
+    one site.  Frequencies are those in ``counted``, by default in ``pages`` itself.  A null text stays null; a text may
+    end up empty, but no row is dropped.
     """
-    found = frequent_lines(pages, site, text, max_ratio, min_pages)
+    found = frequent_lines(pages if counted is None else counted, site, text, max_ratio, min_pages)
     lines = F.split("text", "\n")
     keep = F.filter(lines, lambda x: is_blank(x) | ~F.array_contains(F.col("__frequent"), line_hash(x)))
     listed = F.col("__frequent").isNotNull() & F.col("text").isNotNull()
