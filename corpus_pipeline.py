@@ -35,9 +35,8 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    groups = simhash.near_duplicate_groups(docs, NEAR_SHINGLE, NEAR_BITS)
-    return without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    """Keep one row of every near-duplicate group."""
+    return one_of_each_group(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
