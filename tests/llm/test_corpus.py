@@ -30,7 +30,7 @@ def corpus():
     shared, base = text(60), text(150)
     texts = [text(rng.randint(1, 200)) for _ in range(30)] + [base] * 4 + [base.replace(" ", "\n", 5)]
     texts += [text(20) + "\n" + shared + " " + text(20) for _ in range(5)] + ["be " * 300, "x" * 700, "\t \n", "", None]
-    texts += [base[:400] + " changed " + base[400:], text(5000), "A B <|endoftext|> it's, ÇA! 12,5", "## $$ " * 30]
+    texts += [base[:400] + " changed " + base[400:], text(5000), "A B <|endoftext|> it's, ÇA! 12,5 İstanbul \u0958लम", "## $$ " * 30]
     rows = [(i, t, [None, "en", "fr"][i % 3], [None, "a", "b", ""][i % 4], len(t or ""), 1, 2, 3) for i, t in enumerate(texts)]
     return rows + rows[3:5]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from functools import lru_cache
 
 import numpy as np
@@ -13,6 +14,11 @@ MAX_WORDS = 1_500_000
 END_MARKS = b".,;:!?"
 
 
+def is_one_unit(word: str) -> bool:
+    """Whether the tokenizer sees letters only; composing and lower-casing turn some letters into letter and mark."""
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+
+
 class WordTokens(dict):
     """Token ids per white-space separated word, as little-endian 32-bit bytes.
 
@@ -45,8 +51,12 @@ class WordTokens(dict):
             new.discard(w)
             new.update(x for x in (w[:-1], w[-1:]) if x not in self)
         named = [(w, w.decode("utf-8", "replace")) for w in new]
-        letters = [(w, t) for w, t in named if t.isalpha()]  # one unit each: its last token is marked as a word's end
-        others = [(w, t) for w, t in named if not t.isalpha() and "<|" not in t]
+        letters, others = [], []
+        for w, t in named:
+            if is_one_unit(t):
+                letters.append((w, t))  # its last token is marked as a word's end
+            elif "<|" not in t:
+                others.append((w, t))
         self.remember(letters, " ", lambda ids: np.flatnonzero(self.ends[ids]) + 1, 0)
         self.remember(others, f" {self.separator} ", lambda ids: np.append(np.flatnonzero(ids == self.mark), len(ids)), 4)
         for w, t in named:
