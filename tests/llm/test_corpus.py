@@ -236,3 +236,15 @@ def test_quality_model_on_held_out_documents(spark):
     odd = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     assert all(0 <= r.score <= 1 for r in quality_model.score_documents(odd, model).collect())
     assert quality_model.fit(docs, labels.where("false"), "quality").scorer()(b"any text") == 0.5
+
+
+def test_quality_model_reads_words_to_their_end():
+    rng = random.Random(4)
+    # Made-up texts without spaces that differ by class only behind the first 200 bytes.
+    text = lambda letters: ("".join(rng.choices("abcd", k=200)) + "".join(rng.choices(letters, k=300))).encode()
+    labels = [i % 2 for i in range(200)]
+    model = quality_model.train([text(("efgh", "ijkl")[y]) for y in labels], labels)
+    score = model.scorer()
+    assert all(score(text("ijkl")) > 0.5 > score(text("efgh")) for _ in range(20))
+    word = text("efgh")
+    assert quality_model.gram_hashes(word, 3).tolist() == [zlib.crc32(word[i:i + 3], 3) for i in range(len(word) - 2)]

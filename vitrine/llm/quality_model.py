@@ -28,15 +28,35 @@ RATE = 0.4
 # Stands for a word equal to the one before it.
 AGAIN = b"\0again"
 MAX_WORDS = 1_000_000
+# Longer words, such as paragraphs in scripts without spaces, are computed in numpy and not remembered.
+LONG_WORD = 64
+CRC_TABLE = np.array([zlib.crc32(bytes([i]), 0xFFFFFFFF) ^ 0xFFFFFFFF for i in range(256)], np.uint32)
 
 
-def features(word: bytes) -> list[int]:
-    """Buckets of the word and of its character n-grams, its ends marked."""
-    marked = b"<" + word[:64] + b">"
+def gram_hashes(marked: bytes, n: int) -> np.ndarray:
+    """``zlib.crc32(gram, n)`` of every ``n`` neighbouring bytes."""
+    data = np.frombuffer(marked, np.uint8)
+    crc = np.full(len(data) - n + 1, n ^ 0xFFFFFFFF, np.uint32)
+    for i in range(n):
+        crc = CRC_TABLE[(crc ^ data[i:i + len(crc)]) & 0xFF] ^ (crc >> 8)
+    return crc ^ 0xFFFFFFFF
+
+
+def features(word: bytes) -> list[int] | np.ndarray:
+    """Buckets of the word and of all its character n-grams, its ends marked."""
+    marked = b"<" + word + b">"
+    if len(word) > LONG_WORD:
+        return np.concatenate([[zlib.crc32(word)], *(gram_hashes(marked, n) for n in GRAMS)]) % BUCKETS
     return [zlib.crc32(word) % BUCKETS, *(zlib.crc32(marked[i:i + n], n) % BUCKETS
                                           for n in GRAMS for i in range(len(marked) - n + 1))]
 
 
+def forget_long(known: dict, new: set[bytes]) -> None:
+    for w in new:
+        if len(w) > LONG_WORD:
+            del known[w]
+
+
 @dataclass
 class QualityModel:
     """Per-bucket scores in favour of label 1 and the layer's bias."""
@@ -55,9 +75,11 @@ class QualityModel:
             found = (text or b"").split()
             if len(known) > MAX_WORDS:
                 known.clear()
-            for w in set(found).difference(known):
+            new = set(found).difference(known)
+            for w in new:
                 known[w] = value(w)
             total = sum(map(known.__getitem__, found)) + sum(map(eq, found, found[1:])) * value(AGAIN)
+            forget_long(known, new)
             logit = self.bias + (total.real / total.imag if found else 0.0)
             return float(1 / (1 + np.exp(-np.clip(logit, -60, 60))))
 
@@ -71,9 +93,11 @@ def train(texts: list[bytes | None], labels: list[int], seed: int = 7) -> Qualit
     bags = []
     for text in texts:
         found = (text or b"").split()
-        for w in set(found).difference(known):
+        new = set(found).difference(known)
+        for w in new:
             known[w] = np.array(features(w), np.int32)
         buckets = np.concatenate([again[:0], *map(known.__getitem__, found), np.tile(again, sum(map(eq, found, found[1:])))])
+        forget_long(known, new)
         ids, counts = np.unique(buckets, return_counts=True)
         bags.append((ids, (counts / max(1, len(buckets))).astype(np.float32)))
     rng = np.random.default_rng(seed)
