@@ -90,6 +90,20 @@ def test_repeated_words(docs, rows, empty, crowd):
     assert factors.remove_repeated_words(empty, 35).count() == 0
 
 
+def test_periodic_texts_repeat_themselves(spark):
+    rng = random.Random(6)
+    for window, longest, remove in ((200, 210, substrings.remove_repeated_bytes), (35, 45, factors.remove_repeated_words)):
+        units = [[f"{rng.getrandbits(32):08x}" for _ in range(p)] for p in range(1, longest)]
+        if window == 200:
+            units = [["".join(u)[:p]] for p, u in enumerate(units, 1)]
+        between = "" if window == 200 else " "
+        texts = [between.join(u * max(3, 2 + window // p)) for p, u in enumerate(units, 1)]
+        split = str.split if between else str.encode
+        want = {i: sum(c) for i, c in enumerate(repeated([split(t) for t in texts], window))}
+        got = remove(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), window).collect()
+        assert {r.doc_id: r.n_removed if between else r.n_bytes - len(r.kept) for r in got} == want
+
+
 def test_near_duplicate_groups(docs, rows, empty):
     def fingerprint(text):
         w = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())

@@ -65,7 +65,7 @@ def anchored(grams: np.ndarray, windows: int) -> tuple[np.ndarray, np.ndarray, n
     # A gram is an anchor if it equals the largest minimum of the windows that hold it.
     edge = np.full(width - 1, TOP, np.uint64)
     at = np.flatnonzero(~window_minima(np.concatenate([edge, ~smallest, edge]), width) == grams)
-    close = (grams[at[1:]] == grams[at[:-1]]) & (at[1:] - at[:-1] < width)
+    close = (grams[at[1:]] == grams[at[:-1]]) & (at[1:] - at[:-1] <= width)  # in one run of windows
     return first, np.concatenate([change, [len(smallest) - 1]]), anchor, np.isin(anchor, grams[at[1:][close]])
 
 
