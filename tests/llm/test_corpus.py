@@ -192,6 +192,16 @@ def test_quality_counts_and_verdicts(docs, rows, empty):
     assert quality_rules.judge(empty).count() == 0
 
 
+def test_usual_ranges_change_smoothly_with_the_size_of_a_group(spark):
+    def highest(n):
+        lengths = [("a", 15.0)] * n + [("b", 5.0)] * 1000
+        rates = spark.createDataFrame([("en", s, 0.0, x, 0.0, 0.0) for s, x in lengths], ["lang", "source", *quality_rules.ROOM])
+        return {r.g_source: r.word_length_high for r in quality_rules.usual_ranges(rates).collect()}["a"]
+
+    few, fewer, more, many = map(highest, (20, 199, 200, 900))
+    assert few < fewer < more < many and more - fewer < 0.1
+
+
 def test_frequent_lines_of_a_site_go(spark):
     pages = [(i, "s" if i < 8 else None, f"menu\nown {i}\n\n menu ") for i in range(10)] + [(10, "s", None), (11, "t", "menu")]
     df = spark.createDataFrame(pages, "id int, site string, text string")

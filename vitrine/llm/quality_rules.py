@@ -18,8 +18,9 @@ MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 SYMBOLS = "#*$%&|<>"
 
-# A group with fewer documents than this is judged by its language, and a small language by the whole table.
-MIN_GROUP = 200
+# With this many documents a group's own quantiles weigh as much as those of its language, and a language's as much as
+# those of the whole table; with more documents they weigh more.
+EVEN_GROUP = 200
 SKETCH_SIZE = 400
 # How many times the middle half's width a rate may lie outside it.
 REACH = 3.0
@@ -72,11 +73,17 @@ def usual_ranges(rates: DataFrame) -> DataFrame:
     overall = sketches.agg(*merged)
     joined = (sketches.alias("s").join(by_lang.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))
               .crossJoin(F.broadcast(overall).alias("a")))  # the table's one summary row
+
+    def blended(rate: str, q: float) -> Column:
+        value = F.kll_sketch_get_quantile_double(f"a.{rate}", F.lit(q))
+        for level in "ls":
+            weight = F.col(f"{level}.n") / (F.col(f"{level}.n") + EVEN_GROUP)
+            value += weight * (F.kll_sketch_get_quantile_double(f"{level}.{rate}", F.lit(q)) - value)
+        return value
+
     bounds = []
     for r, room in ROOM.items():
-        sketch = F.when(F.col("s.n") >= MIN_GROUP, F.col(f"s.{r}")).when(
-            F.col("l.n") >= MIN_GROUP, F.col(f"l.{r}")).otherwise(F.col(f"a.{r}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = blended(r, 0.25), blended(r, 0.75)
         reach = F.greatest(F.lit(room), F.lit(REACH) * (high - low))
         bounds += [(low - reach).alias(f"{r}_low"), (high + reach).alias(f"{r}_high")]
     return joined.select(F.col("s.lang").alias("g_lang"), F.col("s.source").alias("g_source"), *bounds)
