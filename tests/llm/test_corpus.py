@@ -206,8 +206,10 @@ def test_frequent_lines_of_a_site_go(spark):
     pages = [(i, "s" if i < 8 else None, f"menu\nown {i}\n\n menu ") for i in range(10)] + [(10, "s", None), (11, "t", "menu")]
     df = spark.createDataFrame(pages, "id int, site string, text string")
     got = {r.id: (r.text, r.n_removed) for r in boilerplate.drop_boilerplate(df, "site", "text", 0.5).collect()}
-    assert got[0] == ("own 0\n", 2) and got[9] == ("menu\nown 9\n\n menu ", 0)  # two pages are too few to judge
-    assert got[10] == (None, 0) and got[11] == ("menu", 0)
+    assert got[0] == ("own 0\n", 2) and got[9] == ("own 9\n", 2)  # two pages are enough
+    assert got[10] == (None, 0) and got[11] == ("menu", 0)  # a single one is not
+    copies = spark.createDataFrame([(i, "s", "menu\nown") for i in range(2)], "id int, site string, text string")
+    assert [r.n_removed for r in boilerplate.drop_boilerplate(copies, "site", "text", 0.5).collect()] == [0, 0]
     html = spark.createDataFrame([("<p>One <b>two</b></p><script>x<p></script><!-- n --><li>3",)], "h string")
     assert html.select(boilerplate.visible_text(F.col("h"))).first()[0].split() == ["One", "two", "3"]
     assert boilerplate.drop_boilerplate(df.where("false"), "site", "text", 0.5).count() == 0

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vitrine.llm.common import WHITE_SPACE_CHARS
 
 # A line on fewer different pages than this is never boilerplate, however small its site.
-MIN_PAGES = 3
+MIN_PAGES = 2
 
 BLOCK_TAGS = "address|article|aside|body|br|div|dd|dl|dt|footer|form|h[1-6]|head|header|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul"
 
