@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import (boilerplate, factors, mixing, packing, quality_model, quality_rules, sharding, simhash,
-                         substrings, vector_search)
+from vitrine.llm import (boilerplate, factors, hard_negatives, mixing, packing, periodic_runs, quality_model, quality_rules,
+                         secret_scan, sharding, simhash, substrings, vector_search)
 from vitrine.session import materialize, share_package_with_workers
 
 SHARDS = 40
@@ -21,6 +21,8 @@ SEQUENCE_TOKENS = 2048
 SITE_LINE_RATIO = 0.3
 NEIGHBOURS = 10
 REPEATED_BYTES, REPEATED_WORDS = 200, 35
+SHORTEST_PERIODIC_RUN = 12
+ANCHOR_STEP = 50
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -101,3 +103,35 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document's tokens in sequences of 2,048."""
     pieces = packing.token_pieces(table(spark, folder, "documents"), tokenizer_definition(), SEQUENCE_TOKENS)
     return packing.pack(pieces, SEQUENCE_TOKENS)
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """Per document, the longest stretch that repeats with a period, and digests of all stretches and of what is left.
+
+    A stretch has at least 12 words and two periods.  The digest of stretches covers one line each of start, length
+    and period.
+    """
+    found = periodic_runs.collapse_periodic_runs(docs, SHORTEST_PERIODIC_RUN)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.col2")).alias("start"),
+        F.col("longest.length"), (-F.col("longest.col3")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.col3")).alias("exponent_milli"),
+        F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Three hard negatives for each of the five best positives of every fiftieth vector, with whole-number scores."""
+    found = hard_negatives.hard_negatives(vectors, F.col("vec_id") % ANCHOR_STEP == 0)
+    return found.withColumns({c: F.col(c).cast("long") for c in ("positive_score", "negative_score")})
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts of the fixed kinds, a digest of their places, and all places."""
+    found = secret_scan.scan(table(spark, folder, "documents"))
+    fixed = F.filter("spans", lambda s: s["kind"] != "guess")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
