@@ -195,7 +195,7 @@ def test_quality_counts_and_verdicts(docs, rows, empty):
 def test_usual_ranges_change_smoothly_with_the_size_of_a_group(spark):
     def highest(n):
         lengths = [("a", 15.0)] * n + [("b", 5.0)] * 1000
-        rates = spark.createDataFrame([("en", s, 0.0, x, 0.0, 0.0) for s, x in lengths], ["lang", "source", *quality_rules.ROOM])
+        rates = spark.createDataFrame([("en", s, 0.0, x, 0.0, 0.0) for s, x in lengths], ["lang", "source", *quality_rules.USUAL])
         return {r.g_source: r.word_length_high for r in quality_rules.usual_ranges(rates).collect()}["a"]
 
     few, fewer, more, many = map(highest, (20, 199, 200, 900))

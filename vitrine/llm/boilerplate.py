@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.common import WHITE_SPACE_CHARS
+from vitrine.session import materialize
 
 # A line on fewer different pages than this is never boilerplate, however small its site.
 MIN_PAGES = 2
@@ -37,9 +38,12 @@ def is_blank(line: Column) -> Column:
     return F.trim(line, F.lit(WHITE_SPACE_CHARS)) == ""
 
 
-def frequent_lines(pages: DataFrame, site: str, text: str, max_ratio: float, min_pages: int = MIN_PAGES) -> DataFrame:
+def frequent_lines(pages: DataFrame, site: str, text: str, max_ratio: float, min_pages: int = MIN_PAGES,
+                   spread: float = 0.0) -> DataFrame:
     """``(__site, __frequent)``: per site the hashes of lines on more than ``max_ratio`` of its different pages.
 
+    A line on that share of the pages by chance varies in number by about the square root of the expected number; it
+    has to exceed that number by ``spread`` times as much.
     The list is bounded by the site's average number of lines per page divided by ``max_ratio``.
     """
     lines = F.array_distinct(F.transform(F.filter(F.split(text, "\n"), lambda x: ~is_blank(x)), line_hash))
@@ -50,19 +54,21 @@ def frequent_lines(pages: DataFrame, site: str, text: str, max_ratio: float, min
     counts = (different.select("__site", F.explode("lines").alias("line"))
               .groupBy("__site", "line").agg(F.count("*").alias("with_line")).where(F.col("with_line") >= min_pages))
     return (counts.join(totals, F.col("__site").eqNullSafe(F.col("t_site")))
-            .where(F.col("with_line") > F.lit(max_ratio) * F.col("pages"))
+            .where(F.col("with_line") > max_ratio * F.col("pages") + spread * F.sqrt(max_ratio * F.col("pages")))
             .groupBy("__site").agg(F.collect_list("line").alias("__frequent")))
 
 
 def drop_boilerplate(pages: DataFrame, site: str, text: str, max_ratio: float,
-                     min_pages: int = MIN_PAGES, counted: DataFrame | None = None) -> DataFrame:
+                     min_pages: int = MIN_PAGES, counted: DataFrame | None = None, spread: float = 0.0) -> DataFrame:
     """The same rows with frequent lines taken out of ``text``, and ``n_removed``, their number (an input column of that name is replaced).
 
     Lines are compared without white space at their ends and blank lines always stay.  Pages without a site form
     one site.  Frequencies are those in ``counted``, by default in ``pages`` itself.  A null text stays null; a text may
     end up empty, but no row is dropped.
     """
-    found = frequent_lines(pages if counted is None else counted, site, text, max_ratio, min_pages)
+    # Stored first, so that the join knows how short the list is and the texts need not move.
+    found = materialize(frequent_lines(pages if counted is None else counted, site, text, max_ratio, min_pages, spread),
+                        "frequent-lines")
     lines = F.split("text", "\n")
     keep = F.filter(lines, lambda x: is_blank(x) | ~F.array_contains(F.col("__frequent"), line_hash(x)))
     listed = F.col("__frequent").isNotNull() & F.col("text").isNotNull()

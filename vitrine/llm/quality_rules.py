@@ -1,8 +1,8 @@
 """Quality rules whose cut-offs adapt to each language and source.
 
 Simple counts per text are turned into rates.  Mergeable quantile sketches of the rates per language and source
-say what is usual there; a document fails when a rate lies far outside its group's middle half.  Two base rules
-hold everywhere: too few words, or too much of the text in repeated passages.
+say what is usual there; a document fails when a rate lies far outside that range.  Two base rules hold
+everywhere: too few words, or too much of the text in repeated passages.
 """
 
 from __future__ import annotations
@@ -22,10 +22,12 @@ SYMBOLS = "#*$%&|<>"
 # those of the whole table; with more documents they weigh more.
 EVEN_GROUP = 200
 SKETCH_SIZE = 400
-# How many times the middle half's width a rate may lie outside it.
-REACH = 3.0
-# Rate -> smallest distance from the middle half that counts as unusual, so an even group rejects no one.
-ROOM = {"symbol_rate": 0.2, "word_length": 2.5, "repeat_rate": 0.2, "dup_line_rate": 0.4}
+# Rate -> the quantile up to which it is usual, and how many times its distance from the median a rate may lie beyond.
+# The first two are high throughout bad texts, which may make up a quarter of a group; repeats are rare in most texts,
+# so what is usual shows in the tail only.
+USUAL = {"symbol_rate": (0.75, 8.0), "word_length": (0.75, 8.0), "repeat_rate": (0.99, 2.0), "dup_line_rate": (0.99, 2.0)}
+# Where a rate is the same in nearly all texts of a group, it may still differ by this much.
+LEAST_ROOM = 0.05
 
 
 def repeated_words(tokens: Column, window: int = REPEAT_WINDOW) -> Column:
@@ -67,8 +69,8 @@ def text_counts(text: Column) -> dict[str, Column]:
 def usual_ranges(rates: DataFrame) -> DataFrame:
     """``(lang, source)`` with the lowest and highest usual value of every rate."""
     sketches = materialize(rates.groupBy("lang", "source").agg(F.count("*").alias("n"), *[
-        F.kll_sketch_agg_double(r, SKETCH_SIZE).alias(r) for r in ROOM]), "quality-sketches")
-    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(r, SKETCH_SIZE).alias(r) for r in ROOM]]
+        F.kll_sketch_agg_double(r, SKETCH_SIZE).alias(r) for r in USUAL]), "quality-sketches")
+    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(r, SKETCH_SIZE).alias(r) for r in USUAL]]
     by_lang = sketches.groupBy("lang").agg(*merged)
     overall = sketches.agg(*merged)
     joined = (sketches.alias("s").join(by_lang.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))
@@ -82,10 +84,10 @@ def usual_ranges(rates: DataFrame) -> DataFrame:
         return value
 
     bounds = []
-    for r, room in ROOM.items():
-        low, high = blended(r, 0.25), blended(r, 0.75)
-        reach = F.greatest(F.lit(room), F.lit(REACH) * (high - low))
-        bounds += [(low - reach).alias(f"{r}_low"), (high + reach).alias(f"{r}_high")]
+    for r, (tail, reach) in USUAL.items():
+        middle = blended(r, 0.5)
+        for name, sign, value in (("low", -1, blended(r, 1 - tail)), ("high", 1, blended(r, tail))):
+            bounds.append((value + reach * (value - middle) + sign * LEAST_ROOM).alias(f"{r}_{name}"))
     return joined.select(F.col("s.lang").alias("g_lang"), F.col("s.source").alias("g_source"), *bounds)
 
 
@@ -107,7 +109,7 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
         "dup_line_rate": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))})
     base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     usual = F.lit(True)
-    for r in ROOM:
+    for r in USUAL:
         usual &= F.col(r).between(F.col(f"{r}_low"), F.col(f"{r}_high"))
     return rates.join(usual_ranges(rates), F.col("lang").eqNullSafe(F.col("g_lang"))
                       & F.col("source").eqNullSafe(F.col("g_source"))).select(
