@@ -6,7 +6,7 @@ columns of ``docs``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import boilerplate, mixing, packing, quality_rules, simhash
@@ -15,13 +15,15 @@ from vitrine.session import materialize
 
 # Share of a source's documents that hold a line, above which the line is boilerplate.
 SOURCE_LINE_RATIO = 0.02
-# In a small source, two documents that share a line are above that share by chance.
-SOURCE_LINE_DOCUMENTS = 3
+# A line may be on so many standard deviations more documents by chance; this matters in small sources.
+SOURCE_LINE_SPREAD = 3.0
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the adaptive quality rules reject; rows that share an id go together."""
-    return without(docs, quality_rules.judge(docs).where(~F.col("kept")))
+    """Drop the documents that the adaptive quality rules reject, each row by its own text, language and source."""
+    rows = docs.select(F.struct("*").alias("doc"), row_hash(docs).alias("row"), "text", "lang", "source")
+    rejected = quality_rules.judge(rows, "row").where(~F.col("kept")).select(F.col("doc_id").alias("row")).distinct()
+    return rows.join(rejected, "row", "left_anti").select("doc.*")
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,8 +31,8 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Near duplicates count as one document, so a text does not lose its lines to its own copies.
     """
-    cleaned = boilerplate.drop_boilerplate(docs, "source", "text", SOURCE_LINE_RATIO, SOURCE_LINE_DOCUMENTS,
-                                           counted=one_of_each_group(docs))
+    cleaned = boilerplate.drop_boilerplate(docs, "source", "text", SOURCE_LINE_RATIO,
+                                           spread=SOURCE_LINE_SPREAD, counted=one_of_each_group(docs))
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
@@ -49,28 +51,28 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing.pack(packing.token_pieces(docs, tokenizer_definition(), SEQUENCE_TOKENS), SEQUENCE_TOKENS)
 
 
+def row_hash(docs: DataFrame) -> Column:
+    """A number that tells different rows apart; wholly equal rows share it."""
+    return F.xxhash64(*[x for c in docs.columns for x in (F.col(c), F.col(c).isNull())])
+
+
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The row with the smallest id of every near-duplicate group; rows without an id come last.
 
     Rows that share the id are ordered by a hash of all columns, and of wholly equal rows one stays.  Only ids and
     hashes are grouped; texts move for equal rows alone.
     """
-    whole = F.xxhash64(*[x for c in docs.columns for x in (F.col(c), F.col(c).isNull())])
-    marked = docs.withColumn("__row", whole)
-    groups = simhash.near_duplicate_groups(marked, NEAR_SHINGLE, NEAR_BITS, "__row").groupBy(
-        F.col("doc_id").alias("__row"), F.col("component_id").alias("group")).agg(F.count("*").alias("n"))
-    rows = materialize(groups.join(marked.select("__row", "doc_id").distinct(), "__row"), "group-rows")
-    first = rows.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first"))
-    chosen = first.select("first.__row")
-    equal = rows.where("n > 1").join(chosen, "__row", "left_semi").select("__row")
-    others = rows.join(chosen, "__row", "left_anti").select("__row")
-    single = marked.join(others.union(equal), "__row", "left_anti")
-    return single.unionByName(marked.join(equal, "__row", "left_semi").dropDuplicates(["__row"])).select(docs.columns)
-
-
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    ids = dropped.select(F.col("doc_id").alias("__dropped")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["__dropped"]), "left_anti")
+    marked = docs.select(F.struct("*").alias("doc"), row_hash(docs).alias("row"), "doc_id", "text")
+    groups = simhash.near_duplicate_groups(marked, NEAR_SHINGLE, NEAR_BITS, "row").groupBy(
+        F.col("doc_id").alias("row"), F.col("component_id").alias("group")).agg(F.count("*").alias("n"))
+    rows = materialize(groups.join(marked.select("row", "doc_id").distinct(), "row"), "group-rows")
+    first = rows.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    chosen = first.select("first.row")
+    equal = rows.where("n > 1").join(chosen, "row", "left_semi").select("row")
+    others = rows.join(chosen, "row", "left_anti").select("row")
+    single = marked.join(others.union(equal), "row", "left_anti")
+    repeated = marked.join(equal, "row", "left_semi").dropDuplicates(["row"])
+    return single.union(repeated).select("doc.*")
 
 
 STAGES = [
