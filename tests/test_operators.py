@@ -13,6 +13,8 @@ from vitrine.functions.email import repair_email
 from vitrine.functions.gender import override_gender
 from vitrine.functions.phone import normalize_phone
 from vitrine.operators.chains import chain_depth
+from vitrine.operators import fill
+from vitrine.session import materialize
 from vitrine.operators.fill import group_fill, group_fill_single_window
 from vitrine.operators.ranking import global_position, global_rank
 from vitrine.operators.survivors import keep_first
@@ -70,13 +72,29 @@ def test_fill_matches_python_on_hot_keys_and_null_times(spark, seed):
         return (_nulls_last(r[1]), _nulls_last(r[2]), _nulls_last(r[3]))
 
     expected = sorted(python_fill(rows, 0, 3, order_key), key=str)
-    chunks = [F.col("ts").isNull(), F.coalesce(F.date_trunc("day", "ts"), F.lit(dt.datetime(1900, 1, 1))),
-              F.when(F.col("ts").isNull(), F.substring("id", 1, 4)).otherwise(F.lit(""))]
-    for out in (group_fill(df, "key", ["v"], ORDER, chunks), group_fill(df, "key", ["v"], ORDER),
-                group_fill_single_window(df, "key", ["v"], ORDER)):
+    for out in (group_fill(df, "key", ["v"], ORDER), group_fill_single_window(df, "key", ["v"], ORDER)):
         assert sorted((tuple(r) for r in out.collect()), key=str) == expected
 
 
+def test_a_bulk_load_with_one_key_and_time_is_filled_by_many_tasks(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(fill, "materialize", lambda df, label: stored.append(materialize(df, label)) or stored[-1])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = [("hot", T, f"r{i:05d}", f"v{i}" if i % 997 == 5 else None) for i in range(4000)] + [("hot", T, "same", None)] * 4000
+        df = spark.createDataFrame(rows, "key string, ts timestamp_ntz, id string, v string")
+        got = group_fill(df, "key", ["v"], ORDER).collect()
+        per_range = [r["count"] for r in stored[0].groupBy("__range").count().collect()]
+        earlier = {r.id: r["__near_v"] for r in fill.carry_known(df, "key", ["v"], ORDER).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(per_range) > 4 and max(per_range) < 3000
+    known = [i for i in range(4000) if i % 997 == 5]
+    want = {f"r{i:05d}": f"v{next((k for k in known if k >= i), known[-1])}" for i in range(4000)}
+    assert {r.id: r.v for r in got} == {**want, "same": f"v{known[-1]}"} and len(got) == len(rows)
+    assert earlier["r00005"] is None and earlier["r00006"] == "v5" and earlier["same"] == f"v{known[-1]}"
+
+
 def test_keep_first_null_keys_form_one_group(spark):
     df = spark.createDataFrame([(None, 2), (None, 1), ("a", 5), ("a", 3)], "k string, v int")
     got = sorted((tuple(r) for r in keep_first(df, ["k"], [("v", True)]).collect()), key=str)

@@ -444,6 +444,25 @@ def reload_mart_table(spark: SparkSession, base_dir: str, destination: str | Non
     return store.read("f_cadastros_raw")
 
 
+def merge_split_identities(spark: SparkSession, base_dir: str, destination: str | None = None,
+                           as_of: dt.date = AGE_AS_OF) -> DataFrame:
+    """Merge userids of one person in the registry and all mart tables; every registered id with its old and new userid.
+
+    Without a mart at ``destination``, one is first published there for the registry as it is.
+    """
+    from pyspark.sql import functions as F
+    from vitrine.plans import mart
+    from vitrine.sources.store import TableStore
+    store = TableStore(spark, _destination(spark, "mart", destination))
+    inputs = _inputs(spark, base_dir)
+    if not store.exists(mart.REGISTRY_TABLE):
+        mart.publish_from_registry(store, inputs, as_of)
+    before = store.read(mart.REGISTRY_TABLE)
+    replaced = mart.merge_split_identities(store, inputs["stg_clientes"], as_of)
+    return before.join(replaced, "userid", "left").select(
+        "id", "userid", F.coalesce("merged_userid", "userid").alias("merged_userid"))
+
+
 def sampled_test_refresh(spark: SparkSession, base_dir: str, destination: str | None = None,
                          n: int | None = None, seed: int = SAMPLE_SEED) -> DataFrame:
     """Refresh on random samples into a separate mart and registry; report sample sizes."""
@@ -561,6 +580,20 @@ def stream_new_user_registration(spark: SparkSession, base_dir: str, destination
     return sink.registry()
 
 
+def register_arrivals(spark: SparkSession, base_dir: str, destination: str, initial: DataFrame) -> DataFrame:
+    """Register the customer records that were added to ``<base_dir>/stg_clientes.parquet`` since the last call.
+
+    Loads are added to that folder in the order of their records.  ``destination`` keeps the stream's progress and
+    what it registered; ``initial`` is the registry from before the stream.  Returns the registry.
+    """
+    from vitrine.streaming.arrivals import ArrivalRegistry
+    path = f"{base_dir.rstrip('/')}/stg_clientes.parquet"
+    sink = ArrivalRegistry(spark, destination, initial)
+    arrived = spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
+    _run_stream(arrived.writeStream.foreachBatch(sink), f"{destination}/_checkpoint")
+    return sink.registry()
+
+
 def identity_components(spark: SparkSession, base_dir: str) -> DataFrame:
     from vitrine.plans import identity
     return identity.identity_components(_staging(spark, base_dir).read("stg_clientes"))

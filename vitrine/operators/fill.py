@@ -1,27 +1,17 @@
-"""Group fill: a null takes the next later known value of its group, else the latest earlier one.
-
-Within a group (rows sharing ``key``) and a total row ``order``, a null in a
-fill column takes the value of the nearest *later* row that has one; when no
-later row has one it takes the value of the latest earlier row.  Known values
-are never overwritten.  Rows with a null key pass through unchanged and never
-lend or receive values.
-
-The fill runs in two levels so that one huge group (a placeholder key can
-hold a large share of all rows) never lands in one task:
-
-1. Rows are partitioned by ``(key, chunk)``, where ``chunk`` are columns
-   that never decrease along the order (for instance the day of a
-   timestamp).  One descending running window per partition gives each row
-   the nearest later known value inside its chunk.  Each chunk's earliest
-   and latest known values come from a grouped ``min_by``/``max_by``, which
-   Spark aggregates partially before the shuffle.
-2. The per-chunk summaries (one row per key and chunk, so bounded by the
-   number of chunks, not of rows) are scanned per key to find the first
-   known value of any later chunk and the key's latest known value.
-
-Rows with a null key are spread over partitions by a hash of their content.
-Each level uses only running or whole-partition frames, so the cost is linear
-in the group size.
+"""Fill and carry known values along an order inside groups, however many rows one group has.
+
+Group fill: within a group (rows sharing ``key``) and a total row ``order``, a null in a fill column takes the value
+of the nearest *later* row that has one; when no later row has one it takes the value of the latest earlier row.
+Known values are never overwritten.  Rows with a null key pass through unchanged and never lend or receive values.
+
+One huge group (a placeholder key can hold a large share of all rows, all with one timestamp) never lands in one task:
+
+1. Rows are dealt into ranges of key, order and a row number, so a group spans as many ranges as its size asks for.
+   A running window per key and range gives each row the nearest known value inside its range.
+2. A summary with one row per key and range holds the first and last known values.  A scan over a key's ranges, which
+   are at most as many as the tasks of a shuffle, carries values from one range to the next.
+
+Each level uses only running or whole-partition frames, so the cost is linear in the group size.
 """
 
 from __future__ import annotations
@@ -30,8 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.ordering import sort_exprs
-
-_SALT_BUCKETS = 4096
+from vitrine.session import materialize
 
 
 def _order_struct(order):
@@ -39,54 +28,51 @@ def _order_struct(order):
     parts = []
     for i, (name, ascending) in enumerate(order):
         if not ascending:
-            raise ValueError("group_fill needs an ascending order")
+            raise ValueError("values are carried along an ascending order")
         parts += [F.col(name).isNull().alias(f"n{i}"), F.col(name).alias(f"v{i}")]
     return F.struct(*parts)
 
 
-def group_fill(df: DataFrame, key: Column | str, columns: list[str], order,
-               chunks: list[Column] | None = None) -> DataFrame:
+def carry_known(df: DataFrame, key: Column | str, columns: list[str], order, backwards: bool = False) -> DataFrame:
+    """``df`` with the nearest known value of each column from the rows before, as ``__near_<column>``.
+
+    With ``backwards`` it comes from the rows after.  ``__latest_<column>`` is the last known value of the whole group.
+    Both are null for rows with a null key.
+    """
     key_col = F.col(key) if isinstance(key, str) else key
-    chunks = chunks or [F.lit(0)]
-    names = df.columns
-    chunk_names = [f"__chunk{i}" for i in range(len(chunks))]
-    salt = F.when(key_col.isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in names]), F.lit(_SALT_BUCKETS)))
-    staged = df.select(
-        "*",
-        key_col.alias("__key"),
-        *[c.alias(n) for c, n in zip(chunks, chunk_names)],
-        F.coalesce(salt, F.lit(-1)).alias("__salt"),
-    )
-    # Level 1: nearest later known value inside the row's chunk (one sort).
-    w_desc = Window.partitionBy("__key", *chunk_names, "__salt").orderBy(*sort_exprs(order, reverse=True))
-    running = w_desc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    level1 = staged.select("*", *[F.last(c, ignorenulls=True).over(running).alias(f"__next_{c}") for c in columns])
-    # Chunk summaries: earliest and latest known value per key and chunk,
-    # aggregated partially before their shuffle.
-    position = _order_struct(order)
-    summary = (staged.where(F.col("__key").isNotNull())
-               .groupBy("__key", *chunk_names, "__salt")
-               .agg(*[F.min_by(c, F.when(F.col(c).isNotNull(), position)).alias(f"__first_{c}") for c in columns],
-                    *[F.max_by(c, F.when(F.col(c).isNotNull(), position)).alias(f"__last_{c}") for c in columns]))
-    # Level 2: per key, the first known value of any later chunk and the
-    # key's latest known value (one row per chunk, not per record).
-    w_key = Window.partitionBy("__key").orderBy(*[F.col(n).desc() for n in chunk_names])
-    before = w_key.rowsBetween(Window.unboundedPreceding, -1)
-    every = w_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Ranges come from a sample, so the rows are stored with the range they went to.
+    dealt = materialize(df.select("*", key_col.alias("__key"), F.monotonically_increasing_id().alias("__row"))
+                        .repartitionByRange("__key", *sort_exprs(order), "__row")
+                        .withColumn("__range", F.spark_partition_id()).drop("__row"), "ranges")
+    along = Window.partitionBy("__key", "__range").orderBy(*sort_exprs(order, reverse=backwards))
+    inside = along.rowsBetween(Window.unboundedPreceding, -1)
+    near = dealt.select("*", *[F.last(c, ignorenulls=True).over(inside).alias(f"__inside_{c}") for c in columns])
+    known = lambda c: F.when(F.col(c).isNotNull(), _order_struct(order))
+    edge = F.min_by if backwards else F.max_by
+    summary = dealt.where(F.col("__key").isNotNull()).groupBy("__key", "__range").agg(
+        *[edge(c, known(c)).alias(f"__edge_{c}") for c in columns],
+        *[F.max_by(c, known(c)).alias(f"__last_{c}") for c in columns])
+    ranges = Window.partitionBy("__key").orderBy(F.desc("__range") if backwards else F.asc("__range"))
+    before = ranges.rowsBetween(Window.unboundedPreceding, -1)
+    every = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    latest = F.first if backwards else F.last
     carried = summary.select(
-        "__key", *chunk_names, "__salt",
-        *[F.last(f"__first_{c}", ignorenulls=True).over(before).alias(f"__later_{c}") for c in columns],
-        *[F.first(f"__last_{c}", ignorenulls=True).over(every).alias(f"__latest_{c}") for c in columns],
-    )
-    # Joining on the salt too (constant for keyed rows) keeps the rows in the
-    # partitioning of their window: only the summaries move.
-    joined = level1.join(carried, on=["__key", *chunk_names, "__salt"], how="left")
-    filled = {
-        c: F.when(F.col("__key").isNull(), F.col(c)).otherwise(
-            F.coalesce(F.col(c), F.col(f"__next_{c}"), F.col(f"__later_{c}"), F.col(f"__latest_{c}")))
-        for c in columns
-    }
-    return joined.select(*[filled[c].alias(c) if c in filled else F.col(c) for c in names])
+        "__key", "__range",
+        *[F.last(f"__edge_{c}", ignorenulls=True).over(before).alias(f"__before_{c}") for c in columns],
+        *[latest(f"__last_{c}", ignorenulls=True).over(every).alias(f"__latest_{c}") for c in columns])
+    # The rows keep the partitioning of their window; only the summaries move.  Rows without a key match none.
+    joined = near.join(carried, ["__key", "__range"], "left")
+    keyed = F.col("__key").isNotNull()
+    return joined.select(
+        *df.columns, *[F.when(keyed, F.coalesce(f"__inside_{c}", f"__before_{c}")).alias(f"__near_{c}") for c in columns],
+        *[f"__latest_{c}" for c in columns])
+
+
+def group_fill(df: DataFrame, key: Column | str, columns: list[str], order) -> DataFrame:
+    """Fill nulls from the next later known value of the group, else from the latest earlier one."""
+    carried = carry_known(df, key, columns, order, backwards=True)
+    return carried.select(*[F.coalesce(c, f"__near_{c}", f"__latest_{c}").alias(c) if c in columns else F.col(c)
+                            for c in df.columns])
 
 
 def group_fill_single_window(df: DataFrame, key: Column | str, columns: list[str], order) -> DataFrame:

@@ -42,15 +42,6 @@ LATEST_ORDER = [("atualizado", False), ("id", False), ("cpf", True), ("nome", Tr
                 ("cep", True)]
 DIMENSION_COLUMNS = ["userid", "cpf", "nome", "nascimento", "genero", "email", "telefone", "cep",
                      "faixa_etaria", "atualizado"]
-_NO_DAY = dt.datetime(1900, 1, 1)
-
-
-def recency_chunks() -> list[Column]:
-    """Chunks that never decrease along RECORD_ORDER: update hour, then id prefix."""
-    ts = F.col("atualizado")
-    return [ts.isNull(),
-            F.coalesce(F.date_trunc("hour", ts), F.lit(_NO_DAY).cast("timestamp")),
-            F.when(ts.isNull(), F.substring("id", 1, 8)).otherwise(F.lit(""))]
 
 
 def customers_only(df: DataFrame) -> DataFrame:
@@ -59,13 +50,12 @@ def customers_only(df: DataFrame) -> DataFrame:
 
 def fill_cpf(clientes: DataFrame) -> DataFrame:
     """Fill missing CPFs among records with the same raw email+name."""
-    return group_fill(clientes, match_key(F.col("email"), F.col("nome")), ["cpf"], RECORD_ORDER,
-                      recency_chunks())
+    return group_fill(clientes, match_key(F.col("email"), F.col("nome")), ["cpf"], RECORD_ORDER)
 
 
 def fill_attributes(clientes: DataFrame) -> DataFrame:
     """Fill name, birth date, gender, email, phone and postcode among records sharing a CPF."""
-    return group_fill(clientes, "cpf", ATTRIBUTE_COLUMNS, RECORD_ORDER, recency_chunks())
+    return group_fill(clientes, "cpf", ATTRIBUTE_COLUMNS, RECORD_ORDER)
 
 
 def identifiable(df: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ saves it as a new version of ``d_userid``; every fact is then re-keyed
 through that saved snapshot (read back, so the plan that reads the registry
 never overwrites it).  Each of the six other tables is replaced by a full
 reload.  Commits are atomic (see
-``vitrine.sources.store``), so a reader sees either the old or the new
-contents of a table, never a mix.
+``vitrine.sources.store``), and a finished run becomes one snapshot of all seven
+tables: who reads through ``vitrine.sources.snapshots`` never joins tables of
+different runs.
 
 Each run keeps a manifest of the version it wrote of every table.  A run that
 stopped part-way is resumed when it was the last one and its inputs are unchanged:
@@ -28,17 +29,26 @@ from vitrine import presets
 from vitrine.functions.identity import namespace_id
 from vitrine.operators.registry import upsert
 from vitrine.operators.rekey import unmatched
-from vitrine.plans import customers, facts
+from vitrine.operators.survivors import keep_first
+from vitrine.plans import customers, facts, identity
 from vitrine.sources import fs
+from vitrine.sources.json_members import read_members
+from vitrine.sources.snapshots import Snapshots
 from vitrine.sources.store import TableStore
 from vitrine.sources.tables import STAGING_TABLES
 from vitrine.session import materialize
 
 REGISTRY_TABLE = "d_userid"
+# Userids that were merged into another one, each with the userid that took its place.
+REPLACED_TABLE = "d_userid_substituidos"
 MART_TABLES = ["d_userid", "d_clientes", "f_transacoes", "d_interesses", "f_cadastros",
                "f_historico_acessos_individuais_wifi", "d_comportamento_wifi"]
 
 
+# Of several profiles of one customer the newest stays; further columns only break ties.
+PROFILE_ORDER = [("atualizado", False), *((c, True) for c in customers.DIMENSION_COLUMNS if c not in ("userid", "atualizado"))]
+
+
 class RunLog:
     """Run numbers with their inputs, manifests and completion markers, kept beside the mart."""
 
@@ -138,6 +148,8 @@ def refresh(spark: SparkSession, inputs: dict[str, DataFrame], mart_root: str, a
         before = previous_registry(store, inputs.get("d_userid"))
         extended = customers.assign_user_ids(inputs["stg_clientes"], before, filled())
         new_pairs = extended.join(before.select("id"), "id", "left_anti")
+        if store.exists(REPLACED_TABLE):
+            new_pairs = identity.follow_replacements(new_pairs, store.read(REPLACED_TABLE))
         publish(REGISTRY_TABLE, upsert(before, new_pairs, ["id"]), keep_definition=False)
     registry = store.read(REGISTRY_TABLE, written[REGISTRY_TABLE])
     pending = {name: build for name, build in build_tables(inputs, registry, as_of, filled).items()
@@ -145,10 +157,45 @@ def refresh(spark: SparkSession, inputs: dict[str, DataFrame], mart_root: str, a
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         for future in [pool.submit(lambda n: publish(n, pending[n]()), name) for name in pending]:
             future.result()
+    Snapshots(store).publish(written, str(as_of))
     log.finish(run)
     return MART_TABLES
 
 
+def publish_from_registry(store: TableStore, inputs: dict[str, DataFrame], as_of: dt.date) -> None:
+    """Publish the mart for the registry in ``inputs`` as it is, without registering anyone."""
+    versions = {REGISTRY_TABLE: store.publish(REGISTRY_TABLE, inputs["d_userid"].select("id", "userid"))}
+    filled = materialize(customers.cpf_filled_records(inputs["stg_clientes"]), "clientes-cpf")
+    for name, build in build_tables(inputs, store.read(REGISTRY_TABLE), as_of, lambda: filled).items():
+        versions[name] = store.publish(name, build())
+    Snapshots(store).publish(versions, str(as_of))
+
+
+def merge_split_identities(store: TableStore, clientes: DataFrame, as_of: dt.date) -> DataFrame:
+    """Give each person one userid in all published tables; returns ``(userid, merged_userid)`` of those replaced now.
+
+    Of the userids whose records share a valid CPF, directly or through others, the smallest stays.  The list of
+    replaced userids is saved first and the registry last, so a run that stopped midway starts over with the same list;
+    readers of snapshots switch once all tables are done.  A second run finds nothing to replace.
+    """
+    replaced = materialize(identity.replaced_userids(clientes, store.read(REGISTRY_TABLE)), "replaced-userids")
+    if replaced.isEmpty():
+        return replaced
+    known = replaced
+    if store.exists(REPLACED_TABLE):
+        earlier = store.read(REPLACED_TABLE).join(replaced.select("userid"), "userid", "left_anti")
+        known = identity.follow_replacements(earlier, replaced, "merged_userid").unionByName(replaced)
+    store.publish(REPLACED_TABLE, known)
+    versions = {}
+    for name in [*(t for t in MART_TABLES if t != REGISTRY_TABLE and store.exists(t)), REGISTRY_TABLE]:
+        rows = identity.follow_replacements(store.read(name), replaced)
+        if name == "d_clientes":
+            rows = keep_first(rows, ["userid"], PROFILE_ORDER)
+        versions[name] = store.publish(name, rows)
+    Snapshots(store).publish(versions, str(as_of))
+    return replaced
+
+
 def published_counts(spark: SparkSession, mart_root: str) -> DataFrame:
     store = TableStore(spark, mart_root)
     rows = [(name, store.read(name).count()) for name in MART_TABLES]
@@ -346,3 +393,18 @@ SELECT * FROM banded
 
 
 INCREMENTAL_TRANSACTION_MERGE_SQL = _incremental_merge_sql()
+
+
+def import_registry(store: TableStore, path: str) -> DataFrame:
+    """Take over userids that another program kept as one JSON object of id to userid; returns the registry.
+
+    Ids that the store's registry already holds keep their userid.  A missing file adds nothing; a damaged one raises
+    and leaves the registry as it was.  Importing a file again publishes nothing.
+    """
+    before = previous_registry(store, None)
+    if fs.exists(store.spark, path):
+        pairs = read_members(store.spark, path).select(F.col("name").alias("id"), F.col("value").alias("userid"))
+        new_pairs = materialize(pairs.join(before, "id", "left_anti"), "imported-pairs")
+        if not store.exists(REGISTRY_TABLE) or not new_pairs.isEmpty():
+            store.publish(REGISTRY_TABLE, before.unionByName(new_pairs), keep_definition=False)
+    return previous_registry(store, None)

@@ -44,6 +44,12 @@ def touch(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder; nothing happens when it is missing."""
+    fs, jpath = _path(spark, path)
+    fs.delete(jpath, True)
+
+
 def file_state(spark: SparkSession, path: str) -> str:
     """Path, length and modification time of a file, which together tell whether it changed."""
     fs, jpath = _path(spark, path)

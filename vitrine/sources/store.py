@@ -6,7 +6,7 @@ created in ``_committed`` after Spark finished the write.  Writing a version aga
 uses another folder, so a failed rewrite leaves the committed one as it was.  Readers always resolve the newest
 committed version, so they never see a half-written table, and a failed or
 interrupted write leaves the previous contents in place.  Old versions are
-kept; the store never deletes anything.
+kept until they are discarded.
 """
 
 from __future__ import annotations
@@ -22,6 +22,10 @@ from vitrine.sources import fs
 SEPARATOR = "~"
 
 
+# Version folders that this session wrote -> their markers.  Only these are ever deleted.
+_written: dict[str, str] = {}
+
+
 class TableStore:
     """Publish and read versioned Parquet tables under one root folder."""
 
@@ -82,10 +86,20 @@ class TableStore:
         version = version or self.next_version(name)
         commits = sum(m.split(SEPARATOR)[0] == version for m in self._markers(name))
         folder = f"v={version}-{uuid.uuid4().hex[:12]}"
+        marker = f"{self._table(name)}/_committed/{SEPARATOR.join([version, f'{commits:06d}', folder])}"
         df.write.mode("errorifexists").parquet(f"{self._table(name)}/{folder}")
-        fs.touch(self.spark, f"{self._table(name)}/_committed/{SEPARATOR.join([version, f'{commits:06d}', folder])}")
+        fs.touch(self.spark, marker)
+        _written[f"{self._table(name)}/{folder}"] = marker
         return version
 
+    def discard(self, name: str, folder: str) -> bool:
+        """Delete the files of an old version, if this session wrote them and it is not the current one."""
+        if folder not in _written or folder == self.path_of(name, self.current_version(name)):
+            return False
+        fs.delete(self.spark, _written.pop(folder))
+        fs.delete(self.spark, folder)
+        return True
+
 
 def conform_to(df: DataFrame, schema) -> DataFrame:
     """Select and cast ``df`` to an existing table definition, by column name."""

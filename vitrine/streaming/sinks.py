@@ -78,3 +78,36 @@ def stream_source(spark: SparkSession, base_dir: str, table: str, max_files: int
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(base_dir)
 
+
+
+class BatchLog:
+    """A table to which every batch adds rows; with a key, later rows replace those with the same key.
+
+    A batch's rows are stored under its number, so repeating it replaces them.  Every ``fold_every`` batches all rows
+    so far are written together, and readers start from there instead of opening every batch since the beginning.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, table: str, key: str | None = None, fold_every: int = 50):
+        self.store, self.table, self.key, self.fold_every = TableStore(spark, root), table, key, fold_every
+        self.folded = f"{table}_ate"
+
+    def read(self, before: str | None = None) -> DataFrame | None:
+        """The rows of all batches, or of those before one; None when there are none."""
+        earlier = lambda name: [v for v in self.store.versions(name) if before is None or v < before]
+        base = earlier(self.folded)[-1:]
+        parts = [self.store.read(self.folded, v) for v in base]
+        newer = [self.store.path_of(self.table, v) for v in earlier(self.table) if not base or v > base[0]]
+        if newer:
+            parts.append(self.store.spark.read.parquet(*newer))
+        if not parts:
+            return None
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        if self.key is None:
+            return rows
+        others = [c for c in rows.columns if c != self.key]
+        return rows.groupBy(self.key).agg(F.max_by(F.struct(*others), "batch").alias("newest")).select(self.key, "newest.*")
+
+    def append(self, rows: DataFrame, version: str) -> None:
+        self.store.publish(self.table, rows.withColumn("batch", F.lit(version)), version=version, keep_definition=False)
+        if (int(version) + 1) % self.fold_every == 0:
+            self.store.publish(self.folded, self.read(), version=version, keep_definition=False)
