@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from vitrine import presets
 from vitrine.functions.bands import age_band, age_years, parse_birth_date, value_band, value_band_order
 from vitrine.functions.email import repair_email
 from vitrine.functions.gender import override_gender
@@ -101,6 +102,28 @@ def test_keep_first_null_keys_form_one_group(spark):
     assert got == sorted([(None, 1), ("a", 3)], key=str)
 
 
+def test_foreign_phones(spark):
+    """Numbers of fixed lines and mobiles in the form of each country's plan; made up for this test."""
+    valid = ["+46 70 123 45 67", "+46 8 123 456 78", "+48 501 234 567", "+7 (912) 345-67-89", "+7 701 234 56 78", "+972 50-123-4567",
+             "+972 3 123 4567", "+47 412 34 567", "+45 32 12 34 56", "+358 40 1234567", "+43 664 1234567", "+36 30 123 4567",
+             "+40 721 234 567", "+30 694 123 4567", "+90 532 123 45 67", "+380 50 123 4567", "+420 601 123 456", "+971 50 123 4567",
+             "+966 51 234 5678", "+82 10-1234-5678", "+65 8123 4567", "+64 21 123 4567", "+20 100 123 4567", "+234 802 123 4567",
+             "+254 712 345678", "+58 412-1234567", "+593 99 123 4567", "+506 8312 3456", "+852 5123 4567", "+238 991 12 34"]
+    invalid = ["+46 70 123 45", "+48 501 234 56", "+7 112 345 67 89", "+972 1 123 4567", "+47 012 34 567", "+45 32 12 34 5", "+40 421 234 567",
+               "+30 594 123 4567", "+90 632 123 45 67", "+380 50 123 456", "+420 601 123 4567", "+966 61 234 5678", "+65 1123 4567",
+               "+20 130 123 4567", "+58 312-1234567", "+593 99 123 456", "+852 1123 4567", "+999 123 456 789", "+210 123 456 789"]
+    df = spark.createDataFrame([(x,) for x in valid + invalid], "raw string")
+    got = {r[0]: r[1] for r in df.select("raw", normalize_phone(F.col("raw"))).collect()}
+    assert {x: got[x] for x in valid} == {x: "".join(filter(str.isdigit, x)) for x in valid}
+    assert [x for x in invalid if got[x]] == []
+
+
+def test_country_codes_are_no_prefixes_of_others():
+    codes = [*presets.PHONE_PLANS, presets.BR_COUNTRY_CODE]
+    assert len(codes) == len(set(codes)) > 200
+    assert [(a, b) for a in codes for b in codes if a != b and b.startswith(a)] == []
+
+
 def test_phone_examples(spark):
     cases = [("(11) 98765-4321", "5511987654321"), ("+55 11 98765-4321", "5511987654321"),
              ("(55) 99123-4567", "5555991234567"), ("123", None), ("", None), ("   ", None), (None, None),

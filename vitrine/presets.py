@@ -130,6 +130,61 @@ PHONE_PLANS = {
     "258": r"(2[0-9]{7}|8[2-7][0-9]{7})",
 }
 
+# Countries with plans of one form: national numbers (fixed lines and mobiles) -> country codes.
+SHARED_PHONE_PLANS = {
+    r"[1-9][0-9]{4}": "500 682",
+    r"[1-9][0-9]{5}": "298 299 681 687",
+    r"[1-9][0-9]{4,6}": "247 290 672 676 677 678 683 685 688 690",
+    r"[1-9][0-9]{6}": "220 238 239 246 248 269 291 297 501 592 673 674 679 680 691 692 960",
+    r"[1-9][0-9]{5,6}": "597",
+    r"[1-9][0-9]{6,7}": "230 267 372 507 599 670 675 686 961 965 975",
+    r"[2-9][0-9]{7}": "45 65 216 222 223 226 227 228 232 235 236 253 257 266 268 350 356 357 371 502 503 504 505 506 509 852 853 "
+                      "968 973 974",
+    r"[1-9][0-9]{7}": "53 370 373 374 386 389 689 976 993",
+    r"[1-9][0-9]{6,8}": "231 241 243 245 252 254 265 354 359 376 377 381 382 383 385 387 423 967",
+    r"[1-9][0-9]{7,8}": "218 224 264 355 855 886 963 970",
+    r"[1-9][0-9]{8}": "48 93 94 211 221 233 237 240 249 250 251 255 256 260 261 262 375 380 420 421 590 594 596 508 992 994 995 996 998",
+    r"0?[1-9][0-9]{7,8}": "242",
+    r"[1-9][0-9]{9}": "98",
+    r"[1-9][0-9]{4,10}": "263 352 358 378 850 856",
+}
+# Further countries whose fixed lines and mobiles differ in length or leading digits.
+PHONE_PLANS |= {
+    "7": r"[346-9][0-9]{9}",
+    "20": r"(1[0125][0-9]{8}|2[0-9]{8}|[3-9][0-9]{7,8})",
+    "30": r"(2[0-9]{9}|69[0-9]{8})",
+    "36": r"([2357]0[0-9]{7}|31[0-9]{7}|[1-9][0-9]{7})",
+    "40": r"[237][0-9]{8}",
+    "43": r"(6[5-9][0-9]{7,11}|[1-57][0-9]{3,11}|6[1-4][0-9]{3,10})",
+    "46": r"(7[02369][0-9]{7}|[1-689][0-9]{6,8})",
+    "47": r"[2-79][0-9]{7}",
+    "58": r"[24][0-9]{9}",
+    "60": r"(1[0-9]{8,9}|[3-9][0-9]{7,8})",
+    "62": r"(8[0-9]{8,11}|[2-79][0-9]{6,9})",
+    "63": r"(9[0-9]{9}|[2-8][0-9]{8})",
+    "64": r"(2[0-9]{7,9}|[34679][0-9]{7})",
+    "66": r"([689][0-9]{8}|[2-7][0-9]{7})",
+    "82": r"(1[0-9]{8,9}|2[0-9]{7,8}|[3-6][0-9]{7,9}|70[0-9]{8})",
+    "84": r"([35789][0-9]{8}|2[0-9]{9})",
+    "90": r"[2-5][0-9]{9}",
+    "92": r"(3[0-9]{9}|[24-9][0-9]{7,9})",
+    "95": r"(9[0-9]{7,9}|[1-8][0-9]{5,8})",
+    "212": r"[5-8][0-9]{8}",
+    "213": r"([5-7][0-9]{8}|[2-4][0-9]{7})",
+    "225": r"[02][0-9]{9}",
+    "229": r"(01[0-9]{8}|[2-9][0-9]{7})",
+    "234": r"([7-9][01][0-9]{8}|[1-9][0-9]{6,7})",
+    "593": r"(9[0-9]{8}|[2-7][0-9]{7})",
+    "880": r"(1[3-9][0-9]{8}|[2-9][0-9]{6,9})",
+    "962": r"(7[789][0-9]{7}|[2-6][0-9]{7})",
+    "964": r"(7[0-9]{9}|[1-6][0-9]{7,8})",
+    "966": r"(5[0-9]{8}|1[1-7][0-9]{7})",
+    "971": r"(5[0-9]{8}|[2-4679][0-9]{7})",
+    "972": r"([57][0-9]{8}|[23489][0-9]{7})",
+    "977": r"(9[78][0-9]{8}|[1-9][0-9]{7})",
+}
+PHONE_PLANS |= {code: national for national, codes in SHARED_PHONE_PLANS.items() for code in codes.split()}
+
 # Brand-name similarity threshold of the merge step (ratio 2M/T).
 BRAND_MATCH_CUTOFF = 0.88
 
