@@ -43,6 +43,8 @@ REPORT_CASES = [
     (jobs.spend_by_value_band, reports.SPEND_BY_VALUE_BAND_SQL),
     (jobs.monthly_spend_by_chain, reports.MONTHLY_SPEND_BY_CHAIN_SQL),
     (jobs.store_daily_sales, reports.STORE_DAILY_SALES_SQL),
+    (jobs.chain_affinity, reports.CHAIN_AFFINITY_SQL),
+    (jobs.reconcile_purchases, reports.RECONCILE_PURCHASES_SQL),
     (jobs.top_customers_by_spend, reports.TOP_CUSTOMERS_BY_SPEND_SQL),
     (jobs.customer_rfm_scores, reports.CUSTOMER_RFM_SCORES_SQL),
     (jobs.campaign_performance, reports.CAMPAIGN_PERFORMANCE_SQL),

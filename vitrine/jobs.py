@@ -291,6 +291,33 @@ def customer_rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.customer_rfm_scores(_fact(_staging(spark, base_dir)), RFM_AS_OF)
 
 
+def chain_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import reports
+    return reports.chain_affinity(_fact(_staging(spark, base_dir)))
+
+
+def reconcile_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vitrine.plans import reports
+    s = _staging(spark, base_dir)
+    return reports.reconcile_purchases(s.read("stg_transacoes"), _fact(s), s.read("d_userid"))
+
+
+def customer_360(spark: SparkSession, base_dir: str, destination: str | None = None, as_of: dt.date = AGE_AS_OF) -> DataFrame:
+    """One wide row per customer of the newest mart snapshot at ``destination``; without one, the mart is refreshed first."""
+    from vitrine.operators.rekey import rekey
+    from vitrine.plans import brands, mart, overview
+    from vitrine.sources.snapshots import Snapshots
+    from vitrine.sources.store import TableStore
+    store, inputs = TableStore(spark, _destination(spark, "mart", destination)), _inputs(spark, base_dir)
+    snapshots = Snapshots(store)
+    if not snapshots.names():
+        mart.refresh(spark, inputs, store.root, as_of)
+    table = lambda name: snapshots.read(snapshots.names()[-1], name)
+    interests = rekey(brands.canonicalize_brands(inputs["stg_interesses"]), table("d_userid"))
+    return overview.customer_360(table("d_clientes"), table("f_cadastros"), table("f_transacoes"),
+                                 table("f_historico_acessos_individuais_wifi"), interests)
+
+
 def campaign_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     from vitrine.plans import reports
     return reports.campaign_performance(_fact(_staging(spark, base_dir)))

@@ -17,6 +17,8 @@ from vitrine.functions.dates import timestamp_literal
 from vitrine.functions.email import email_domain, repair_email
 from vitrine.operators.ranking import global_rank
 from vitrine.operators.survivors import keep_first
+from vitrine.plans import facts
+from vitrine.session import materialize
 
 MONEY = "decimal(28,2)"
 
@@ -64,7 +66,7 @@ def rfm_values(fact: DataFrame, as_of: dt.date) -> DataFrame:
 
 def customer_rfm_scores(fact: DataFrame, as_of: dt.date) -> DataFrame:
     """Quintile-like 1..5 scores from global ranks (ties share a score)."""
-    values = rfm_values(fact, as_of)
+    values = materialize(rfm_values(fact, as_of), "rfm-values")  # read by all three rankings
 
     def score(df, col, ascending, out):
         ranked = global_rank(df, [(col, ascending)], "__r")
@@ -77,6 +79,47 @@ def customer_rfm_scores(fact: DataFrame, as_of: dt.date) -> DataFrame:
     return scored.select("userid", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
 
 
+def chain_affinity(fact: DataFrame) -> DataFrame:
+    """Common buyers and lift of every pair of store chains; a lift above 1 means that they share more than by chance.
+
+    A buyer's chains are gathered once per buyer, at most as many as there are chains, and paired inside that row.
+    """
+    chains = (fact.where(F.col("rede").isNotNull()).groupBy("userid")
+              .agg(F.array_sort(F.collect_set("rede")).alias("chains")))
+    chains = materialize(chains, "buyer-chains")
+    buyers = chains.select(F.explode("chains").alias("chain")).groupBy("chain").agg(F.count("*").alias("buyers"))
+    later = lambda chain, i: F.transform(F.slice("chains", i + 2, F.size("chains")), lambda other: F.struct(
+        chain.alias("chain_a"), other.alias("chain_b")))
+    both = (chains.select(F.explode(F.flatten(F.transform("chains", later))).alias("pair"))
+            .groupBy("pair.chain_a", "pair.chain_b").agg(F.count("*").alias("buyers_both")))
+    of = lambda side: buyers.select(F.col("chain").alias(f"chain_{side}"), F.col("buyers").alias(f"buyers_{side}"))
+    total = chains.agg(F.count("*").alias("n"))  # one row
+    return (both.join(of("a"), "chain_a").join(of("b"), "chain_b").crossJoin(F.broadcast(total)).select(
+        "chain_a", "chain_b", "buyers_a", "buyers_b", "buyers_both",
+        (F.col("buyers_both") * F.col("n") / (F.col("buyers_a") * F.col("buyers_b"))).alias("lift")))
+
+
+def reconcile_purchases(transacoes: DataFrame, fact: DataFrame, registry: DataFrame) -> DataFrame:
+    """Rows and spend of the purchase feed per venue and outcome: published in ``fact``, or why not.
+
+    Published rows are those of the fact itself.  Taking them from the registered recent purchases leaves the rows
+    that others displaced: those without a transaction id and those that repeat one.
+    """
+    spend = F.coalesce(F.col("valor"), F.lit(0)).cast("decimal(28,2)")
+    known = registry.select("id").distinct().withColumn("registered", F.lit(True))
+    recent = F.col("data") >= timestamp_literal(presets.PURCHASES_SINCE)
+    displaced = F.when(F.col("transacaoid").isNull(), "no transaction id").otherwise("repeated")
+    feed = transacoes.join(known, "id", "left").select(
+        "empreendimento", F.when(~recent, "too old").when(F.col("registered").isNull(), "unregistered")
+        .otherwise(displaced).alias("outcome"), F.lit(1).alias("rows"), spend.alias("spend"))
+    published = fact.select("empreendimento", F.explode(F.array(
+        F.struct(F.lit("published").alias("outcome"), F.lit(1).alias("rows"), spend.alias("spend")),
+        F.struct(displaced.alias("outcome"), F.lit(-1).alias("rows"), (-spend).cast("decimal(28,2)").alias("spend")),
+    )).alias("x")).select("empreendimento", "x.*")
+    return feed.unionByName(published).groupBy("empreendimento", "outcome").agg(
+        F.sum("rows").alias("rows"), F.sum("spend").cast("decimal(28,2)").alias("spend")).where(F.col("rows") > 0)
+
+
 def campaign_performance(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("campanhaid").isNotNull()).groupBy("campanhaid").agg(
         F.count("*").alias("transactions"), F.countDistinct("userid").alias("customers"),
@@ -284,6 +327,36 @@ SELECT userid, recency_days, frequency, monetary,
 FROM r
 """)
 
+CHAIN_AFFINITY_SQL = f"""
+WITH facts AS ({facts.TRANSACTION_FACT_SQL}),
+buys AS (SELECT DISTINCT userid, rede FROM facts WHERE rede IS NOT NULL),
+buyers AS (SELECT rede, count(*) AS n FROM buys GROUP BY rede)
+SELECT a.rede AS chain_a, b.rede AS chain_b, any_value(x.n) AS buyers_a, any_value(y.n) AS buyers_b, count(*) AS buyers_both,
+       count(*) * (SELECT count(DISTINCT userid) FROM buys) / (any_value(x.n) * any_value(y.n)) AS lift
+FROM buys a JOIN buys b ON a.userid = b.userid AND a.rede < b.rede
+JOIN buyers x ON x.rede = a.rede JOIN buyers y ON y.rede = b.rede
+GROUP BY a.rede, b.rede
+"""
+
+# A row of the feed is published if it is the one behind the fact's row; other columns only tell equal rows apart.
+RECONCILE_PURCHASES_SQL = """
+WITH feed AS (
+    SELECT t.*, r.userid, row_number() OVER () AS n FROM stg_transacoes t LEFT JOIN d_userid r USING (id)
+), enriched AS (
+    SELECT f.*, c.rede, c.categoria, c.ramo FROM feed f LEFT JOIN d_contratos c
+    ON f.empreendimento IS NOT DISTINCT FROM c.ue AND f.contrato IS NOT DISTINCT FROM c.contrato
+    WHERE data >= TIMESTAMP '2017-01-01' AND userid IS NOT NULL
+), published AS (
+    SELECT n FROM enriched QUALIFY row_number() OVER (PARTITION BY transacaoid ORDER BY data, userid, loja, origem, valor,
+                                                      empreendimento, contrato, campanhaid, rede, categoria, ramo, n) = 1
+)
+SELECT empreendimento, CASE WHEN data < TIMESTAMP '2017-01-01' THEN 'too old' WHEN userid IS NULL THEN 'unregistered'
+                            WHEN n IN (SELECT n FROM published) THEN 'published'
+                            WHEN transacaoid IS NULL THEN 'no transaction id' ELSE 'repeated' END AS outcome,
+       count(*) AS rows, CAST(coalesce(sum(valor), 0) AS DECIMAL(28, 2)) AS spend
+FROM feed GROUP BY ALL
+"""
+
 CAMPAIGN_PERFORMANCE_SQL = _with_fact("""
 SELECT campanhaid, count(*) AS transactions, count(DISTINCT userid) AS customers,
        CAST(sum(valor) AS DECIMAL(28,2)) AS spend, min(data) AS first_purchase, max(data) AS last_purchase
