@@ -490,6 +490,15 @@ def merge_split_identities(spark: SparkSession, base_dir: str, destination: str
         "id", "userid", F.coalesce("merged_userid", "userid").alias("merged_userid"))
 
 
+def erase_customers(spark: SparkSession, base_dir: str, destination: str | None = None, as_of: dt.date = AGE_AS_OF) -> DataFrame:
+    """Refresh the mart, then erase the customers whose latest answer declines the terms; rows removed and left per table."""
+    from vitrine.plans import mart
+    from vitrine.sources.store import TableStore
+    root = _destination(spark, "mart", destination)
+    mart.refresh(spark, _inputs(spark, base_dir), root, as_of)
+    return mart.erase_customers(TableStore(spark, root), as_of)
+
+
 def sampled_test_refresh(spark: SparkSession, base_dir: str, destination: str | None = None,
                          n: int | None = None, seed: int = SAMPLE_SEED) -> DataFrame:
     """Refresh on random samples into a separate mart and registry; report sample sizes."""

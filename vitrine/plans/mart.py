@@ -45,6 +45,9 @@ MART_TABLES = ["d_userid", "d_clientes", "f_transacoes", "d_interesses", "f_cada
                "f_historico_acessos_individuais_wifi", "d_comportamento_wifi"]
 
 
+# Ids and userids of erased customers, kept only so that refreshes don't register them again.
+ERASED_TABLE = "d_userid_apagados"
+
 # Of several profiles of one customer the newest stays; further columns only break ties.
 PROFILE_ORDER = [("atualizado", False), *((c, True) for c in customers.DIMENSION_COLUMNS if c not in ("userid", "atualizado"))]
 
@@ -146,16 +149,25 @@ def refresh(spark: SparkSession, inputs: dict[str, DataFrame], mart_root: str, a
 
     if REGISTRY_TABLE not in written:
         before = previous_registry(store, inputs.get("d_userid"))
-        extended = customers.assign_user_ids(inputs["stg_clientes"], before, filled())
-        new_pairs = extended.join(before.select("id"), "id", "left_anti")
+        erased = erased_pairs(store)
+        known = before if erased is None else before.unionByName(erased)
+        extended = customers.assign_user_ids(inputs["stg_clientes"], known, filled())
+        new_pairs = extended.join(known.select("id"), "id", "left_anti")
         if store.exists(REPLACED_TABLE):
             new_pairs = identity.follow_replacements(new_pairs, store.read(REPLACED_TABLE))
+        if erased is not None:  # new records of erased customers join them
+            new_pairs = materialize(new_pairs, "new-pairs")
+            userids = erased.select("userid").distinct()
+            store.publish(ERASED_TABLE, erased.unionByName(new_pairs.join(userids, "userid", "left_semi").select("id", "userid")))
+            new_pairs = new_pairs.join(userids, "userid", "left_anti")
         publish(REGISTRY_TABLE, upsert(before, new_pairs, ["id"]), keep_definition=False)
-    registry = store.read(REGISTRY_TABLE, written[REGISTRY_TABLE])
+    registry, erased = store.read(REGISTRY_TABLE, written[REGISTRY_TABLE]), erased_pairs(store)
+    if erased is not None:  # their purchases still displace repeats, so that other customers' rows stay the same
+        registry = registry.unionByName(erased)
     pending = {name: build for name, build in build_tables(inputs, registry, as_of, filled).items()
                if name not in written}
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        for future in [pool.submit(lambda n: publish(n, pending[n]()), name) for name in pending]:
+        for future in [pool.submit(lambda n: publish(n, without_users(pending[n](), erased)), name) for name in pending]:
             future.result()
     Snapshots(store).publish(written, str(as_of))
     log.finish(run)
@@ -196,6 +208,48 @@ def merge_split_identities(store: TableStore, clientes: DataFrame, as_of: dt.dat
     return replaced
 
 
+def erased_pairs(store: TableStore) -> DataFrame | None:
+    return store.read(ERASED_TABLE) if store.exists(ERASED_TABLE) else None
+
+
+def without_users(rows: DataFrame, users: DataFrame | None) -> DataFrame:
+    """``rows`` without those of the given userids."""
+    if users is None:
+        return rows
+    return rows.join(users.select("userid").distinct(), "userid", "left_anti").select(*rows.columns)
+
+
+def declined_terms(signups: DataFrame) -> DataFrame:
+    """Userids whose latest answer declines the terms; of answers given at one time a refusal counts."""
+    answers = signups.where(F.col("cadastro").isNotNull() & F.col("aceite_termos").isNotNull())
+    latest = answers.groupBy("userid").agg(F.max_by("aceite_termos", F.struct("cadastro", ~F.col("aceite_termos"))).alias("accepts"))
+    return latest.where(~F.col("accepts")).select("userid")
+
+
+def erase_customers(store: TableStore, as_of: dt.date) -> DataFrame:
+    """Take customers who decline the terms out of all mart tables; ``(table_name, rows_removed, rows_left)``.
+
+    Their ids are listed first and the registry is published last, so a run that stopped midway can be repeated.
+    Snapshots that still hold the customers are retired at once, except those being read; their files go as
+    ``Snapshots.clean_up`` says.
+    """
+    erased = materialize(declined_terms(store.read("f_cadastros")), "erased")
+    pairs = store.read(REGISTRY_TABLE).join(erased, "userid", "left_semi").select("id", "userid")
+    if store.exists(ERASED_TABLE):
+        pairs = store.read(ERASED_TABLE).unionByName(pairs).distinct()
+    store.publish(ERASED_TABLE, pairs)
+    counts, versions = {}, {}
+    for name in [*(t for t in MART_TABLES if t != REGISTRY_TABLE), REGISTRY_TABLE]:
+        rows = store.read(name)
+        before = rows.count()
+        versions[name] = store.publish(name, without_users(rows, erased))
+        left = store.read(name).count()
+        counts[name] = (name, before - left, left)
+    Snapshots(store).publish(versions, str(as_of))
+    Snapshots(store).clean_up(keep=1)
+    return store.spark.createDataFrame([counts[t] for t in MART_TABLES], "table_name string, rows_removed bigint, rows_left bigint")
+
+
 def published_counts(spark: SparkSession, mart_root: str) -> DataFrame:
     store = TableStore(spark, mart_root)
     rows = [(name, store.read(name).count()) for name in MART_TABLES]
