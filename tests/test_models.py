@@ -1,5 +1,7 @@
 """Approximate and learned jobs: error bounds, laws at convergence and held-out quality."""
 
+import bisect
+import collections
 import math
 import os
 
@@ -123,3 +125,40 @@ def test_forecast_keeps_up_with_a_plain_mean_on_held_out_days(spark, sf001):
     assert found["forecast_error"] <= 1.03 * found["baseline_error"]
     venues = fact.where("empreendimento IS NOT NULL AND data < DATE '2026-09-02'").select("empreendimento").distinct()
     assert scored.count() == 90 * venues.count()
+
+
+def test_churn_scores_rank_as_well_as_purchase_counts(spark, sf001):
+    rows = jobs._fact(jobs._staging(spark, sf001)).select("userid", "data").collect()
+    cutoff, end = jobs.CHURN_AS_OF, jobs.CHURN_AS_OF + models.CHURN_HORIZON
+    counts = collections.Counter(r.userid for r in rows if r.data < cutoff)
+    stayed = {r.userid for r in rows if cutoff <= r.data < end}
+    scores = {r.userid: r.churn_probability for r in jobs.churn_propensity(spark, sf001).collect()}
+    assert scores.keys() == counts.keys() and all(0 <= p <= 1 for p in scores.values())
+
+    def area(value):
+        left = sorted(value(u) for u in counts if u in stayed)
+        gone = [value(u) for u in counts if u not in stayed]
+        wins = sum(bisect.bisect_left(left, v) + bisect.bisect_right(left, v) for v in gone) / 2
+        return wins / len(left) / len(gone)
+
+    n = len(counts)
+    assert area(scores.get) >= area(lambda u: -counts[u]) - 2 / n ** 0.5
+    assert abs(sum(scores.values()) / n - sum(u not in stayed for u in counts) / n) <= 0.02 + 1 / n ** 0.5
+
+
+def test_brand_counts_are_those_of_the_canonical_rows(spark, sf001):
+    users = {r.id: r.userid for r in spark.read.parquet(f"{sf001}/d_userid.parquet").collect()}
+    rows, fans = collections.Counter(), collections.defaultdict(set)
+    for r in jobs.canonicalize_brands(spark, sf001).collect():
+        if r.id in users and r.marca is not None:
+            rows[r.marca] += 1
+            fans[r.marca].add(users[r.id])
+    got = jobs.brand_interest_counts(spark, sf001).collect()
+    assert {(r.marca, r.interest_rows, r.users) for r in got} == {(m, n, len(fans[m])) for m, n in rows.items()}
+    assert len(got) == len(rows)
+
+
+def test_a_full_rebuild_merged_into_older_profiles_equals_the_rebuild(spark, sf001):
+    merged = {r.userid: r for r in jobs.customer_dimension_upsert(spark, sf001).collect()}
+    rebuilt = {r.userid: r for r in jobs.customer_dimension(spark, sf001).collect()}
+    assert rebuilt and {u: merged[u] for u in rebuilt} == rebuilt

@@ -89,7 +89,7 @@ def inputs_state(inputs: dict[str, DataFrame], as_of: dt.date) -> str:
     for name, df in sorted(inputs.items()):
         files = df.inputFiles()
         plan = df._jdf.queryExecution().analyzed().canonicalized().toString()
-        parts += [name, plan, *(fs.file_state(df.sparkSession, f) for f in sorted(files))]
+        parts += [name, plan, *fs.file_states(df.sparkSession, files)]
         if not files:
             row = F.xxhash64(*df.columns).cast("decimal(38,0)")
             parts.append(str(df.agg(F.count("*"), F.sum(row)).first()))

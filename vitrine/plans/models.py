@@ -130,7 +130,7 @@ def _nearest(centroids: list[list[float]]):
 
 
 def customer_segments(fact: DataFrame, as_of: dt.date, k: int = 5, seed: int = 7) -> DataFrame:
-    """k-means on standardised RFM features, iterated until the centroids stand still.
+    """k-means on standardised RFM features, iterated until no buyer changes segment.
 
     A segment that loses all its members restarts at the buyer farthest from their own centroid.
     """
@@ -140,7 +140,7 @@ def customer_segments(fact: DataFrame, as_of: dt.date, k: int = 5, seed: int = 7
     feats = materialize(rfm_features(fact, as_of), "segment-features")
     vec = VectorAssembler(inputCols=FEATURES, outputCol="v").transform(feats)
     model = KMeans(k=k, seed=seed, featuresCol="v", maxIter=100, tol=0.0).fit(vec)
-    centroids = [list(map(float, c)) for c in model.clusterCenters()]
+    centroids, before = [list(map(float, c)) for c in model.clusterCenters()], None
     while True:
         cen = F.array(*[F.array(*[F.lit(v) for v in c]) for c in centroids])
         centre = F.element_at(cen, F.col("segment") + 1)
@@ -149,7 +149,11 @@ def customer_segments(fact: DataFrame, as_of: dt.date, k: int = 5, seed: int = 7
         away = sum((F.col(c) - F.col(f"c{i + 1}")) ** 2 for i, c in enumerate(FEATURES))
         means = {r["segment"]: r for r in assigned.groupBy("segment").agg(
             *[F.avg(c).alias(c) for c in FEATURES], F.max(away).alias("away"),
+            F.sum(F.xxhash64("userid").cast("decimal(38,0)")).alias("members"),
             F.max_by(F.array(*FEATURES), F.struct(away, F.col("userid"))).alias("farthest")).collect()}
+        members = {segment: r["members"] for segment, r in means.items()}
+        if members == before:
+            return assigned.select("userid", F.col("segment").cast("int").alias("segment"), "c1", "c2", "c3")
         spare = sorted((r for r in means.values() if r["away"] > 0), key=lambda r: r["away"])
         moved = []
         for j, old in enumerate(centroids):
@@ -157,9 +161,7 @@ def customer_segments(fact: DataFrame, as_of: dt.date, k: int = 5, seed: int = 7
                 moved.append([means[j][c] for c in FEATURES])
             else:
                 moved.append(list(spare.pop()["farthest"]) if spare else old)
-        if all(abs(x - y) < 1e-11 for new, old in zip(moved, centroids) for x, y in zip(new, old)):
-            return assigned.select("userid", F.col("segment").cast("int").alias("segment"), "c1", "c2", "c3")
-        centroids = moved
+        centroids, before = moved, members
 
 
 # ----------------------------------------------------------------- churn

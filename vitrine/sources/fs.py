@@ -50,8 +50,16 @@ def delete(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, True)
 
 
-def file_state(spark: SparkSession, path: str) -> str:
-    """Path, length and modification time of a file, which together tell whether it changed."""
-    fs, jpath = _path(spark, path)
-    status = fs.getFileStatus(jpath)
-    return f"{path} {status.getLen()} {status.getModificationTime()}"
+def file_states(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Path, length and modification time of each file, which together tell whether it changed.
+
+    Every folder is listed once, however many of its files are asked for.
+    """
+    wanted, found = set(paths), []
+    for folder in sorted({path.rsplit("/", 1)[0] for path in paths}):
+        fs, jpath = _path(spark, folder)
+        for status in fs.listStatus(jpath):
+            path = f"{folder}/{status.getPath().getName()}"
+            if path in wanted:
+                found.append(f"{path} {status.getLen()} {status.getModificationTime()}")
+    return sorted(found)
