@@ -212,6 +212,8 @@ def test_frequent_lines_of_a_site_go(spark):
     assert [r.n_removed for r in boilerplate.drop_boilerplate(copies, "site", "text", 0.5).collect()] == [0, 0]
     html = spark.createDataFrame([("<p>One <b>two</b></p><script>x<p></script><!-- n --><li>3",)], "h string")
     assert html.select(boilerplate.visible_text(F.col("h"))).first()[0].split() == ["One", "two", "3"]
+    html = spark.createDataFrame([("<p>Q &amp; A&nbsp;&lt;b&gt; &amp;lt; x</p>",), (None,)], "h string")
+    assert [r[0] and r[0].strip() for r in html.select(boilerplate.visible_text(F.col("h"))).collect()] == ["Q & A <b> &lt; x", None]
     assert boilerplate.drop_boilerplate(df.where("false"), "site", "text", 0.5).count() == 0
 
 

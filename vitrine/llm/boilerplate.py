@@ -17,6 +17,9 @@ MIN_PAGES = 2
 
 BLOCK_TAGS = "address|article|aside|body|br|div|dd|dl|dt|footer|form|h[1-6]|head|header|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul"
 
+# Common character references; the ampersand comes last, so that what it reveals is not decoded again.
+REFERENCES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&apos;": "'", "&amp;": "&"}
+
 
 def host_of(url: Column) -> Column:
     """The lower-case host of an address without port; null when there is none."""
@@ -25,9 +28,16 @@ def host_of(url: Column) -> Column:
 
 
 def visible_text(html: Column) -> Column:
-    """The page's text, one line per block element; scripts, styles and comments are left out."""
+    """The page's text, one line per block element; scripts, styles and comments are left out.
+
+    The character references in ``REFERENCES`` are decoded.
+    """
     bare = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", "")
-    return F.regexp_replace(F.regexp_replace(bare, rf"(?i)</?(?:{BLOCK_TAGS})\b[^>]*>", "\n"), r"<[^>]*>", "")
+    text = F.regexp_replace(F.regexp_replace(bare, rf"(?i)</?(?:{BLOCK_TAGS})\b[^>]*>", "\n"), r"<[^>]*>", "")
+    decoded = text
+    for reference, character in REFERENCES.items():
+        decoded = F.replace(decoded, F.lit(reference), F.lit(character))
+    return F.when(text.contains("&"), decoded).otherwise(text)
 
 
 def line_hash(line: Column) -> Column:
