@@ -2,12 +2,14 @@
 
 import datetime as dt
 import os
+import random
 from difflib import SequenceMatcher
 
 import pytest
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import clean_brand
+from vitrine.operators.similarity import pairs_sharing_segments, ratio_candidates
 from vitrine.plans import brands
 
 T0 = dt.datetime(2020, 1, 1)
@@ -104,3 +106,39 @@ def test_long_and_odd_names_keep_every_pair(spark):
     expected = brute_best(clean)
     got = {r.marca_limpa: r.best_match for r in brands.fuzzy_best_match(df).collect()}
     assert got == {w: c for w, (_, c) in expected.items()}
+
+
+def made_up_names(n):
+    """Names of two or three made-up words, built from syllables as brand names are."""
+    rng = random.Random(5)
+    syllable = lambda: rng.choice("bcdfglmnprstvz") + rng.choice("aeiou")
+    word = lambda: "".join(syllable() for _ in range(rng.randint(2, 4))).capitalize()
+    return sorted({" ".join(word() for _ in range(rng.randint(1, 3))) for _ in range(n)})
+
+
+@pytest.mark.parametrize("cutoff", [0.7, 0.8, 0.88, 0.95])
+def test_candidates_hold_every_similar_pair(spark, cutoff):
+    rng = random.Random(3)
+    names = made_up_names(60)
+    for name in names[:60]:
+        for _ in range(3):
+            changed = list(name)
+            for _ in range(rng.randint(1, 3)):
+                at = rng.randrange(len(changed))
+                changed[at:at + rng.randint(0, 1)] = rng.choice(["", "a", "s", "ro"])
+            names.append("".join(changed) or "a")
+    names = sorted(set(names))
+    alike = {(a, b) for i, a in enumerate(names) for b in names[i + 1:]
+             if max(SequenceMatcher(None, *p, autojunk=False).ratio() for p in ((a, b), (b, a))) >= cutoff}
+    found = ratio_candidates(spark.createDataFrame([(n,) for n in names], "name string"), "name", cutoff)
+    assert alike and alike <= {tuple(r) for r in found.collect()}
+
+
+def test_names_meet_few_others_in_a_large_vocabulary(spark):
+    names = made_up_names(16000)
+    random.Random(1).shuffle(names)
+    met = []
+    for n in (4000, 8000):
+        some = spark.createDataFrame([(x,) for x in names[:n]], "name string")
+        met.append(pairs_sharing_segments(some).distinct().count() / n)
+    assert met[1] < 4

@@ -9,12 +9,15 @@ pairs.  For the default cutoff 0.88 a qualifying pair has
   blocks form a common subsequence of length ``M``.
 
 Following Pass-Join (Li, Deng, Wang and Feng, PVLDB 2011), the shorter string
-of a pair is cut into ``tau + 1`` segments; with at most ``tau`` edits one
-segment survives intact in the longer string, shifted by at most ``tau``
-positions.  Each string therefore emits its own segments, and probes the
-substrings at the few positions where a partner's segment could sit; pairs
-sharing a key are the candidates.  No qualifying pair is lost, and the exact
-ratio is computed only for the candidates.
+of a pair is cut into more segments than there can be edits, so some survive
+intact in the longer string, shifted by a few positions.  Names of up to
+``LONGEST_PAIRED`` characters are cut into ``tau + 2`` segments, of which two
+survive, and the join key holds both: half a name instead of a few letters, so
+a name meets few others however large the vocabulary is.  Every name emits its
+own pairs of segments, and probes the places where those of a shorter partner
+could sit; ``placements`` lists the places.  Longer names, whose pairs of
+segments have very many places, are joined on one of ``tau + 1`` segments.  No
+qualifying pair is lost, and the exact ratio is computed only for the candidates.
 """
 
 from __future__ import annotations
@@ -27,6 +30,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+# Names are found by two of their segments up to this length and number of edits; both bound the number of places.
+LONGEST_PAIRED, MOST_EDITS_PAIRED = 24, 6
+
 
 def _ratio_at_least(first: pd.Series, second: pd.Series, cutoff: pd.Series) -> pd.Series:
     """``2M/T`` with ``first`` as the first sequence when it reaches ``cutoff``, else null.
@@ -67,40 +73,93 @@ def _seq(lo, hi):
     return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
 
 
-def ratio_candidates(names: DataFrame, column: str = "name", cutoff: float = 0.88) -> DataFrame:
-    """Unordered candidate pairs ``(a, b)`` with ``a < b`` of distinct non-empty names."""
+def _most_edits(length: int, cutoff: float) -> int:
+    """Edits between a string of this length and the longest partner it can have."""
+    _, grow, budget = _bounds(cutoff)
+    return int((length + int(length * grow)) * budget)
+
+
+def _paired(length: int, cutoff: float) -> bool:
+    """Whether a string of this length is found by two of its segments."""
+    edits = _most_edits(length, cutoff)
+    return edits <= MOST_EDITS_PAIRED and edits + 2 <= length <= LONGEST_PAIRED
+
+
+def placements(cutoff: float) -> list[tuple[int, ...]]:
+    """Where the first two surviving segments of a shorter string can sit in a longer one.
+
+    Returns ``(l, lr, i, j, start_i, length_i, start_j, length_j, at_i, at_j)``: segments ``i`` and ``j`` of a string of
+    length ``l``, and their starts in a partner of length ``lr``.  A shift by ``n`` positions takes ``n`` edits and every
+    destroyed segment at least one, which leaves few places.  The list depends on the cutoff alone.
+    """
+    _, grow, budget = _bounds(cutoff)
+
+    def edits(destroyed: int, shift: int) -> int:
+        """The fewest insertions and deletions that do both; their number is even if the shift is."""
+        least = max(destroyed, abs(shift))
+        return least + (least - shift) % 2
+
+    out = []
+    for l in (n for n in range(1, LONGEST_PAIRED + 1) if _paired(n, cutoff)):
+        m = _most_edits(l, cutoff) + 2
+        edges = [k * (l // m) + max(0, k - (m - l % m)) for k in range(m + 1)]
+        for lr in range(l, int(l * grow) + 1):
+            tau = int((l + lr) * budget)
+            shifts = range(-tau, tau + 1)
+            out += [(l, lr, i, j, edges[i], edges[i + 1] - edges[i], edges[j], edges[j + 1] - edges[j],
+                     edges[i] + first, edges[j] + second)
+                    for i in range(m) for first in shifts if edits(i, first) <= tau
+                    for j in range(i + 1, m) for second in shifts
+                    if edits(i, first) + edits(j - i - 1, second - first) + abs(lr - l - second) <= tau]
+    return out
+
+
+def pairs_sharing_segments(names: DataFrame, column: str = "name", cutoff: float = 0.88) -> DataFrame:
+    """Pairs ``(s, r)`` of distinct non-empty names that hold equal segments at possible places; pairs may repeat."""
     _, grow, budget = _bounds(cutoff)
     shrink = 1 / grow
     base = (names.select(F.col(column).alias("s")).where(F.col("s").isNotNull() & (F.length("s") > 0))
             .distinct().withColumn("l", F.length("s").cast("int")))
+    longer = base.select(F.col("s").alias("r"), F.col("l").alias("lr"))
+
+    # Two segments.  The places are a few thousand rows, whatever the names.
+    places = names.sparkSession.createDataFrame(
+        placements(cutoff), "l int, lr int, i int, j int, start_i int, length_i int, start_j int, length_j int, at_i int, at_j int")
+    own = places.select("l", "i", "j", "start_i", "length_i", "start_j", "length_j").distinct()
+
+    def two(name: str, first: str, second: str):
+        part = lambda at, length: F.col(name).substr(F.col(at) + 1, F.col(length))
+        return F.xxhash64("l", "i", "j", part(first, "length_i"), part(second, "length_j")).alias("key")
+
+    index = base.join(F.broadcast(own), "l").select("s", two("s", "start_i", "start_j"))
+    probe = longer.join(F.broadcast(places), "lr").select("r", two("r", "at_i", "at_j"))
 
     def geometry(df, length_col):
         longest = _int_floor(F.col(length_col), grow)
-        tau_max = _int_floor(F.col(length_col) + longest, budget)
-        m = tau_max + 1
-        return df.withColumn("m", m)
-
-    # Index side: each string's own segments.
-    idx = geometry(base, "l").withColumn("i", F.explode(F.sequence(F.lit(0), F.col("m") - 1)))
-    idx = _segments(idx, "l").select(
-        "s", "l", "i", F.col("s").substr(F.col("start") + 1, F.col("seg_len")).alias("key"))
-
-    # Probe side: substrings of r where a segment of a shorter partner may sit.
-    probe = base.select(F.col("s").alias("r"), F.col("l").alias("lr"))
-    probe = probe.withColumn("l", F.explode(_seq(_int_ceil(F.col("lr"), shrink), F.col("lr"))))
-    probe = geometry(probe, "l").withColumn("tau", _int_floor(F.col("l") + F.col("lr"), budget))
-    probe = probe.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("m") - 1)))
-    probe = _segments(probe, "l")
+        return df.withColumn("m", _int_floor(F.col(length_col) + longest, budget) + 1)
+
+    # One segment: each string's own ones, and the substrings where one of a shorter partner may sit.
+    single = ~F.col("l").isin([n for n in range(1, LONGEST_PAIRED + 1) if _paired(n, cutoff)])
+    one = lambda name, at: F.xxhash64("l", "i", F.col(name).substr(F.col(at) + 1, F.col("seg_len"))).alias("key")
+    long_index = geometry(base.where(single), "l").withColumn("i", F.explode(F.sequence(F.lit(0), F.col("m") - 1)))
+    long_index = _segments(long_index, "l").select("s", one("s", "start"))
+    long_probe = longer.withColumn("l", F.explode(_seq(_int_ceil(F.col("lr"), shrink), F.col("lr")))).where(single)
+    long_probe = geometry(long_probe, "l").withColumn("tau", _int_floor(F.col("l") + F.col("lr"), budget))
+    long_probe = _segments(long_probe.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("m") - 1))), "l")
     lo = F.greatest(F.lit(0), F.col("start") - F.col("tau"))
     hi = F.least(F.col("lr") - F.col("seg_len"), F.col("start") + F.col("tau"))
-    probe = probe.withColumn("p", F.explode(_seq(lo, hi)))
-    probe = probe.select("r", "l", "i", F.col("r").substr(F.col("p") + 1, F.col("seg_len")).alias("key"))
+    long_probe = long_probe.withColumn("p", F.explode(_seq(lo, hi))).select("r", one("r", "p"))
+
+    return index.union(long_index).join(probe.union(long_probe), "key").where(F.col("s") != F.col("r")).select("s", "r")
+
 
-    pairs = idx.join(probe, ["l", "i", "key"]).where(F.col("s") != F.col("r"))
+def ratio_candidates(names: DataFrame, column: str = "name", cutoff: float = 0.88) -> DataFrame:
+    """Unordered candidate pairs ``(a, b)`` with ``a < b`` of distinct non-empty names."""
+    budget = _bounds(cutoff)[2]
     # The edit distance never exceeds the insert/delete distance, so this drops no qualifying pair.
     near = F.levenshtein("a", "b") <= _int_floor(F.length("a") + F.length("b"), budget)
-    return (pairs.select(F.least("s", "r").alias("a"), F.greatest("s", "r").alias("b"))
-            .distinct().where(near))
+    return (pairs_sharing_segments(names, column, cutoff)
+            .select(F.least("s", "r").alias("a"), F.greatest("s", "r").alias("b")).distinct().where(near))
 
 
 def _segments(df: DataFrame, length_col: str) -> DataFrame:
