@@ -104,6 +104,19 @@ def test_periodic_texts_repeat_themselves(spark):
         assert {r.doc_id: r.n_removed if between else r.n_bytes - len(r.kept) for r in got} == want
 
 
+@pytest.mark.parametrize("window,remove", [(200, substrings.remove_repeated_bytes), (35, factors.remove_repeated_words)])
+def test_many_equal_rows_and_long_periodic_texts(spark, window, remove):
+    rng = random.Random(7)
+    word = lambda: f"{rng.getrandbits(32):08x}"
+    copied, single, unit = (" ".join(word() for _ in range(n)) for n in (80, 90, 13))
+    rows = spark.range(100_000).select(F.lit(None).cast("long").alias("doc_id"), F.lit(copied).alias("text"))
+    others = spark.createDataFrame([(1, single), (2, (unit + " ") * 8000 + single[:359])], "doc_id long, text string")
+    left = remove(rows.union(others), window).groupBy("doc_id").agg(
+        F.count("*").alias("n"), F.max(F.length("kept")).alias("longest")).collect()
+    rest = 50 * 9 - (window == 35)  # the last 50 words; the space before them stays among bytes only
+    assert {r.doc_id: (r.n, r.longest) for r in left} == {None: (100_000, 0), 1: (1, rest), 2: (1, 0)}
+
+
 def test_near_duplicate_groups(docs, rows, empty):
     def fingerprint(text):
         w = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())

@@ -4,14 +4,15 @@ A window is a string of fixed length, in bytes or in words.  Each window has an
 the smallest hash.  Equal windows have equal anchors, so only places with equal anchors can hold repeats.  A place is
 the range of text whose windows share one anchor occurrence.
 
-1. Every document lists its places; anchors that occur once in the corpus are dropped by a count.
+1. Every different text lists its places; anchors that occur once are dropped by a count.  A text that several
+   documents hold is repeated as a whole.
 2. Places whose whole text occurs again are repeated as they are; no text is moved for them.
 3. What is left are places that agree only in part, at the ends of repeated passages.  One copy of each such text
    goes to the task of its anchor, where a ``settle`` function finds the repeated spans.
 4. An anchor with more than ``CROWD`` such texts, as at the ends of a notice that stands in countless documents, would
    grow one task without end.  Its windows are compared by their hashes instead, spread over all tasks.
 
-Documents are recognised by a hash of id and text, so rows that share an id do not disturb each other.
+Documents are recognised by a hash of their text, so the work grows with the different texts, not with their copies.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ FACTORS = [np.uint64(x) for x in (0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 TOP = np.iinfo(np.uint64).max
 # Different texts around one anchor that one task settles together.
 CROWD = 1000
+# Windows in one place.  Only text that repeats itself at a short distance has more; its parts are places of their own,
+# most of them equal.
+LONGEST_PLACE = 1024
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 # (starts, stops, anchors, contents, folded): byte ranges of a text's places, hashes of their anchor and of all their
@@ -66,7 +70,12 @@ def anchored(grams: np.ndarray, windows: int) -> tuple[np.ndarray, np.ndarray, n
     edge = np.full(width - 1, TOP, np.uint64)
     at = np.flatnonzero(~window_minima(np.concatenate([edge, ~smallest, edge]), width) == grams)
     close = (grams[at[1:]] == grams[at[:-1]]) & (at[1:] - at[:-1] <= width)  # in one run of windows
-    return first, np.concatenate([change, [len(smallest) - 1]]), anchor, np.isin(anchor, grams[at[1:][close]])
+    last = np.concatenate([change, [len(smallest) - 1]])
+    parts = (last - first) // LONGEST_PLACE + 1
+    run = np.repeat(np.arange(len(first)), parts)
+    start = first[run] + LONGEST_PLACE * (np.arange(len(run)) - np.repeat(np.cumsum(parts) - parts, parts))
+    return (start, np.minimum(start + LONGEST_PLACE - 1, last[run]), anchor[run],
+            np.isin(anchor, grams[at[1:][close]])[run])
 
 
 def byte_places(text: bytes, window: int) -> Places | None:
@@ -120,22 +129,24 @@ def repeated_spans(texts: DataFrame, find: Callable[[bytes], Places | None],
                    windows: Callable[[bytes], Windows], crowd: int = CROWD) -> DataFrame:
     """``texts(row, text)`` -> ``(row, spans)``: byte ranges that repeated windows cover, unordered, may overlap.
 
+    Rows with equal ``row`` are copies of one text and share one row of the result.
     ``settle`` gets the different texts found around one anchor, and whether each occurs more than once, and
     returns the spans of each text that are covered by windows found more than once.  ``windows`` lists the windows of
     one text, for anchors with more than ``crowd`` texts.
     """
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[list[np.ndarray]] = [[] for _ in range(6)]
-            for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            out: list[list[np.ndarray]] = [[] for _ in range(7)]
+            for row, text, copied in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 places = find(text.as_py())
                 if places:
-                    for column, values in zip(out, (np.full(len(places[0]), row, np.int64), *places)):
+                    n = len(places[0])
+                    for column, values in zip(out, (np.full(n, row, np.int64), *places, np.full(n, copied))):
                         column.append(values)
-            kinds = (np.int64, np.int32, np.int32, np.uint64, np.uint64, np.bool_)
+            kinds = (np.int64, np.int32, np.int32, np.uint64, np.uint64, np.bool_, np.bool_)
             columns = [np.concatenate(c).astype(k) if c else np.empty(0, k) for c, k in zip(out, kinds)]
             yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in columns],
-                                             names=["row", "start", "stop", "anchor", "content", "folded"])
+                                             names=["row", "start", "stop", "anchor", "content", "folded", "copied"])
 
     def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by anchor; an anchor's texts are settled when the next anchor begins.
@@ -151,21 +162,22 @@ def repeated_spans(texts: DataFrame, find: Callable[[bytes], Places | None],
                     if not again:
                         found.extend((row, start + a, start + b) for a, b in spans)
 
-        def batch_of(row, start, stop, window) -> pa.RecordBatch:
+        def batch_of(row, start, stop, key, window) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
                 [pa.array(row, pa.int64()), pa.array(start, pa.int32()), pa.array(stop, pa.int32()),
-                 pa.array(window, pa.int64())], names=["row", "start", "stop", "window"])
+                 pa.array(key, pa.int64()), pa.array(window, pa.int64())], names=["row", "start", "stop", "anchor", "window"])
 
         def settled_so_far() -> pa.RecordBatch:
             table = np.array(found, np.int64).reshape(-1, 3)
             found.clear()
-            return batch_of(*table.T, [None] * len(table))
+            return batch_of(*table.T, [None] * len(table), [None] * len(table))
 
         for batch in batches:
             for key, row, start, text, again, crowded in zip(*(batch.column(i).to_pylist() for i in range(6))):
                 if crowded:
                     starts, stops, hashes = windows(text)
-                    yield batch_of(np.full(len(starts), row), start + starts, start + stops, hashes.view(np.int64))
+                    n = len(starts)
+                    yield batch_of(np.full(n, row), start + starts, start + stops, np.full(n, key), hashes.view(np.int64))
                     continue
                 if key != anchor:
                     close()
@@ -175,7 +187,13 @@ def repeated_spans(texts: DataFrame, find: Callable[[bytes], Places | None],
         close()
         yield settled_so_far()
 
-    places = materialize(texts.mapInArrow(listed, "row long, start int, stop int, anchor long, content long, folded boolean"), "places")
+    several_rows = materialize(texts.groupBy("row").agg(F.count("*").alias("n")).where("n > 1").select("row"), "copied-rows")
+    copies = materialize(texts.join(several_rows, "row", "left_semi").dropDuplicates(["row"]), "copied-texts")
+    different = (texts.join(several_rows, "row", "left_anti").withColumn("copied", F.lit(False))
+                 .unionByName(copies.withColumn("copied", F.lit(True))))
+    places = materialize(different.select("row", "text", "copied").mapInArrow(
+        listed, "row long, start int, stop int, anchor long, content long, folded boolean, copied boolean"), "places")
+    copied = places.where("copied").groupBy("row").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
     anchors = (places.groupBy(F.col("anchor").alias("a")).agg(
         F.count("*").alias("n"), F.max("folded").alias("folds"), (F.min("content") == F.max("content")).alias("same"))
                .where("n > 1 or folds").select("a", F.expr("n > 1 and same").alias("alike")))
@@ -192,16 +210,20 @@ def repeated_spans(texts: DataFrame, find: Callable[[bytes], Places | None],
         F.col("one.row").alias("r"), "anchor", "one.start", "one.stop", (F.col("n") > 1).alias("again"),
         F.col("crowd").isNotNull().alias("crowded"), F.when(F.col("crowd").isNotNull(), F.col("content")).alias("part"))
     partly = materialize(
-        texts.join(wanted, F.col("row") == F.col("r"))
+        different.join(wanted, F.col("row") == F.col("r"))
         .select("anchor", "row", "start", F.expr("substring(text, start + 1, stop - start)").alias("text"), "again",
                 "crowded", "part")
         .repartition("anchor", "part").sortWithinPartitions("anchor").drop("part")
-        .mapInArrow(settled, "row long, start int, stop int, window long"), "repeated-parts")
-    twice = (partly.where("window is not null").groupBy(F.col("window").alias("w")).agg(F.count("*").alias("n"))
-             .where("n > 1"))
-    crowded = partly.join(twice, F.col("window") == F.col("w"), "left_semi")
-    return (whole.unionByName(partly.where("window is null").drop("window")).unionByName(crowded.drop("window"))
-            .groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
+        .mapInArrow(settled, "row long, start int, stop int, anchor long, window long"), "repeated-parts")
+    # Equal windows have equal anchors, so comparing both loses nothing and keeps different windows apart.
+    twice = (partly.where("window is not null").groupBy(F.col("anchor").alias("a"), F.col("window").alias("w"))
+             .agg(F.count("*").alias("n")).where("n > 1"))
+    crowded = partly.join(twice, (F.col("anchor") == F.col("a")) & (F.col("window") == F.col("w")), "left_semi")
+    spans = whole.unionByName(copied)
+    for part in (partly.where("window is null"), crowded):
+        spans = spans.unionByName(part.select("row", "start", "stop"))
+    # Stored, so that the caller's join can split the copies of a frequent text over tasks.
+    return materialize(spans.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "repeated-spans")
 
 
 def merged(spans: Iterable[Span]) -> list[Span]:
@@ -224,5 +246,4 @@ def rest_of(text: bytes, spans: list[Span]) -> list[bytes]:
 def numbered_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """``(doc_id, row, text)`` with the text as UTF-8 bytes, empty for null."""
     text = F.coalesce(F.col(text_column).cast("binary"), F.lit(b""))
-    return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(F.col(id_column), text).alias("row"),
-                       text.alias("text"))
+    return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text).alias("row"), text.alias("text"))
