@@ -163,6 +163,25 @@ def test_shards(docs, rows, empty):
     assert sharding.shard_documents(empty, 4, place).count() == 0
 
 
+def test_copies_share_a_shard_unless_they_outweigh_it(spark):
+    rng = random.Random(8)
+    # Made-up texts with 1 to 60 copies each, and one whose copies weigh more than three shards.
+    copies = [rng.choice([1, 1, 1, 2, 5, 60]) for _ in range(400)] + [3000]
+    texts = [f"{i} " + "x" * rng.randint(50, 400) for i in range(400)] + ["y" * 30]
+    rows = [(t,) for t, n in zip(texts, copies) for _ in range(n)]
+    docs = spark.createDataFrame(rows, "text string").withColumn("doc_id", F.monotonically_increasing_id())
+    got = sharding.shard_documents(docs, 40, [F.length("text")]).collect()
+    size, shards, weight = collections.Counter(), collections.defaultdict(set), collections.Counter()
+    for r in got:
+        size[r.shard] += r.size
+        shards[r.text_crc32].add(r.shard)
+        weight[r.text_crc32] += r.size
+    mean = sum(size.values()) / 40
+    assert len(got) == len(rows)
+    assert all(len(s) == 1 for t, s in shards.items() if weight[t] <= mean)
+    assert max(size.values()) <= mean + max(w for w in weight.values() if w <= mean)
+
+
 def test_mix(docs, rows, empty):
     got = mixing.mix_sources(docs, [5.0, 2.0, 1.0]).collect()
     source = {r[0]: r[3] for r in rows}
@@ -268,6 +287,16 @@ def test_nearest_vectors(spark):
     assert vector_search.nearest_vectors(df.where("false"), df, 10).count() == 0
 
 
+def test_repeated_queries_and_huge_components(spark):
+    rng = np.random.default_rng(4)
+    vectors = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(60, 8)))]
+    huge = [(60, [1.5e308] * 8), (61, [-1.5e308] * 8)]
+    df = spark.createDataFrame(vectors + [vectors[0]] * 2 + huge, "vec_id long, embedding array<double>")
+    got = vector_search.nearest_vectors(df, df.where("vec_id in (0, 60)"), 5).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.rank) for r in got] == [(q, k) for q in (0, 60) for k in range(1, 6)]
+    assert len({r.vec_id for r in got if r.query_id == 0}) == 5
+
+
 def test_quality_model_on_held_out_documents(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("documents", "labels"))

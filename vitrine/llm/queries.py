@@ -37,10 +37,13 @@ def tokenizer_definition(path: str | None = None) -> str:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Shard and slot of every document, shards of nearly equal bytes by length and language."""
+    """Shard and slot of every document, shards of nearly equal bytes by length and script.
+
+    The script shows in the bytes a character takes.  Both follow from the text alone, so all its copies share a place.
+    """
     docs = table(spark, folder, "documents")
-    # Both are the same for all copies of a text, so copies are only parted where a shard must end among them.
-    dimensions = [F.log2(F.octet_length("text") + F.lit(1)), sharding.text_number(F.col("lang"))]
+    length = F.octet_length("text")
+    dimensions = [F.log2(length + F.lit(1)), length / F.greatest(F.length("text"), F.lit(1))]
     return sharding.shard_documents(docs, SHARDS, dimensions).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))

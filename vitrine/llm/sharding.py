@@ -8,7 +8,7 @@ cut points, of which there is one fewer than shards.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from vitrine.llm.common import number_within
 from vitrine.session import materialize
 
 ROW_BYTES = 16
-# How far a cut may miss its byte budget, as a share of one shard, to keep copies of a text together.
+# How far a cut may miss its byte budget, as a share of one shard.
 SLACK = 0.002
 # Bits of a cut key: the coordinate, then the text, then the document, so ties still divide.
 COORDINATE_BITS, TEXT_BITS, ID_BITS = 24, 24, 14
@@ -35,6 +35,7 @@ class Region:
     cut: int = 0
     low: "Region | None" = None
     high: "Region | None" = None
+    parted: set[int] = field(default_factory=set)  # at the root: texts that outweigh a shard and are cut
 
     def sql(self, value) -> str:
         """``value(leaf)``, an SQL expression, of the region that a row falls into."""
@@ -53,7 +54,7 @@ def shard_documents(docs: DataFrame, shards: int, dimensions: list[Column], id_c
     """Place every document in one of ``shards`` shards of nearly equal bytes.
 
     ``dimensions`` are numeric columns; nulls count as the smallest value.  A document weighs its UTF-8 bytes
-    plus 16.  Copies of one text stay together unless they weigh more than 0.2 % of a shard.  Returns the id,
+    plus 16.  Copies of one text stay together unless they outweigh a shard.  Returns the id,
     ``size``, ``text_crc32`` (0 for a null text), ``shard`` and ``slot``, the document's place in its shard
     from 0.  An empty table gives no rows; a table with fewer documents than shards leaves some shards empty.
     """
@@ -98,7 +99,7 @@ def split_level(keyed: DataFrame, root: Region, level: list[Region], slack: floa
     left = searches
     while left:
         ends = budget_ends(keyed, root, left)
-        left = [s for s in left if not s.narrow(ends[s.region.first], slack)]
+        left = [s for s in left if not s.narrow(ends[s.region.first], slack, root)]
     for s in searches:
         s.split()
 
@@ -117,10 +118,11 @@ class Search:
 
     @property
     def skip(self) -> int:
-        """Low bits of a key that one histogram does not tell apart."""
-        return max(0, (self.high - self.low).bit_length() - HISTOGRAM_BITS)
+        """Low bits of a key that one histogram does not tell apart; a bucket holds whole texts while there are several."""
+        several = self.low >> ID_BITS != self.high >> ID_BITS
+        return max(ID_BITS if several else 0, (self.high - self.low).bit_length() - HISTOGRAM_BITS)
 
-    def narrow(self, end, slack: float) -> bool:
+    def narrow(self, end, slack: float, root: Region) -> bool:
         """Go on inside the bucket where the budget ends; true once that cannot or need not be divided further."""
         self.low, self.high = end["low"], end["high"]
         self.before = self.before if end["before"] is None else end["before"]
@@ -128,7 +130,12 @@ class Search:
         self.below += end["upto"] - end["bytes"]
         self.budget -= end["upto"] - end["bytes"]
         if end["bytes"] > slack and end["n"] > 1 and self.low < self.high:
-            return False
+            text = (self.low >> ID_BITS) % 2 ** TEXT_BITS
+            if self.low >> ID_BITS != self.high >> ID_BITS or text in root.parted:
+                return False
+            if end["bytes"] * root.shards > root.size:
+                root.parted.add(text)
+                return False
         self.takes_last = end["bytes"] - self.budget < self.budget
         self.below += end["bytes"] if self.takes_last else 0
         return True
@@ -154,14 +161,14 @@ def budget_ends(keyed: DataFrame, root: Region, searches: list[Search]) -> dict[
             return "null"
         s, at = by_region[leaf.first], f"key{leaf.axis}"
         return (f"if({at} between {s.low} and {s.high}, named_struct('grp', {leaf.first}, 'digit', "
-                f"shiftright({at} - {s.low}L, {s.skip}), 'key', {at}), null)")
+                f"shiftright({at}, {s.skip}), 'key', {at}), null)")
 
     budget = F.create_map(*[F.lit(x) for s in searches for x in (s.region.first, s.budget)])
     in_order = Window.partitionBy("grp").orderBy("digit")
     sums = (keyed.select(F.expr(root.sql(place)).alias("at"), "size")
             .groupBy("at.grp", "at.digit").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"),
                                                F.min("at.key").alias("low"), F.max("at.key").alias("high")))
-    # A region has at most 65,536 buckets, however many rows it holds.
+    # A region has at most 65,537 buckets, however many rows it holds.
     ends = (sums.withColumns({"upto": F.sum("bytes").over(in_order), "before": F.lag("high").over(in_order),
                               "after": F.lead("low").over(in_order)})
             .where(F.col("upto") > budget[F.col("grp")])
