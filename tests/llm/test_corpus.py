@@ -308,6 +308,14 @@ def test_quality_model_on_held_out_documents(spark):
     assert quality_model.fit(docs, labels.where("false"), "quality").scorer()(b"any text") == 0.5
 
 
+def test_grams_of_a_word_are_whole_characters():
+    for word in ("abcdef", "çãé", "данные", "数据质量", "é" * 100, "a" * 100):
+        marked = f"<{word}>"
+        want = [zlib.crc32(word.encode())] + [zlib.crc32(marked[i:i + n].encode(), n) for n in quality_model.GRAMS
+                                              for i in range(len(marked) - n + 1)]
+        assert list(quality_model.features(word.encode())) == [h % quality_model.BUCKETS for h in want]
+
+
 def test_quality_model_reads_words_to_their_end():
     rng = random.Random(4)
     # Made-up texts without spaces that differ by class only behind the first 200 bytes.

@@ -34,8 +34,11 @@ CRC_TABLE = np.array([zlib.crc32(bytes([i]), 0xFFFFFFFF) ^ 0xFFFFFFFF for i in r
 
 
 def gram_hashes(marked: bytes, n: int) -> np.ndarray:
-    """``zlib.crc32(gram, n)`` of every ``n`` neighbouring bytes."""
+    """``zlib.crc32(gram, n)`` of every ``n`` neighbouring characters."""
     data = np.frombuffer(marked, np.uint8)
+    if not marked.isascii():
+        starts = [*np.flatnonzero(data & 0xC0 != 0x80).tolist(), len(marked)]
+        return np.fromiter((zlib.crc32(marked[a:b], n) for a, b in zip(starts, starts[n:])), np.uint32)
     crc = np.full(len(data) - n + 1, n ^ 0xFFFFFFFF, np.uint32)
     for i in range(n):
         crc = CRC_TABLE[(crc ^ data[i:i + len(crc)]) & 0xFF] ^ (crc >> 8)
@@ -45,7 +48,7 @@ def gram_hashes(marked: bytes, n: int) -> np.ndarray:
 def features(word: bytes) -> list[int] | np.ndarray:
     """Buckets of the word and of all its character n-grams, its ends marked."""
     marked = b"<" + word + b">"
-    if len(word) > LONG_WORD:
+    if len(word) > LONG_WORD or not word.isascii():
         return np.concatenate([[zlib.crc32(word)], *(gram_hashes(marked, n) for n in GRAMS)]) % BUCKETS
     return [zlib.crc32(word) % BUCKETS, *(zlib.crc32(marked[i:i + n], n) % BUCKETS
                                           for n in GRAMS for i in range(len(marked) - n + 1))]
