@@ -125,6 +125,26 @@ def test_stream_registration_is_sticky(spark):
     assert set(got) == batch
 
 
+def test_registration_stores_only_new_entries(spark):
+    from vitrine.plans import customers
+    from vitrine.streaming.registration import RegistrationSink
+    # customers made up for this test
+    day = dt.datetime(2024, 1, 1)
+    schema = ", ".join(f"{c} {'timestamp_ntz' if c == 'atualizado' else 'string'}" for c in customers.CUSTOMER_COLUMNS)
+    record = lambda i: (f"CRM-{i}", None, f"Nome {i}", None, None, f"n{i}@example.com", None, None, day)
+    load = lambda ids: spark.createDataFrame([record(i) for i in ids], schema)
+    sink = RegistrationSink(spark, tempfile.mkdtemp(), spark.createDataFrame([("CRM-0", "u0")], "id string, userid string"),
+                            whole_every=3)
+    seen = {"CRM-0": "u0"}
+    for batch, ids in enumerate([range(0, 4), range(3, 6), range(5, 9), range(8, 10)]):
+        sink(load(ids), batch)
+        added = {r.id: r.userid for r in sink.store.read("d_userid_novos").collect()}
+        assert set(added) == {f"CRM-{i}" for i in ids} - set(seen)
+        seen.update(added)
+        assert sorted(map(tuple, sink.registry().collect())) == sorted(seen.items())
+    assert sink.store.versions("d_userid") == [f"{2:012d}"]
+
+
 def test_registration_from_related_history_equals_full_recompute(spark):
     from vitrine.plans import customers
     from vitrine.streaming.registration import RegistrationSink
@@ -139,3 +159,33 @@ def test_registration_from_related_history_equals_full_recompute(spark):
     after_first = customers.assign_user_ids(first, initial)
     expected = customers.assign_user_ids(first.unionByName(second), after_first)
     assert sorted(map(tuple, sink.registry().collect())) == sorted(map(tuple, expected.collect()))
+
+
+# columns of small tables made up for the tests of backlogs
+BACKLOG = {
+    "stg_clientes": ["concat('CRM-', id) AS id", "string(null) AS cpf", "concat('Nome ', id) AS nome", "string(null) AS nascimento",
+                     "string(null) AS genero", "concat(id, '@example.com') AS email", "string(null) AS telefone",
+                     "string(null) AS cep", "timestamp_ntz'2024-01-01 00:00:00' AS atualizado"],
+    "stg_transacoes": ["concat('T', id % 20) AS transacaoid", "'CRM-1' AS id", "'L' AS loja", "'app' AS origem", "'V' AS empreendimento",
+                       "'C' AS contrato", "string(null) AS campanhaid", "timestamp_ntz'2024-01-01 10:00:00' AS data",
+                       "decimal(5) AS valor", "timestamp_ntz'2024-01-03 00:00:00' AS carregado_em"],
+    "historico_acessos_individuais_wifi": ["id % 10 AS id", "'V' AS empreendimento", "timestamp_ntz'2024-01-01 10:00:00' AS started",
+                                           "timestamp_ntz'2024-01-01 11:00:00' AS closed"],
+    "d_userid": ["concat('CRM-', id) AS id", "concat('u', id) AS userid"],
+    "d_contratos": ["'V' AS ue", "'C' AS contrato", "'R' AS rede", "'K' AS categoria", "'B' AS ramo"],
+}
+
+
+def batches_of_a_backlog(spark, table, job):
+    """Batches that ``job`` takes for 30 rows that wait in six files, and the rows it returns."""
+    base, dest = tempfile.mkdtemp(), tempfile.mkdtemp()
+    spark.range(30).selectExpr(*BACKLOG[table]).repartition(6).write.parquet(f"{base}/{table}.parquet")
+    for name, rows in (("d_userid", 3), ("d_contratos", 1)):
+        spark.range(rows).selectExpr(*BACKLOG[name]).write.parquet(f"{base}/{name}.parquet")
+    rows = job(spark, base, destination=dest).collect()
+    return len([n for n in os.listdir(f"{dest}/_checkpoint/commits") if n.isdigit()]), rows
+
+
+def test_backlog_of_customers_is_one_batch(spark):
+    batches, rows = batches_of_a_backlog(spark, "stg_clientes", jobs.stream_new_user_registration)
+    assert (batches, len({r.id for r in rows}), len(rows)) == (1, 30, 30)

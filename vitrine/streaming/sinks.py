@@ -65,15 +65,20 @@ class UpsertSink:
         return self.log.current()
 
 
-def stream_source(spark: SparkSession, base_dir: str, table: str, max_files: int = 1) -> DataFrame:
+def stream_source(spark: SparkSession, base_dir: str, table: str, max_files: int | None = None) -> DataFrame:
     """A staging table read as a stream of its Parquet files, oldest file first.
 
     The table is ``<base_dir>/<table>.parquet``: either a folder that loads
-    keep adding files to, or a single file.
+    keep adding files to, or a single file.  A batch takes every file that has
+    arrived since the one before, up to ``max_files`` if given: each batch looks
+    at the stored state, so a backlog costs what its rows cost, however many
+    files it came in.
     """
     path = f"{base_dir.rstrip('/')}/{table}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if fs.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(base_dir)
