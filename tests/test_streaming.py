@@ -189,3 +189,8 @@ def batches_of_a_backlog(spark, table, job):
 def test_backlog_of_customers_is_one_batch(spark):
     batches, rows = batches_of_a_backlog(spark, "stg_clientes", jobs.stream_new_user_registration)
     assert (batches, len({r.id for r in rows}), len(rows)) == (1, 30, 30)
+
+
+def test_backlog_of_purchases_is_one_batch_of_the_fact(spark):
+    batches, rows = batches_of_a_backlog(spark, "stg_transacoes", jobs.stream_transaction_fact)
+    assert (batches, len({r.transacaoid for r in rows}), len(rows)) == (1, 20, 20)
