@@ -194,3 +194,8 @@ def test_backlog_of_customers_is_one_batch(spark):
 def test_backlog_of_purchases_is_one_batch_of_the_fact(spark):
     batches, rows = batches_of_a_backlog(spark, "stg_transacoes", jobs.stream_transaction_fact)
     assert (batches, len({r.transacaoid for r in rows}), len(rows)) == (1, 20, 20)
+
+
+def test_backlog_of_purchases_is_one_batch_of_hourly_sales(spark):
+    batches, rows = batches_of_a_backlog(spark, "stg_transacoes", jobs.stream_venue_sales_hourly)
+    assert (batches, [r.transactions for r in rows]) == (1, [30])
