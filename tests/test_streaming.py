@@ -199,3 +199,8 @@ def test_backlog_of_purchases_is_one_batch_of_the_fact(spark):
 def test_backlog_of_purchases_is_one_batch_of_hourly_sales(spark):
     batches, rows = batches_of_a_backlog(spark, "stg_transacoes", jobs.stream_venue_sales_hourly)
     assert (batches, [r.transactions for r in rows]) == (1, [30])
+
+
+def test_backlog_of_purchases_is_one_batch_of_late_loads(spark):
+    batches, rows = batches_of_a_backlog(spark, "stg_transacoes", jobs.stream_late_arrivals)
+    assert (batches, len(rows)) == (1, 1)
