@@ -204,3 +204,8 @@ def test_backlog_of_purchases_is_one_batch_of_hourly_sales(spark):
 def test_backlog_of_purchases_is_one_batch_of_late_loads(spark):
     batches, rows = batches_of_a_backlog(spark, "stg_transacoes", jobs.stream_late_arrivals)
     assert (batches, len(rows)) == (1, 1)
+
+
+def test_backlog_of_connections_is_one_batch_of_visits(spark):
+    batches, rows = batches_of_a_backlog(spark, "historico_acessos_individuais_wifi", jobs.stream_wifi_visits)
+    assert (batches, sorted(r.sessions for r in rows)) == (1, [3] * 10)
