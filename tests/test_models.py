@@ -2,6 +2,7 @@
 
 import bisect
 import collections
+import datetime as dt
 import math
 import os
 
@@ -146,6 +147,16 @@ def test_churn_scores_rank_as_well_as_purchase_counts(spark, sf001):
     assert abs(sum(scores.values()) / n - sum(u not in stayed for u in counts) / n) <= 0.02 + 1 / n ** 0.5
 
 
+def test_churn_scores_read_stored_buyers(spark):
+    # purchases made up for this test: every third buyer comes back in each half year
+    day = lambda n: jobs.CHURN_AS_OF + dt.timedelta(days=n)
+    rows = [(f"u{u}", day(n), u % 7) for u in range(60) for n in (-400, -100, 50) if n == -400 or u % 3 == 0 or u % 5 == n % 4]
+    fact = spark.createDataFrame(rows, "userid string, data timestamp_ntz, valor int")
+    scores, _ = models.churn_propensity(fact, jobs.CHURN_AS_OF)
+    assert scores.count() == 60
+    assert scores.inputFiles() and all("/churn-buyers-" in f for f in scores.inputFiles())
+
+
 def test_brand_counts_are_those_of_the_canonical_rows(spark, sf001):
     users = {r.id: r.userid for r in spark.read.parquet(f"{sf001}/d_userid.parquet").collect()}
     rows, fans = collections.Counter(), collections.defaultdict(set)

@@ -195,11 +195,14 @@ def churn_propensity(fact: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, fl
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from vitrine.session import materialize
+    # Training, scoring and the evaluation each read the purchases, and the buyers of a date more than once.
+    fact = materialize(fact.select("userid", "data", "valor"), "churn-purchases")
 
     def labelled(cutoff):
         feats = _churn_features(fact, cutoff)
-        return feats.join(_churn_label(fact, cutoff), "userid", "left").withColumn(
-            "label", F.when(F.col("__bought").isNull(), 1.0).otherwise(0.0)).drop("__bought")
+        return materialize(feats.join(_churn_label(fact, cutoff), "userid", "left").withColumn(
+            "label", F.when(F.col("__bought").isNull(), 1.0).otherwise(0.0)).drop("__bought"), "churn-buyers")
 
     assemble = VectorAssembler(inputCols=CHURN_FEATURES, outputCol="raw")
     train = assemble.transform(labelled(as_of - CHURN_HORIZON))
