@@ -142,3 +142,19 @@ def test_names_meet_few_others_in_a_large_vocabulary(spark):
         some = spark.createDataFrame([(x,) for x in names[:n]], "name string")
         met.append(pairs_sharing_segments(some).distinct().count() / n)
     assert met[1] < 4
+
+
+def test_long_names_of_one_pattern_meet_seldom(spark):
+    """Made-up names with a long common ending: a pair is found by its segments, not by every shift of the pattern."""
+    names = [f"{n} " + "Edicao Especial " * 7 for n in made_up_names(24)]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    met = pairs_sharing_segments(df)
+    assert met.count() < 20 * met.distinct().count()
+
+
+def test_best_match_among_long_names_of_one_pattern(spark):
+    names = [f"{n} " + "Edicao Especial " * 7 for n in made_up_names(24)]
+    df = interests(spark, names)
+    clean = [n.strip() for n in names]
+    got = {r.marca_limpa: (r.ratio, r.best_match) for r in brands.fuzzy_best_match(df).collect()}
+    assert got == brute_best(clean)

@@ -22,36 +22,43 @@ qualifying pair is lost, and the exact ratio is computed only for the candidates
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from difflib import SequenceMatcher
 from fractions import Fraction
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+
+from vitrine.session import materialize, share_package_with_workers
 
 # Names are found by two of their segments up to this length and number of edits; both bound the number of places.
 LONGEST_PAIRED, MOST_EDITS_PAIRED = 24, 6
 
 
-def _ratio_at_least(first: pd.Series, second: pd.Series, cutoff: pd.Series) -> pd.Series:
-    """``2M/T`` with ``first`` as the first sequence when it reaches ``cutoff``, else null.
+def _best_per_name(batches: Iterator[pd.DataFrame], cutoff: float) -> Iterator[pd.DataFrame]:
+    """The best ``c`` of every ``w``; rows ``(w, c, most)`` come sorted by ``w``, then ``most`` descending.
 
-    ``quick_ratio`` is an upper bound of the ratio, so pairs it already puts
-    below the cutoff skip the full matching.
+    ``most`` bounds the characters that the two names can match, so once a pair is found that no later bound reaches,
+    the rest of the name's rows are passed over.
     """
-    out = []
-    for a, b, c in zip(first, second, cutoff):
-        m = SequenceMatcher(None, a, b, autojunk=False)
-        if m.quick_ratio() < c:
-            out.append(None)
-            continue
-        r = m.ratio()
-        out.append(r if r >= c else None)
-    return pd.Series(out, dtype="float64")
-
-
-ratio_at_least = F.pandas_udf(_ratio_at_least, DoubleType())
+    name, best = None, None
+    for batch in batches:
+        found = []
+        for w, c, most in zip(batch["w"], batch["c"], batch["most"]):
+            if w != name:
+                if best:
+                    found.append((name, best[1], best[0]))
+                name, best = w, None
+            if 2.0 * most / (len(w) + len(c)) < (best[0] if best else cutoff):
+                continue
+            m = SequenceMatcher(None, c, w, autojunk=False)
+            if m.quick_ratio() >= cutoff and (r := m.ratio()) >= cutoff:
+                best = max(best, (r, c)) if best else (r, c)
+        yield pd.DataFrame(found, columns=["name", "best_match", "ratio"])
+    if best:
+        yield pd.DataFrame([(name, best[1], best[0])], columns=["name", "best_match", "ratio"])
 
 
 def _bounds(cutoff: float):
@@ -145,21 +152,35 @@ def pairs_sharing_segments(names: DataFrame, column: str = "name", cutoff: float
     long_index = _segments(long_index, "l").select("s", one("s", "start"))
     long_probe = longer.withColumn("l", F.explode(_seq(_int_ceil(F.col("lr"), shrink), F.col("lr")))).where(single)
     long_probe = geometry(long_probe, "l").withColumn("tau", _int_floor(F.col("l") + F.col("lr"), budget))
-    long_probe = _segments(long_probe.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("m") - 1))), "l")
-    lo = F.greatest(F.lit(0), F.col("start") - F.col("tau"))
-    hi = F.least(F.col("lr") - F.col("seg_len"), F.col("start") + F.col("tau"))
-    long_probe = long_probe.withColumn("p", F.explode(_seq(lo, hi))).select("r", one("r", "p"))
+    long_probe = _segments(long_probe.withColumn("i", F.explode(F.sequence(F.lit(0), F.least("tau", F.col("m") - 1)))), "l")
+    # Some segment ``i`` survives after exactly ``i`` edits, each a shift by one, and leaves the others for the rest.
+    apart, rest = F.col("lr") - F.col("l"), F.col("tau") - F.col("i")
+    least = F.greatest(-F.col("i"), apart - rest, -F.col("start"))
+    lo = F.col("start") + least + F.pmod(least + F.col("i"), F.lit(2))
+    hi = F.col("start") + F.least(F.col("i"), apart + rest, F.col("lr") - F.col("seg_len") - F.col("start"))
+    places = F.when(lo <= hi, F.sequence(lo, hi, F.lit(2))).otherwise(F.array().cast("array<int>"))
+    parts = F.array_distinct(F.transform(places, lambda p: F.col("r").substr(p + 1, F.col("seg_len"))))
+    long_probe = long_probe.withColumn("part", F.explode(parts)).select("r", F.xxhash64("l", "i", "part").alias("key"))
 
     return index.union(long_index).join(probe.union(long_probe), "key").where(F.col("s") != F.col("r")).select("s", "r")
 
 
+def near_pairs(names: DataFrame, column: str = "name", cutoff: float = 0.88) -> DataFrame:
+    """Unordered pairs ``(a, b, edits)`` of distinct non-empty names whose edit distance lets them reach the cutoff."""
+    partitions = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Long names of one pattern meet at many segments: stored, so that a pair is compared once and not per meeting.
+    pairs = materialize(pairs_sharing_segments(names, column, cutoff)
+                        .select(F.least("s", "r").alias("a"), F.greatest("s", "r").alias("b")).distinct()
+                        .repartition(partitions), "pairs-sharing-segments")
+    # The edit distance never exceeds the insert/delete distance, so this drops no qualifying pair.
+    most = _int_floor(F.length("a") + F.length("b"), _bounds(cutoff)[2])
+    return (pairs.withColumn("most", most).withColumn("edits", F.expr("levenshtein(a, b, most)"))
+            .where("edits >= 0").select("a", "b", "edits"))
+
+
 def ratio_candidates(names: DataFrame, column: str = "name", cutoff: float = 0.88) -> DataFrame:
     """Unordered candidate pairs ``(a, b)`` with ``a < b`` of distinct non-empty names."""
-    budget = _bounds(cutoff)[2]
-    # The edit distance never exceeds the insert/delete distance, so this drops no qualifying pair.
-    near = F.levenshtein("a", "b") <= _int_floor(F.length("a") + F.length("b"), budget)
-    return (pairs_sharing_segments(names, column, cutoff)
-            .select(F.least("s", "r").alias("a"), F.greatest("s", "r").alias("b")).distinct().where(near))
+    return near_pairs(names, column, cutoff).select("a", "b")
 
 
 def _segments(df: DataFrame, length_col: str) -> DataFrame:
@@ -177,20 +198,17 @@ def best_matches(names: DataFrame, column: str = "name", cutoff: float = 0.88) -
 
     Ties go to the greater ``c``.  Returns ``(name, best_match, ratio)``.
     """
-    from vitrine.session import materialize, share_package_with_workers
     share_package_with_workers(names.sparkSession)
     distinct = materialize(names.select(F.col(column).alias("name")).distinct(), "names")
-    cand = ratio_candidates(distinct, "name", cutoff)
     # Both directions of a pair from one branch, so candidates are generated once.
     both = F.explode(F.array(F.struct(F.col("a").alias("c"), F.col("b").alias("w")),
                              F.struct(F.col("b").alias("c"), F.col("a").alias("w"))))
-    directed = cand.select(both.alias("d")).select("d.c", "d.w")
-    # The exact ratio is CPU-bound Python: spread the candidates over all
+    # Matched characters come in pairs and are untouched by edits.
+    most = F.floor((F.length("a") + F.length("b") - F.col("edits")) / 2).cast("int").alias("most")
+    directed = near_pairs(distinct, "name", cutoff).select(both.alias("d"), most).select("d.w", "d.c", "most")
+    # The exact ratio is CPU-bound Python: spread the names over all
     # shuffle partitions instead of letting small inputs coalesce into one task.
     partitions = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    scored = (directed.repartition(partitions, "w")
-              .withColumn("ratio", ratio_at_least(F.col("c"), F.col("w"), F.lit(float(cutoff))))
-              .where(F.col("ratio").isNotNull()))
-    from vitrine.operators.survivors import keep_first
-    best = keep_first(scored, ["w"], [("ratio", False), ("c", False)])
-    return best.select(F.col("w").alias("name"), F.col("c").alias("best_match"), "ratio")
+    bound = F.col("most") / (F.length("w") + F.length("c"))
+    return (directed.repartition(partitions, "w").sortWithinPartitions("w", bound.desc())
+            .mapInPandas(partial(_best_per_name, cutoff=float(cutoff)), "name string, best_match string, ratio double"))
