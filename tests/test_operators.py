@@ -360,3 +360,24 @@ def test_rekey_keeps_every_row_of_a_hot_id(spark):
                   if i is not None and (i == "CRM-0" or int(i[4:]) < 40))
     assert got == want
     assert attach_user_id(df, registry).count() == len(rows)
+
+
+def test_purchases_of_a_frequent_id_are_dealt_over_tasks(spark):
+    purchases = spark.range(4000).select(
+        F.concat(F.lit("T"), "id").alias("transacaoid"), F.when(F.col("id") % 2 == 0, "CRM-0").otherwise(F.concat(F.lit("APP-"), "id")).alias("id"),
+        F.lit(T).cast("timestamp_ntz").alias("data"), F.lit(5).cast("decimal(18,2)").alias("valor"),
+        *[F.lit("x").alias(c) for c in ("loja", "origem", "empreendimento", "contrato", "campanhaid")])
+    registry = purchases.select("id").distinct().withColumn("userid", F.concat(F.lit("u"), "id"))
+    contracts = spark.createDataFrame([("x", "x", "r", "c", "b")], "ue string, contrato string, rede string, categoria string, ramo string")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = facts.enriched_purchases(purchases, contracts.hint("broadcast"), registry).select("transacaoid", "userid")
+        tasks = rows.groupBy(F.spark_partition_id().alias("task")).count().collect()
+        users = dict(rows.groupBy("userid").count().collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(r["count"] for r in tasks) == 4000 and max(r["count"] for r in tasks) < 1200
+    assert len(users) == 2001 and users["uCRM-0"] == 2000

@@ -14,7 +14,7 @@ from vitrine.functions.dates import timestamp_literal
 from vitrine.functions.bands import value_band, value_band_order
 from vitrine.functions.identity import namespace_id
 from vitrine.operators.contracts import enrich_contracts
-from vitrine.operators.rekey import rekey
+from vitrine.operators.rekey import rekey, spread_rekey
 from vitrine.operators.survivors import keep_first
 
 FACT_COLUMNS = ["transacaoid", "userid", "loja", "data", "origem", "valor", "faixa_valor",
@@ -49,7 +49,7 @@ def enriched_purchases(transacoes: DataFrame, contratos: DataFrame, registry: Da
     """Recent purchases re-keyed and contract-enriched, before deduplication."""
     cols = ["transacaoid", "id", "loja", "data", "origem", "valor", "empreendimento", "contrato",
             "campanhaid"]
-    return enrich_contracts(rekey(purchases_since(transacoes).select(*cols), registry), contratos)
+    return enrich_contracts(spread_rekey(purchases_since(transacoes).select(*cols), registry), contratos)
 
 
 def transaction_fact(transacoes: DataFrame, contratos: DataFrame, registry: DataFrame) -> DataFrame:
