@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vitrine.llm import (boilerplate, factors, mixing, packing, quality_model, quality_rules, sharding, simhash,
+from vitrine.llm import (boilerplate, factors, mixing, packing, quality_model, quality_rules, repeats, sharding, simhash,
                          substrings, vector_search)
 from vitrine.llm.queries import tokenizer_definition
 from vitrine.llm.suffix_array import suffix_array
@@ -90,6 +90,19 @@ def test_repeated_words(docs, rows, empty, crowd):
     assert factors.remove_repeated_words(empty, 35).count() == 0
 
 
+@pytest.mark.parametrize("window,finders", [(200, repeats.finer(repeats.byte_places, repeats.byte_windows, 200)),
+                                            (35, repeats.finer(repeats.word_places, repeats.word_windows, 35))])
+def test_texts_of_a_crowd_are_parted_into_few_places(window, finders):
+    rng = random.Random(8)
+    words = [b"%08x" % rng.getrandbits(32) for _ in range(window * 2)]
+    text = b"".join(words)[:window * 2] if window == 200 else b" ".join(words)
+    windows = finders[-1](text)
+    for find, least in zip(finders, (60, 20, 4, 1)) if window == 200 else zip(finders, (8, 4, 1.5, 1)):
+        starts, stops, *_ = find(text)
+        assert len(windows[0]) >= least * len(starts)
+        assert all(((starts <= a) & (b <= stops)).sum() == 1 for a, b in zip(*windows[:2]))
+
+
 def test_periodic_texts_repeat_themselves(spark):
     rng = random.Random(6)
     for window, longest, remove in ((200, 210, substrings.remove_repeated_bytes), (35, 45, factors.remove_repeated_words)):

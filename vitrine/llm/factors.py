@@ -9,7 +9,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from vitrine.llm.repeats import CROWD, Span, merged, numbered_texts, repeated_spans, rest_of, word_places, word_windows
+from vitrine.llm.repeats import CROWD, Span, finer, merged, numbered_texts, repeated_spans, rest_of, word_places, word_windows
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -63,8 +63,8 @@ def remove_repeated_words(docs: DataFrame, window: int, id_column: str = "doc_id
     words joined by one space, one row per input row.  Null texts have no words; an empty table gives no rows.
     """
     texts = numbered_texts(docs, id_column, text_column)
-    spans = repeated_spans(texts.select("row", "text"), partial(word_places, window=window),
-                           partial(settle_words, window=window), partial(word_windows, window=window), crowd)
+    spans = repeated_spans(texts.select("row", "text"), finer(word_places, word_windows, window),
+                           partial(settle_words, window=window), crowd)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -10,7 +10,8 @@ the range of text whose windows share one anchor occurrence.
 3. What is left are places that agree only in part, at the ends of repeated passages.  One copy of each such text
    goes to the task of its anchor, where a ``settle`` function finds the repeated spans.
 4. An anchor with more than ``CROWD`` such texts, as at the ends of a notice that stands in countless documents, would
-   grow one task without end.  Its windows are compared by their hashes instead, spread over all tasks.
+   grow one task without end.  These texts go through the same steps again with longer anchors, which part them into
+   a few shorter places each; at last an anchor is a whole window.
 
 Documents are recognised by a hash of their text, so the work grows with the different texts, not with their copies.
 """
@@ -18,9 +19,11 @@ Documents are recognised by a hash of their text, so the work grows with the dif
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +31,7 @@ from pyspark.sql import functions as F
 from vitrine.session import materialize
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(int(MIX), -1, 2 ** 64))
 FACTORS = [np.uint64(x) for x in (0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 TOP = np.iinfo(np.uint64).max
 # Different texts around one anchor that one task settles together.
@@ -40,9 +44,8 @@ SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 # (starts, stops, anchors, contents, folded): byte ranges of a text's places, hashes of their anchor and of all their
 # text, and whether the anchor may occur several times in the place, so that its windows may repeat each other.
 Places = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+Find = Callable[[bytes], Places | None]
 Span = tuple[int, int]
-# (starts, stops, hashes) of every window of a text.
-Windows = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -51,6 +54,13 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+def window_hashes(data: np.ndarray, window: int) -> np.ndarray:
+    """A hash of every ``window`` neighbouring bytes, equal for equal strings."""
+    powers = np.cumprod(np.full(len(data), MIX, np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * powers)])
+    return mixed((sums[window:] - sums[:-window]) * np.cumprod(np.full(len(data) - window + 1, INVERSE, np.uint64)))
+
+
 def window_minima(h: np.ndarray, width: int) -> np.ndarray:
     """The smallest value of every ``width`` neighbours."""
     rows = np.concatenate([h, np.full(-len(h) % width, TOP, np.uint64)]).reshape(-1, width)
@@ -78,12 +88,15 @@ def anchored(grams: np.ndarray, windows: int) -> tuple[np.ndarray, np.ndarray, n
             np.isin(anchor, grams[at[1:][close]])[run])
 
 
-def byte_places(text: bytes, window: int) -> Places | None:
-    """Places of ``window``-byte windows; anchors are 16 bytes long."""
+def byte_places(text: bytes, window: int, length: int = 16) -> Places | None:
+    """Places of ``window``-byte windows; anchors are ``length`` bytes long."""
     if len(text) < window:
         return None
-    eight = np.ndarray((len(text) - 7,), "<u8", text, strides=(1,))
-    grams = mixed(eight[:-8] * MIX + mixed(eight[8:] * FACTORS[1]))
+    if length == 16:
+        eight = np.ndarray((len(text) - 7,), "<u8", text, strides=(1,))
+        grams = mixed(eight[:-8] * MIX + mixed(eight[8:] * FACTORS[1]))
+    else:
+        grams = window_hashes(np.frombuffer(text, np.uint8).astype(np.uint64), length)
     first, last, anchor, folded = anchored(grams, len(text) - window + 1)
     stop = last + window
     view = memoryview(text)
@@ -91,8 +104,8 @@ def byte_places(text: bytes, window: int) -> Places | None:
     return first, stop, anchor, np.array(content, np.uint64), folded
 
 
-def word_places(text: bytes, window: int) -> Places | None:
-    """Places of windows of ``window`` words, whatever white space parts them; anchors are 8 words long."""
+def word_places(text: bytes, window: int, length: int = 8) -> Places | None:
+    """Places of windows of ``window`` words, whatever white space parts them; anchors are ``length`` words long."""
     data = np.frombuffer(text, np.uint8)
     inside = np.concatenate([[False], ~SPACE[data], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
@@ -101,57 +114,86 @@ def word_places(text: bytes, window: int) -> Places | None:
         return None
     digest = xxhash.xxh64_intdigest
     names = np.array([digest(w) for w in text.split()], np.uint64)
-    n = len(names) - 7
+    n = len(names) - length + 1
     grams = names[:n] * MIX
-    for i in range(1, 8):
+    for i in range(1, length):
         grams = mixed(grams + names[i:i + n])
     first, last, anchor, folded = anchored(grams, len(names) - window + 1)
     content = [digest(names[a:b + window]) for a, b in zip(first.tolist(), last.tolist())]
     return begin[first], end[last + window - 1], anchor, np.array(content, np.uint64), folded
 
 
-def byte_windows(text: bytes, window: int) -> Windows:
+def single_windows(starts: np.ndarray, stops: np.ndarray, hashes: list[int]) -> Places:
+    """Every window as a place of its own, with itself as anchor."""
+    own = np.array(hashes, np.uint64)
+    return starts, stops, own, own, np.zeros(len(own), bool)
+
+
+def byte_windows(text: bytes, window: int) -> Places:
     view, starts = memoryview(text), np.arange(len(text) - window + 1)
-    hashes = [xxhash.xxh64_intdigest(view[i:i + window]) for i in starts.tolist()]
-    return starts, starts + window, np.array(hashes, np.uint64)
+    return single_windows(starts, starts + window, [xxhash.xxh64_intdigest(view[i:i + window]) for i in starts.tolist()])
 
 
-def word_windows(text: bytes, window: int) -> Windows:
+def word_windows(text: bytes, window: int) -> Places:
     inside = np.concatenate([[False], ~SPACE[np.frombuffer(text, np.uint8)], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     names = np.array([xxhash.xxh64_intdigest(w) for w in text.split()], np.uint64)
     hashes = [xxhash.xxh64_intdigest(names[i:i + window]) for i in range(len(names) - window + 1)]
-    return edges[::2][:len(hashes)], edges[1::2][window - 1:], np.array(hashes, np.uint64)
+    return single_windows(edges[::2][:len(hashes)], edges[1::2][window - 1:], hashes)
+
+
+def finer(places: Callable[..., Places | None], windows: Callable[..., Places], window: int) -> list[Find]:
+    """Ways to list a text's places, with anchors from short ones up to a whole window."""
+    longer = [partial(places, window=window, length=window - window // part) for part in (3, 16)]
+    return [partial(places, window=window), *longer, partial(windows, window=window)]
 
 
-def repeated_spans(texts: DataFrame, find: Callable[[bytes], Places | None],
-                   settle: Callable[[list[bytes], list[bool]], list[list[Span]]],
-                   windows: Callable[[bytes], Windows], crowd: int = CROWD) -> DataFrame:
+def repeated_spans(texts: DataFrame, finders: list[Find], settle: Callable[[list[bytes], list[bool]], list[list[Span]]],
+                   crowd: int = CROWD) -> DataFrame:
     """``texts(row, text)`` -> ``(row, spans)``: byte ranges that repeated windows cover, unordered, may overlap.
 
     Rows with equal ``row`` are copies of one text and share one row of the result.
     ``settle`` gets the different texts found around one anchor, and whether each occurs more than once, and
-    returns the spans of each text that are covered by windows found more than once.  ``windows`` lists the windows of
-    one text, for anchors with more than ``crowd`` texts.
+    returns the spans of each text that are covered by windows found more than once.  ``finders`` list the places of
+    one text, each with longer anchors than the one before, for the texts that had more than ``crowd`` others around theirs.
     """
+    several_rows = materialize(texts.groupBy("row").agg(F.count("*").alias("n")).where("n > 1").select("row"), "copied-rows")
+    copies = materialize(texts.join(several_rows, "row", "left_semi").dropDuplicates(["row"]), "copied-texts")
+    different = (texts.join(several_rows, "row", "left_anti").withColumn("copied", F.lit(False))
+                 .unionByName(copies.withColumn("copied", F.lit(True))))
+    spans = spans_of_parts(different.withColumn("at", F.lit(0)), finders, settle, crowd)
+    # Stored, so that the caller's join can split the copies of a frequent text over tasks.
+    return materialize(spans.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "repeated-spans")
+
+
+def spans_of_parts(parts: DataFrame, finders: list[Find], settle: Callable[[list[bytes], list[bool]], list[list[Span]]],
+                   crowd: int) -> DataFrame:
+    """``parts(row, at, text, copied)`` -> ``(row, start, stop)``: the repeated spans of different parts of the rows.
+
+    A part starts at byte ``at`` of its row.  Copied ones are repeated as a whole.
+    """
+    find = finders[0]
+
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[list[np.ndarray]] = [[] for _ in range(7)]
-            for row, text, copied in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+            out: list[list[np.ndarray]] = [[] for _ in range(8)]
+            rows, ats, copies = (batch.column(i).to_pylist() for i in (0, 1, 3))
+            for row, at, text, copied in zip(rows, ats, batch.column(2), copies):
                 places = find(text.as_py())
                 if places:
-                    n = len(places[0])
-                    for column, values in zip(out, (np.full(n, row, np.int64), *places, np.full(n, copied))):
-                        column.append(values)
-            kinds = (np.int64, np.int32, np.int32, np.uint64, np.uint64, np.bool_, np.bool_)
+                    n, (starts, stops, *rest) = len(places[0]), places
+                    values = (np.full(n, row, np.int64), np.full(n, at), at + starts, at + stops, *rest, np.full(n, copied))
+                    for column, value in zip(out, values):
+                        column.append(value)
+            kinds = (np.int64, np.int32, np.int32, np.int32, np.uint64, np.uint64, np.bool_, np.bool_)
             columns = [np.concatenate(c).astype(k) if c else np.empty(0, k) for c, k in zip(out, kinds)]
             yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in columns],
-                                             names=["row", "start", "stop", "anchor", "content", "folded", "copied"])
+                                             names=["row", "at", "start", "stop", "anchor", "content", "folded", "copied"])
 
     def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by anchor; an anchor's texts are settled when the next anchor begins.
 
-        Texts of crowded anchors give all their windows, with the hash as ``window``.
+        Texts of crowded anchors are passed on as they are.
         """
         anchor, group = None, []
         found: list[tuple[int, int, int]] = []
@@ -162,23 +204,20 @@ def repeated_spans(texts: DataFrame, find: Callable[[bytes], Places | None],
                     if not again:
                         found.extend((row, start + a, start + b) for a, b in spans)
 
-        def batch_of(row, start, stop, key, window) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array(row, pa.int64()), pa.array(start, pa.int32()), pa.array(stop, pa.int32()),
-                 pa.array(key, pa.int64()), pa.array(window, pa.int64())], names=["row", "start", "stop", "anchor", "window"])
+        def batch_of(row, start, stop, text) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(row, pa.int64()), pa.array(start, pa.int32()), pa.array(stop, pa.int32()),
+                                               pa.array(text, pa.binary())], names=["row", "start", "stop", "text"])
 
         def settled_so_far() -> pa.RecordBatch:
             table = np.array(found, np.int64).reshape(-1, 3)
             found.clear()
-            return batch_of(*table.T, [None] * len(table), [None] * len(table))
+            return batch_of(*table.T, [None] * len(table))
 
         for batch in batches:
-            for key, row, start, text, again, crowded in zip(*(batch.column(i).to_pylist() for i in range(6))):
-                if crowded:
-                    starts, stops, hashes = windows(text)
-                    n = len(starts)
-                    yield batch_of(np.full(n, row), start + starts, start + stops, np.full(n, key), hashes.view(np.int64))
-                    continue
+            many = batch.filter(batch.column(5))
+            yield batch_of(*(many.column(i).to_pylist() for i in (1, 2)), [None] * len(many), many.column(3).to_pylist())
+            few = batch.filter(pc.invert(batch.column(5)))
+            for key, row, start, text, again in zip(*(few.column(i).to_pylist() for i in range(5))):
                 if key != anchor:
                     close()
                     anchor, group = key, []
@@ -187,43 +226,36 @@ def repeated_spans(texts: DataFrame, find: Callable[[bytes], Places | None],
         close()
         yield settled_so_far()
 
-    several_rows = materialize(texts.groupBy("row").agg(F.count("*").alias("n")).where("n > 1").select("row"), "copied-rows")
-    copies = materialize(texts.join(several_rows, "row", "left_semi").dropDuplicates(["row"]), "copied-texts")
-    different = (texts.join(several_rows, "row", "left_anti").withColumn("copied", F.lit(False))
-                 .unionByName(copies.withColumn("copied", F.lit(True))))
-    places = materialize(different.select("row", "text", "copied").mapInArrow(
-        listed, "row long, start int, stop int, anchor long, content long, folded boolean, copied boolean"), "places")
+    places = materialize(parts.select("row", "at", "text", "copied").mapInArrow(
+        listed, "row long, at int, start int, stop int, anchor long, content long, folded boolean, copied boolean"), "places")
     copied = places.where("copied").groupBy("row").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
     anchors = (places.groupBy(F.col("anchor").alias("a")).agg(
         F.count("*").alias("n"), F.max("folded").alias("folds"), (F.min("content") == F.max("content")).alias("same"))
                .where("n > 1 or folds").select("a", F.expr("n > 1 and same").alias("alike")))
     again = materialize(places.join(anchors, F.col("anchor") == F.col("a")).drop("a"), "places-again")
+    if len(finders) == 1:  # places are single windows, equal where their anchors are
+        return again.select("row", "start", "stop")
     differ = again.where(~F.col("alike"))
     kinds = materialize(differ.groupBy("anchor", "content").agg(
-        F.count("*").alias("n"), F.min(F.struct("row", "start", "stop")).alias("one")), "place-kinds")
+        F.count("*").alias("n"), F.min(F.struct("row", "at", "start", "stop")).alias("one")), "place-kinds")
     several = kinds.where("n > 1").select(F.col("anchor").alias("a"), F.col("content").alias("c"))
     whole = again.where("alike").select("row", "start", "stop").unionByName(
         differ.join(several, (F.col("anchor") == F.col("a")) & (F.col("content") == F.col("c")), "left_semi")
         .select("row", "start", "stop"))
     crowds = kinds.groupBy(F.col("anchor").alias("crowd")).agg(F.count("*").alias("texts")).where(F.col("texts") > crowd)
     wanted = kinds.join(crowds, F.col("anchor") == F.col("crowd"), "left").select(
-        F.col("one.row").alias("r"), "anchor", "one.start", "one.stop", (F.col("n") > 1).alias("again"),
+        F.col("one.row").alias("r"), F.col("one.at").alias("t"), "anchor", "one.start", "one.stop", (F.col("n") > 1).alias("again"),
         F.col("crowd").isNotNull().alias("crowded"), F.when(F.col("crowd").isNotNull(), F.col("content")).alias("part"))
     partly = materialize(
-        different.join(wanted, F.col("row") == F.col("r"))
-        .select("anchor", "row", "start", F.expr("substring(text, start + 1, stop - start)").alias("text"), "again",
+        parts.join(wanted, (F.col("row") == F.col("r")) & (F.col("at") == F.col("t")))
+        .select("anchor", "row", "start", F.expr("substring(text, start - at + 1, stop - start)").alias("text"), "again",
                 "crowded", "part")
         .repartition("anchor", "part").sortWithinPartitions("anchor").drop("part")
-        .mapInArrow(settled, "row long, start int, stop int, anchor long, window long"), "repeated-parts")
-    # Equal windows have equal anchors, so comparing both loses nothing and keeps different windows apart.
-    twice = (partly.where("window is not null").groupBy(F.col("anchor").alias("a"), F.col("window").alias("w"))
-             .agg(F.count("*").alias("n")).where("n > 1"))
-    crowded = partly.join(twice, (F.col("anchor") == F.col("a")) & (F.col("window") == F.col("w")), "left_semi")
-    spans = whole.unionByName(copied)
-    for part in (partly.where("window is null"), crowded):
-        spans = spans.unionByName(part.select("row", "start", "stop"))
-    # Stored, so that the caller's join can split the copies of a frequent text over tasks.
-    return materialize(spans.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "repeated-spans")
+        .mapInArrow(settled, "row long, start int, stop int, text binary"), "repeated-parts")
+    spans = whole.unionByName(copied).unionByName(partly.where("text is null").select("row", "start", "stop"))
+    # Equal windows have equal anchors, so all that a window of a crowded text can equal is in these texts too.
+    crowded = partly.where("text is not null").select("row", F.col("start").alias("at"), "text", F.lit(False).alias("copied"))
+    return spans if crowded.isEmpty() else spans.unionByName(spans_of_parts(crowded, finders[1:], settle, crowd))
 
 
 def merged(spans: Iterable[Span]) -> list[Span]:

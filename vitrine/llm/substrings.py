@@ -9,18 +9,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from vitrine.llm.repeats import CROWD, MIX, Span, byte_places, byte_windows, merged, mixed, numbered_texts, repeated_spans, rest_of
+from vitrine.llm.repeats import (CROWD, Span, byte_places, byte_windows, finer, merged, numbered_texts, repeated_spans, rest_of,
+                                 window_hashes)
 from vitrine.llm.suffix_array import repeated_starts
 
-INVERSE = np.uint64(pow(int(MIX), -1, 2 ** 64))
-
-
-def window_hashes(data: np.ndarray, window: int) -> np.ndarray:
-    """A hash of every ``window`` neighbouring bytes, equal for equal strings."""
-    powers = np.cumprod(np.full(len(data), MIX, np.uint64))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * powers)])
-    return mixed((sums[window:] - sums[:-window]) * np.cumprod(np.full(len(data) - window + 1, INVERSE, np.uint64)))
-
 
 def settle_bytes(texts: list[bytes], again: list[bool], window: int) -> list[list[Span]]:
     """Spans of each text covered by windows found more than once among the texts.
@@ -66,8 +58,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int, id_column: str = "doc_id
     input row.  Null texts count as empty; an empty table gives no rows.
     """
     texts = numbered_texts(docs, id_column, text_column)
-    spans = repeated_spans(texts.select("row", "text"), partial(byte_places, window=window),
-                           partial(settle_bytes, window=window), partial(byte_windows, window=window), crowd)
+    spans = repeated_spans(texts.select("row", "text"), finer(byte_places, byte_windows, window),
+                           partial(settle_bytes, window=window), crowd)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
