@@ -349,6 +349,17 @@ def test_similar_names_against_all_pairs(spark, sf001):
         assert r.jaccard == len(ga & gb) / len(ga | gb)
 
 
+def test_names_of_middling_similarity_are_not_scored(spark):
+    first, last = ("mariana", "marcela", "juliana", "adriana", "luciana"), ("oliveira", "ferreira", "teixeira", "siqueira")
+    names = [f"{a} {b} {c} {d}{e}" for a in first for b in last for c in last for d in last for e in ("", "s")]
+    sets = identity.trigram_sets(spark.createDataFrame([(n,) for n in names], "name string")).withColumn("size", F.size("grams"))
+    grams = {n: {n[i:i + 3] for i in range(len(n) - 2)} for n in names}
+    similar = {(a, b) for a in names for b in names if a < b and 5 * len(grams[a] & grams[b]) >= 4 * len(grams[a] | grams[b])}
+    likely = {tuple(r) for r in identity.likely_pairs(sets, 4, 5).collect()}
+    assert len(likely & similar) >= 0.95 * len(similar)
+    assert len(likely - similar) < 0.5 * len(similar)
+
+
 def test_rekey_keeps_every_row_of_a_hot_id(spark):
     from vitrine.operators.rekey import attach_user_id, rekey
     rows = [("CRM-0", i) for i in range(3000)] + [(f"APP-{i % 50}", i) for i in range(500)] + [(None, 1)]
