@@ -96,6 +96,20 @@ def test_a_bulk_load_with_one_key_and_time_is_filled_by_many_tasks(spark, monkey
     assert earlier["r00005"] is None and earlier["r00006"] == "v5" and earlier["same"] == f"v{known[-1]}"
 
 
+def test_only_frequent_keys_are_dealt_into_ranges(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(fill, "materialize", lambda df, label: stored.append(materialize(df, label)) or stored[-1])
+    small = [(f"k{i % 200}", T, f"r{i:03d}", "v" if i < 200 else None) for i in range(400)] + [(None, T, "none", None)] * 100
+    schema = "key string, ts timestamp_ntz, id string, v string"
+    got = group_fill(spark.createDataFrame(small, schema), "key", ["v"], ORDER).collect()
+    assert sorted((r.id, r.v) for r in got if r.key) == [(f"r{i:03d}", "v") for i in range(400)] and len(got) == 500
+    assert stored == []
+    placeholder = [("000", T, f"p{i}", "w" if i == 3 else None) for i in range(50)]
+    got = group_fill(spark.createDataFrame(small + placeholder, schema), "key", ["v"], ORDER).collect()
+    assert [r.v for r in got if r.key == "000"] == ["w"] * 50 and len(got) == 550
+    assert stored[0].count() == 50
+
+
 def test_keep_first_null_keys_form_one_group(spark):
     df = spark.createDataFrame([(None, 2), (None, 1), ("a", 5), ("a", 3)], "k string, v int")
     got = sorted((tuple(r) for r in keep_first(df, ["k"], [("v", True)]).collect()), key=str)
